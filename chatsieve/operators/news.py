@@ -20,8 +20,13 @@ BLOCKED_PHRASES = ("на банку", "тривог", "загроз")
 
 
 def latest_posts(posts: DataFrame) -> DataFrame:
-    """One row per (channel, post_id): the most recently fetched copy."""
-    latest = F.max_by(F.struct("posted_at", "text", "views", "fetched_at"), "fetched_at")
+    """One row per (channel, post_id): the most recently fetched copy.
+
+    Copies fetched at the same instant are identical; should they differ,
+    the one with more views, then the greater text, is kept.
+    """
+    order = F.struct("fetched_at", F.coalesce("views", F.lit(-1)), F.coalesce("text", F.lit("")))
+    latest = F.max_by(F.struct("posted_at", "text", "views", "fetched_at"), order)
     return posts.groupBy("channel", "post_id").agg(latest.alias("_p")).select("channel", "post_id", "_p.*")
 
 

@@ -198,3 +198,105 @@ def translate_news_resumable(spark: SparkSession, data_dir: str, output: str | N
     out = translate_lines_from_memory(pending, memory, "uk").select("file", "line_idx", "source", "translation", "status")
     out.write.mode("append").parquet(output)
     return spark.read.parquet(output)
+
+
+# DuckDB SQL over the tables as views, stating the results above.
+
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NON_WS = "[^" + _WS[1:]
+
+LINE_DOCUMENTS_SQL = f"""
+SELECT l.corpus, l.file, l.line_no, regexp_replace(l.line, '^{_WS}+|{_WS}+$', '', 'g') AS text
+FROM corpus_lines l JOIN corpora c ON l.corpus = c.corpus
+WHERE c.format = 'lines' AND l.line_no >= 1
+"""
+
+DOCUMENT_LENGTHS_SQL = f"""
+WITH d AS ({LINE_DOCUMENTS_SQL})
+SELECT file, line_no, CAST(length(text) AS INTEGER) AS n_chars,
+       CAST(len(regexp_extract_all(text, '{_NON_WS}+')) AS INTEGER) AS n_words
+FROM d
+"""
+
+PROPAGANDA_LABELLED_SQL = f"""
+WITH d AS ({LINE_DOCUMENTS_SQL})
+SELECT file, line_no, text, CAST(1 AS INTEGER) AS target FROM d WHERE corpus = 'propaganda_en'
+"""
+
+ALL_LABELLED_SQL = f"""
+WITH d AS ({LINE_DOCUMENTS_SQL})
+SELECT d.corpus, file, line_no, text, CAST(c.target AS INTEGER) AS target
+FROM d JOIN corpora c ON d.corpus = c.corpus WHERE c.target IS NOT NULL
+"""
+
+_BEST_MEMORY_SQL = """
+best AS (SELECT language, text, first(translation ORDER BY translated_at DESC, translation ASC) AS translation
+         FROM translation_memory GROUP BY language, text)
+"""
+
+TRAINING_CORPUS_SQL = f"""
+WITH d AS ({LINE_DOCUMENTS_SQL}), {_BEST_MEMORY_SQL},
+lab AS (SELECT d.corpus, d.file, d.line_no, d.text, CAST(c.target AS INTEGER) AS target, c.language
+        FROM d JOIN corpora c ON d.corpus = c.corpus WHERE c.target IS NOT NULL)
+SELECT corpus, file, line_no, text, target FROM (
+  SELECT corpus, file, line_no, text, target FROM lab WHERE language = 'en'
+  UNION ALL
+  SELECT lab.corpus, lab.file, lab.line_no, best.translation AS text, lab.target
+  FROM lab LEFT JOIN best ON lab.language = best.language AND lab.text = best.text
+  WHERE lab.language <> 'en') WHERE text IS NOT NULL
+"""
+
+CLASS_COUNTS_SQL = f"""
+SELECT target, count(*) AS n_docs FROM ({TRAINING_CORPUS_SQL}) GROUP BY target
+"""
+
+SEEDED_SPLIT_SQL = f"""
+SELECT file, line_no, target,
+  CASE WHEN CAST('0x' || substr(md5('42/' || file || '/' || CAST(line_no AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 20
+       THEN 'validation' ELSE 'train' END AS split
+FROM ({TRAINING_CORPUS_SQL})
+"""
+
+DUMP_RECORDS_SQL = f"""
+WITH kept AS (
+  SELECT file, line_no, line, CASE WHEN regexp_matches(line, '^[0-9]+,') THEN 1 ELSE 0 END AS st
+  FROM dump_lines WHERE line_no >= 1 AND NOT regexp_full_match(line, '{_WS}*')),
+g AS (SELECT *, sum(st) OVER (PARTITION BY file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec FROM kept)
+SELECT file, min(line_no) AS start_line,
+       string_agg(CASE WHEN st = 1 THEN regexp_replace(line, '^[0-9]+,', '') ELSE line END || chr(10), '' ORDER BY line_no) AS record
+FROM g WHERE rec > 0 GROUP BY file, rec
+"""
+
+DISTINCT_DUMP_RECORDS_SQL = f"""
+SELECT record, count(*) AS copies, min(struct_pack(f := file, s := start_line)).f AS file,
+       min(struct_pack(f := file, s := start_line)).s AS start_line
+FROM ({DUMP_RECORDS_SQL}) GROUP BY record
+"""
+
+_RECORD_CLEANING = f"""
+r1 AS (SELECT record, CASE WHEN starts_with(record, '"') THEN substr(record, 2, greatest(length(record) - 3, 0)) ELSE record END AS x FROM r0),
+r2 AS (SELECT record, regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g') AS x FROM r1),
+r3 AS (SELECT record, replace(replace(replace(replace(x, chr(10), ''), '&nbsp;', ''), '""', '"'), '/', '') AS x FROM r2),
+r4 AS (SELECT record, replace(replace(replace(replace(replace(x, '...', ''), '[...]', ''), '[---]', ''), '[--]', ''), '[]', '') AS x FROM r3),
+r5 AS (SELECT record, regexp_replace(x, '  +', ' ', 'g') AS x FROM r4)
+"""
+
+RECORD_CLEANING_SQL = f"""
+WITH r0 AS (SELECT DISTINCT record FROM ({DUMP_RECORDS_SQL})), {_RECORD_CLEANING}
+SELECT record, x AS normalized FROM r5
+"""
+
+REPAIRED_CORPUS_SQL = f"""
+WITH r0 AS (SELECT DISTINCT record FROM ({DUMP_RECORDS_SQL})), {_RECORD_CLEANING}
+SELECT record, x AS text FROM r5
+"""
+
+PENDING_NEWS_TRANSLATIONS_SQL = f"""
+WITH {_BEST_MEMORY_SQL},
+lines AS (SELECT file, line_no - 1 AS line_idx, line AS source FROM corpus_lines WHERE corpus = 'news_uk' AND line_no >= 1),
+pending AS (SELECT * FROM lines WHERE NOT EXISTS (
+  SELECT 1 FROM translation_progress p WHERE p.file = lines.file AND p.line_idx = lines.line_idx))
+SELECT p.file, p.line_idx, p.source, b.translation, CASE WHEN b.translation IS NULL THEN 'none' ELSE 'memory' END AS status
+FROM pending p LEFT JOIN best b
+  ON b.language = 'uk' AND b.text = regexp_replace(p.source, '^{_WS}+|{_WS}+$', '', 'g')
+"""

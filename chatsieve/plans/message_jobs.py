@@ -228,3 +228,94 @@ def heavy_hitter_terms(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
 def flagged_phrases(scored: DataFrame) -> DataFrame:
     return top_ngrams(scored.where(F.col("is_propaganda")), "text")
+
+
+# DuckDB SQL over the tables as views, stating the results above.
+
+FLAT_CHAT_MESSAGES_SQL = """
+SELECT update_id, message_id AS id, 'telegram' AS network_type, from_user.id AS user_id,
+       from_user.username AS user_name, chat.id AS chat_id, chat."type" AS chat_type,
+       coalesce(nullif(chat.username, ''), chat.title) AS chat_name, text, "date" AS created_at
+FROM chat_updates
+"""
+
+CHAT_TEXTS_WITHOUT_COMMANDS_SQL = """
+SELECT update_id, text FROM chat_updates
+WHERE text IS NOT NULL AND length(text) > 0 AND NOT starts_with(text, '/')
+"""
+
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NON_WS = "[^" + _WS[1:]
+_EMOJI = r"[\x{1F600}-\x{1F64F}\x{1F300}-\x{1F5FF}\x{1F680}-\x{1F6FF}\x{1F1E0}-\x{1F1FF}\x{2702}-\x{27B0}\x{24C2}-\x{1F251}]"
+
+_DECODED_CTE = r"""
+rec AS (SELECT DISTINCT topic, "partition", "offset", decode(key) AS key, decode(value) AS v, "timestamp" FROM raw_messages),
+obj AS (SELECT * FROM rec WHERE v IS NOT NULL AND json_valid(v) AND json_type(CAST(v AS JSON)) = 'OBJECT'
+        AND NOT regexp_matches(v, ',\s*\}\s*$')),
+dec AS (
+  SELECT "partition", "offset", key,
+    json_extract_string(v, '$.id') AS id, json_extract_string(v, '$.network_type') AS network_type,
+    json_extract_string(v, '$.user_id') AS user_id, json_extract_string(v, '$.user_name') AS user_name,
+    json_extract_string(v, '$.chat_id') AS chat_id, json_extract_string(v, '$.chat_name') AS chat_name,
+    json_extract_string(v, '$.text') AS text,
+    CASE WHEN regexp_matches(json_extract_string(v, '$.created_at'), '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$')
+         THEN TRY_CAST(json_extract_string(v, '$.created_at') AS TIMESTAMPTZ)
+         ELSE timezone('UTC', TRY_CAST(json_extract_string(v, '$.created_at') AS TIMESTAMP)) END AS created_at,
+    "timestamp", v
+  FROM obj)
+"""
+
+DECODED_MESSAGES_SQL = f"""
+WITH {_DECODED_CTE}
+SELECT "partition", "offset", key, id, network_type, user_id, user_name, chat_id, chat_name, text, created_at FROM dec
+"""
+
+_MESSAGE_CLEANING = f"""
+m1 AS (SELECT src, lower(CASE WHEN starts_with(src, '"') THEN substr(src, 2, greatest(length(src) - 3, 0)) ELSE src END) AS x FROM m0),
+m2 AS (SELECT src, replace(replace(regexp_replace(x, 'http{_NON_WS}*', '', 'g'), chr(10), ''), '&nbsp;', '') AS x FROM m1),
+m3 AS (SELECT src, replace(replace(replace(translate(x, chr(160) || chr(8203), '  '), '""', '"'), '/', ''), '...', '') AS x FROM m2),
+m4 AS (SELECT src, replace(replace(replace(replace(x, '[...]', ''), '[---]', ''), '[--]', ''), '[]', '') AS x FROM m3),
+m5 AS (SELECT src, regexp_replace(replace(translate(x, '[]()', ''), '**', ''), '  +', ' ', 'g') AS x FROM m4),
+m6 AS (SELECT src, regexp_replace(regexp_replace(x, '{_EMOJI}', '', 'g'), '^{_WS}+|{_WS}+$', '', 'g') AS x FROM m5)
+"""
+
+MESSAGE_CLEANING_SQL = f"""
+WITH {_DECODED_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING}
+SELECT src AS text, x AS normalized FROM m6
+"""
+
+CONTENT_WORDS_SQL = f"""
+WITH {_DECODED_CTE}, t AS (SELECT DISTINCT text FROM dec WHERE text IS NOT NULL),
+stop AS (SELECT list(word) AS words FROM word_lists WHERE list = 'stop_en')
+SELECT text, list_filter(regexp_split_to_array(lower(translate(text, '!#$%&''()*+-./:;<=>?@[]^_`{{|}}', '')), '{_WS}+'),
+                         lambda w: w <> '' AND NOT list_contains(stop.words, w)) AS words
+FROM t, stop
+"""
+
+LANGUAGE_BY_WORD_LISTS_SQL = f"""
+WITH {_DECODED_CTE}, t AS (SELECT DISTINCT text FROM dec WHERE text IS NOT NULL),
+lex AS (SELECT DISTINCT language, word FROM word_lists WHERE starts_with(list, 'lang_')),
+tok AS (SELECT text, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{Nd}}'']+')) AS w FROM t),
+hits AS (SELECT tok.text, lex.language, count(*) AS hits FROM tok JOIN lex ON tok.w = lex.word GROUP BY ALL),
+best AS (SELECT text, first(language ORDER BY hits DESC, language) AS language, max(hits) AS hits FROM hits GROUP BY text)
+SELECT t.text, coalesce(best.language, 'und') AS language, CAST(coalesce(best.hits, 0) AS INTEGER) AS hits
+FROM t LEFT JOIN best ON t.text = best.text
+"""
+
+TEXT_SCORES_SQL = f"""
+WITH {_DECODED_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING},
+n AS (SELECT DISTINCT x AS text FROM m6),
+tok AS (SELECT text, unnest(regexp_split_to_array(text, '{_WS}+')) AS term FROM n),
+z AS (SELECT tok.text, sum(w.weight) AS s FROM tok JOIN model_weights w ON tok.term = w.term AND w.term <> '<bias>' GROUP BY tok.text),
+b AS (SELECT coalesce(max(weight), 0) AS bias FROM model_weights WHERE term = '<bias>'),
+p AS (SELECT n.text, 1 / (1 + exp(-(b.bias + coalesce(z.s, 0)))) AS probability FROM n LEFT JOIN z ON n.text = z.text, b)
+SELECT text, probability, round_even(probability, 3) AS propaganda, probability > 0.5 AS is_propaganda FROM p
+"""
+
+CROSS_CHAT_TEXTS_SQL = f"""
+WITH {_DECODED_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING}
+SELECT m6.x AS normalized, count(DISTINCT dec.chat_id) AS chats, count(*) AS messages, min(dec.created_at) AS first_seen
+FROM dec JOIN m6 ON dec.text = m6.src
+WHERE m6.x <> ''
+GROUP BY m6.x HAVING count(DISTINCT dec.chat_id) >= 3
+"""
