@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the session's ``spark.checkpoint.dir`` (or the directory set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a
-    machine-local temporary folder: on a cluster that would not survive the
-    loss of an executor.
+    ``SparkContext.setCheckpointDir``). On a cluster jobs never fall back to
+    a machine-local temporary folder: it would not survive the loss of an
+    executor. Only a ``local`` master, where driver and executors share one
+    machine, gets a scratch folder of its own when none is set.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session (tests, a laptop) has no shared folder;
+        # its own scratch folder is as durable as the session itself.
+        value = tempfile.mkdtemp(prefix="chatsieve-")
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir() or value
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
