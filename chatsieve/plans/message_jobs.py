@@ -248,7 +248,7 @@ _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2
 _NON_WS = "[^" + _WS[1:]
 _EMOJI = r"[\x{1F600}-\x{1F64F}\x{1F300}-\x{1F5FF}\x{1F680}-\x{1F6FF}\x{1F1E0}-\x{1F1FF}\x{2702}-\x{27B0}\x{24C2}-\x{1F251}]"
 
-_DECODED_CTE = r"""
+DECODED_RECORDS_CTE = r"""
 rec AS (SELECT DISTINCT topic, "partition", "offset", decode(key) AS key, decode(value) AS v, "timestamp" FROM raw_messages),
 obj AS (SELECT * FROM rec WHERE v IS NOT NULL AND json_valid(v) AND json_type(CAST(v AS JSON)) = 'OBJECT'
         AND NOT regexp_matches(v, ',\s*\}\s*$')),
@@ -266,7 +266,7 @@ dec AS (
 """
 
 DECODED_MESSAGES_SQL = f"""
-WITH {_DECODED_CTE}
+WITH {DECODED_RECORDS_CTE}
 SELECT "partition", "offset", key, id, network_type, user_id, user_name, chat_id, chat_name, text, created_at FROM dec
 """
 
@@ -280,12 +280,12 @@ m6 AS (SELECT src, regexp_replace(regexp_replace(x, '{_EMOJI}', '', 'g'), '^{_WS
 """
 
 MESSAGE_CLEANING_SQL = f"""
-WITH {_DECODED_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING}
+WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING}
 SELECT src AS text, x AS normalized FROM m6
 """
 
 CONTENT_WORDS_SQL = f"""
-WITH {_DECODED_CTE}, t AS (SELECT DISTINCT text FROM dec WHERE text IS NOT NULL),
+WITH {DECODED_RECORDS_CTE}, t AS (SELECT DISTINCT text FROM dec WHERE text IS NOT NULL),
 stop AS (SELECT list(word) AS words FROM word_lists WHERE list = 'stop_en')
 SELECT text, list_filter(regexp_split_to_array(lower(translate(text, '!#$%&''()*+-./:;<=>?@[]^_`{{|}}', '')), '{_WS}+'),
                          lambda w: w <> '' AND NOT list_contains(stop.words, w)) AS words
@@ -293,7 +293,7 @@ FROM t, stop
 """
 
 LANGUAGE_BY_WORD_LISTS_SQL = f"""
-WITH {_DECODED_CTE}, t AS (SELECT DISTINCT text FROM dec WHERE text IS NOT NULL),
+WITH {DECODED_RECORDS_CTE}, t AS (SELECT DISTINCT text FROM dec WHERE text IS NOT NULL),
 lex AS (SELECT DISTINCT language, word FROM word_lists WHERE starts_with(list, 'lang_')),
 tok AS (SELECT text, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{Nd}}'']+')) AS w FROM t),
 hits AS (SELECT tok.text, lex.language, count(*) AS hits FROM tok JOIN lex ON tok.w = lex.word GROUP BY ALL),
@@ -303,7 +303,7 @@ FROM t LEFT JOIN best ON t.text = best.text
 """
 
 TEXT_SCORES_SQL = f"""
-WITH {_DECODED_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING},
+WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING},
 n AS (SELECT DISTINCT x AS text FROM m6),
 tok AS (SELECT text, unnest(regexp_split_to_array(text, '{_WS}+')) AS term FROM n),
 z AS (SELECT tok.text, sum(w.weight) AS s FROM tok JOIN model_weights w ON tok.term = w.term AND w.term <> '<bias>' GROUP BY tok.text),
@@ -313,9 +313,84 @@ SELECT text, probability, round_even(probability, 3) AS propaganda, probability
 """
 
 CROSS_CHAT_TEXTS_SQL = f"""
-WITH {_DECODED_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING}
+WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING}
 SELECT m6.x AS normalized, count(DISTINCT dec.chat_id) AS chats, count(*) AS messages, min(dec.created_at) AS first_seen
 FROM dec JOIN m6 ON dec.text = m6.src
 WHERE m6.x <> ''
 GROUP BY m6.x HAVING count(DISTINCT dec.chat_id) >= 3
 """
+
+REJECTED_RECORDS_SQL = r"""
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", decode(key) AS key, decode(value) AS v FROM raw_messages),
+kind AS (
+  SELECT *, CASE WHEN v IS NULL THEN 'null_value'
+                 WHEN NOT json_valid(v) OR regexp_matches(v, ',\s*\}\s*$') THEN 'bad_json'
+                 WHEN json_type(CAST(v AS JSON)) <> 'OBJECT' THEN 'bad_json'
+                 WHEN json_extract_string(v, '$.text') IS NULL THEN 'missing_text' END AS reason
+  FROM rec)
+SELECT "partition", "offset", key, v AS value, reason FROM kind WHERE reason IS NOT NULL
+"""
+
+FIRST_COPIES_SQL = f"""
+WITH {DECODED_RECORDS_CTE}, ok AS (SELECT * FROM dec WHERE text IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY v ORDER BY "timestamp", "partition", "offset") AS rn,
+         min("timestamp") OVER (PARTITION BY v) AS first_seen, max("timestamp") OVER (PARTITION BY v) AS last_seen,
+         count(*) OVER (PARTITION BY v) AS copies
+  FROM ok)
+SELECT "partition", "offset", id, chat_id, text, created_at, first_seen, last_seen, copies FROM ranked WHERE rn = 1
+"""
+
+ARRIVAL_LAG_SQL = f"""
+WITH {DECODED_RECORDS_CTE},
+l AS (SELECT network_type, (epoch_us("timestamp") - epoch_us(created_at)) / 1000000.0 AS lag FROM dec WHERE created_at IS NOT NULL)
+SELECT network_type, count(*) AS n, quantile_cont(lag, 0.5) AS p50, quantile_cont(lag, 0.95) AS p95, max(lag) AS max_lag,
+       avg(CASE WHEN lag > 3600 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM l GROUP BY network_type
+"""
+
+_TRANSLATION_CTE = f"""
+lex AS (SELECT DISTINCT language, word FROM word_lists WHERE starts_with(list, 'lang_')),
+t AS (SELECT DISTINCT text FROM dec WHERE text IS NOT NULL),
+tok AS (SELECT text, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{Nd}}'']+')) AS w FROM t),
+hits AS (SELECT tok.text, lex.language, count(*) AS hits FROM tok JOIN lex ON tok.w = lex.word GROUP BY ALL),
+best AS (SELECT text, first(language ORDER BY hits DESC, language) AS language FROM hits GROUP BY text),
+pairs AS (SELECT t.text, coalesce(best.language, 'und') AS language FROM t LEFT JOIN best ON t.text = best.text),
+mem AS (SELECT language, text, first(translation ORDER BY translated_at DESC, translation) AS translation
+        FROM translation_memory GROUP BY language, text),
+words AS (
+  SELECT p.language, p.text, unnest(ws) AS word, unnest(range(1, len(ws) + 1)) AS pos
+  FROM pairs p, LATERAL (SELECT list_filter(regexp_split_to_array(p.text, '{_WS}+'), lambda w: w <> '') AS ws)
+  WHERE p.language <> 'en' AND NOT EXISTS (SELECT 1 FROM mem m WHERE m.language = p.language AND m.text = p.text)),
+glossed AS (
+  SELECT w.language, w.text, string_agg(coalesce(g.translation, w.word), ' ' ORDER BY w.pos) AS translation,
+         count(g.translation) AS replaced
+  FROM words w LEFT JOIN glossary g ON g.language = w.language AND g.word = lower(w.word)
+  GROUP BY w.language, w.text),
+translated AS (
+  SELECT p.language, p.text,
+         CASE WHEN p.language = 'en' THEN p.text WHEN m.translation IS NOT NULL THEN m.translation
+              WHEN coalesce(g.replaced, 0) > 0 THEN g.translation ELSE p.text END AS translation,
+         CASE WHEN p.language = 'en' THEN 'english' WHEN m.translation IS NOT NULL THEN 'memory'
+              WHEN coalesce(g.replaced, 0) > 0 THEN 'glossary' ELSE 'none' END AS status
+  FROM pairs p
+  LEFT JOIN mem m ON p.language <> 'en' AND m.language = p.language AND m.text = p.text
+  LEFT JOIN glossed g ON g.language = p.language AND g.text = p.text)
+"""
+
+TRANSLATIONS_SQL = f"""
+WITH {DECODED_RECORDS_CTE}, {_TRANSLATION_CTE}
+SELECT language, text, translation, status FROM translated
+"""
+
+TRANSLATION_STATUS_COUNTS_SQL = f"""
+WITH {DECODED_RECORDS_CTE}, {_TRANSLATION_CTE}
+SELECT tr.language, tr.status AS translation_status, count(*) AS messages
+FROM dec JOIN translated tr ON dec.text = tr.text
+GROUP BY ALL
+"""
+
+LANGUAGE_COUNTS_SQL = f"""
+WITH {DECODED_RECORDS_CTE}, {_TRANSLATION_CTE}
+SELECT p.language, count(*) AS messages FROM dec JOIN pairs p ON dec.text = p.text GROUP BY ALL
+"""

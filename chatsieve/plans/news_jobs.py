@@ -117,3 +117,15 @@ SELECT p.channel, CAST(date_trunc('month', timezone('UTC', p.posted_at)) AS DATE
 FROM posts p LEFT JOIN n ON p.text = n.text
 GROUP BY ALL
 """
+
+USABLE_POST_NGRAMS_SQL = f"""
+WITH docs AS (SELECT DISTINCT text FROM ({CHANNEL_NEWS_SQL})),
+tokens AS (SELECT list_transform(regexp_extract_all(text, '[\\p{{L}}\\p{{Nd}}\\p{{M}}_]{{2,}}'), lambda t: lower(t)) AS toks FROM docs),
+grams AS (
+  SELECT r.n, unnest(list_transform(range(1, greatest(len(toks) - r.n + 2, 1)),
+                                    lambda i: array_to_string(toks[i:i + r.n - 1], ' '))) AS gram
+  FROM tokens, (SELECT range AS n FROM range(1, 5)) r),
+counted AS (SELECT n, gram, count(*) AS count FROM grams GROUP BY n, gram),
+ranked AS (SELECT n, row_number() OVER (PARTITION BY n ORDER BY count DESC, gram) AS rank, gram, count FROM counted)
+SELECT CAST(n AS INTEGER) AS n, CAST(rank AS INTEGER) AS rank, gram, count FROM ranked WHERE rank <= 30
+"""

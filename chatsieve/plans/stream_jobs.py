@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.time import utc_date
 from chatsieve.operators.language import language_of
+from chatsieve.plans import message_jobs
 from chatsieve.plans.common import read_table, stop_words
 from chatsieve.session import new_run_dir
 from chatsieve.sources import topic as tp
@@ -265,3 +266,15 @@ def translated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     now = dt.datetime.now(dt.timezone.utc)
     messages = tp.decode_messages(tp.read_records(spark, raw_topic(data_dir)), require_text=True)
     return st.translate_batch(messages, lk, now)
+
+
+# DuckDB SQL over the tables as views, stating the keyed table above.
+
+LATEST_PER_MESSAGE_KEY_SQL = f"""
+WITH {message_jobs.DECODED_RECORDS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY network_type, chat_id, id
+                               ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM dec WHERE text IS NOT NULL AND id IS NOT NULL)
+SELECT network_type, chat_id, id, "partition", "offset", user_id, text, created_at, "timestamp" FROM ranked WHERE rn = 1
+"""

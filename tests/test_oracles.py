@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from chatsieve.plans import corpus_jobs, message_jobs, news_jobs
+from chatsieve.plans import corpus_jobs, message_jobs, news_jobs, report_jobs, stream_jobs
 from oracle import compare_frames, duck
 
 CASES = [
@@ -16,11 +16,19 @@ CASES = [
     (message_jobs.coordinated_texts, message_jobs.CROSS_CHAT_TEXTS_SQL),
     (message_jobs.flatten_chat_messages, message_jobs.FLAT_CHAT_MESSAGES_SQL),
     (message_jobs.drop_commands, message_jobs.CHAT_TEXTS_WITHOUT_COMMANDS_SQL),
+    (message_jobs.quarantine_bad_messages, message_jobs.REJECTED_RECORDS_SQL),
+    (message_jobs.dedupe_replayed_messages, message_jobs.FIRST_COPIES_SQL),
+    (message_jobs.message_arrival_lag, message_jobs.ARRIVAL_LAG_SQL),
+    (message_jobs.translate_messages, message_jobs.TRANSLATIONS_SQL),
+    (stream_jobs.upsert_by_id, stream_jobs.LATEST_PER_MESSAGE_KEY_SQL),
+    (stream_jobs.streaming_language_counts, message_jobs.LANGUAGE_COUNTS_SQL),
+    (report_jobs.translation_coverage, message_jobs.TRANSLATION_STATUS_COUNTS_SQL),
     (news_jobs.normalize_news_text, news_jobs.NEWS_CLEANING_SQL),
     (news_jobs.select_channel_history, news_jobs.CHANNEL_HISTORY_SQL),
     (news_jobs.filter_posts, news_jobs.USABLE_POSTS_SQL),
     (news_jobs.extract_channel_news, news_jobs.CHANNEL_NEWS_SQL),
     (news_jobs.channel_post_volume, news_jobs.CHANNEL_MONTHLY_VOLUME_SQL),
+    (news_jobs.usable_post_phrases, news_jobs.USABLE_POST_NGRAMS_SQL),
     (corpus_jobs.read_line_corpus, corpus_jobs.LINE_DOCUMENTS_SQL),
     (corpus_jobs.text_lengths, corpus_jobs.DOCUMENT_LENGTHS_SQL),
     (corpus_jobs.label_corpus, corpus_jobs.PROPAGANDA_LABELLED_SQL),
