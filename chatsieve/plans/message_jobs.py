@@ -394,3 +394,23 @@ LANGUAGE_COUNTS_SQL = f"""
 WITH {DECODED_RECORDS_CTE}, {_TRANSLATION_CTE}
 SELECT p.language, count(*) AS messages FROM dec JOIN pairs p ON dec.text = p.text GROUP BY ALL
 """
+
+# The keyed index of scored messages: translated, cleaned, scored, one row
+# per (network_type, chat_id, id), the latest record winning. Records of the
+# same key carry the same value here, so all but the time stamps are fixed.
+SCORED_INDEX_CTE = f"""
+{DECODED_RECORDS_CTE}, {_TRANSLATION_CTE},
+m0 AS (SELECT DISTINCT translation AS src FROM translated), {_MESSAGE_CLEANING},
+terms AS (SELECT src, unnest(regexp_split_to_array(x, '{_WS}+')) AS term FROM m6),
+z AS (SELECT terms.src, sum(w.weight) AS s FROM terms JOIN model_weights w ON terms.term = w.term AND w.term <> '<bias>'
+      GROUP BY terms.src),
+b AS (SELECT coalesce(max(weight), 0) AS bias FROM model_weights WHERE term = '<bias>'),
+sc AS (SELECT m6.src, m6.x, 1 / (1 + exp(-(b.bias + coalesce(z.s, 0)))) AS p FROM m6 LEFT JOIN z ON m6.src = z.src, b),
+scored AS (
+  SELECT dec.*, tr.language, sc.x AS clean_text, round_even(sc.p, 3) AS propaganda, sc.p > 0.5 AS is_propaganda
+  FROM dec JOIN translated tr ON dec.text = tr.text JOIN sc ON sc.src = tr.translation),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY network_type, chat_id, id ORDER BY "partition" DESC, "offset" DESC) AS rn
+  FROM scored),
+idx AS (SELECT * FROM ranked WHERE rn = 1)
+"""

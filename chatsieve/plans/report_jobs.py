@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.time import utc_date
 from chatsieve.operators.profile import top_ngrams
+from chatsieve.plans import message_jobs
 from chatsieve.plans.stream_jobs import index_rows, translated_rows
 
 CHAT = ["network_type", "chat_id"]
@@ -61,3 +62,51 @@ def top_flagged_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = translated_rows(spark, data_dir)
     return rows.groupBy("language", "translation_status").agg(F.count(F.lit(1)).alias("messages"))
+
+
+# DuckDB SQL over the tables as views, stating the reports above.
+
+_INDEX = message_jobs.SCORED_INDEX_CTE
+
+CHAT_FLAG_RATES_SQL = f"""
+WITH {_INDEX}
+SELECT network_type, chat_id, count(*) AS messages, count(*) FILTER (WHERE is_propaganda) AS flagged,
+       count(*) FILTER (WHERE is_propaganda) / count(*) AS flagged_share, avg(propaganda) AS mean_propaganda
+FROM idx GROUP BY ALL
+"""
+
+DAILY_FLAGS_SQL = f"""
+WITH {_INDEX}
+SELECT network_type, CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE is_propaganda) AS flagged
+FROM idx GROUP BY ALL
+"""
+
+CHAT_LANGUAGE_SHARES_SQL = f"""
+WITH {_INDEX}, c AS (SELECT network_type, chat_id, language, count(*) AS messages FROM idx GROUP BY ALL)
+SELECT network_type, chat_id, language, messages,
+       messages / sum(messages) OVER (PARTITION BY network_type, chat_id) AS share
+FROM c
+"""
+
+MOST_FLAGGED_USERS_SQL = f"""
+WITH {_INDEX},
+u AS (SELECT network_type, user_id, count(*) AS messages, count(*) FILTER (WHERE is_propaganda) AS flagged
+      FROM idx WHERE user_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT row_number() OVER (ORDER BY flagged DESC, messages DESC, network_type ASC NULLS FIRST,
+                                       user_id ASC NULLS FIRST) AS rank, * FROM u)
+SELECT CAST(rank AS INTEGER) AS rank, network_type, user_id, messages, flagged FROM r WHERE rank <= 20
+"""
+
+FLAGGED_PHRASES_SQL = f"""
+WITH {_INDEX},
+tokens AS (SELECT list_transform(regexp_extract_all(clean_text, '[\\p{{L}}\\p{{Nd}}\\p{{M}}_]{{2,}}'), lambda t: lower(t)) AS toks
+           FROM idx WHERE is_propaganda),
+grams AS (
+  SELECT r.n, unnest(list_transform(range(1, greatest(len(toks) - r.n + 2, 1)),
+                                    lambda i: array_to_string(toks[i:i + r.n - 1], ' '))) AS gram
+  FROM tokens, (SELECT range AS n FROM range(1, 5)) r),
+counted AS (SELECT n, gram, count(*) AS count FROM grams GROUP BY n, gram),
+top AS (SELECT n, row_number() OVER (PARTITION BY n ORDER BY count DESC, gram) AS rank, gram, count FROM counted)
+SELECT CAST(n AS INTEGER) AS n, CAST(rank AS INTEGER) AS rank, gram, count FROM top WHERE rank <= 30
+"""

@@ -278,3 +278,11 @@ ranked AS (
   FROM dec WHERE text IS NOT NULL AND id IS NOT NULL)
 SELECT network_type, chat_id, id, "partition", "offset", user_id, text, created_at, "timestamp" FROM ranked WHERE rn = 1
 """
+
+HOURLY_FLAGS_SQL = f"""
+WITH {message_jobs.SCORED_INDEX_CTE}
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', created_at)) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, timezone('UTC', created_at)) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS messages, count(*) FILTER (WHERE is_propaganda) AS flagged
+FROM scored WHERE created_at IS NOT NULL GROUP BY ALL
+"""

@@ -23,6 +23,12 @@ CASES = [
     (stream_jobs.upsert_by_id, stream_jobs.LATEST_PER_MESSAGE_KEY_SQL),
     (stream_jobs.streaming_language_counts, message_jobs.LANGUAGE_COUNTS_SQL),
     (report_jobs.translation_coverage, message_jobs.TRANSLATION_STATUS_COUNTS_SQL),
+    (report_jobs.propaganda_rate_by_chat, report_jobs.CHAT_FLAG_RATES_SQL),
+    (report_jobs.daily_flagged_volume, report_jobs.DAILY_FLAGS_SQL),
+    (report_jobs.language_mix_by_chat, report_jobs.CHAT_LANGUAGE_SHARES_SQL),
+    (report_jobs.top_flagged_users, report_jobs.MOST_FLAGGED_USERS_SQL),
+    (report_jobs.top_flagged_phrases, report_jobs.FLAGGED_PHRASES_SQL),
+    (stream_jobs.streaming_hourly_flags, stream_jobs.HOURLY_FLAGS_SQL),
     (news_jobs.normalize_news_text, news_jobs.NEWS_CLEANING_SQL),
     (news_jobs.select_channel_history, news_jobs.CHANNEL_HISTORY_SQL),
     (news_jobs.filter_posts, news_jobs.USABLE_POSTS_SQL),
