@@ -8,6 +8,8 @@ SQL, the tokenizer, the vocabulary and the classifier.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, SQLTransformer
@@ -84,11 +86,18 @@ def weight_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     The vocabulary and coefficients live in the model on the driver (they
     are as large as the vocabulary, not the data).
     """
-    vocab = model.stages[2].vocabulary
-    lr = model.stages[3]
-    coefs = lr.coefficients.toArray().tolist()
-    rows = [(t, float(w)) for t, w in zip(vocab, coefs)] + [(BIAS_TERM, float(lr.intercept))]
-    return spark.createDataFrame(rows, "term string, weight double")
+    return weights_frame(spark, model.stages[2].vocabulary, model.stages[3])
+
+
+def weights_frame(spark: SparkSession, vocabulary: list[str], lr) -> DataFrame:
+    """``(term, weight)`` rows of a fitted logistic regression, plus ``<bias>``.
+
+    Built from one Arrow table, so a vocabulary of millions of terms is
+    shipped in columnar batches rather than row by row.
+    """
+    terms = pa.array(list(vocabulary) + [BIAS_TERM], pa.string())
+    weights = pa.array(np.append(lr.coefficients.toArray(), float(lr.intercept)), pa.float64())
+    return spark.createDataFrame(pa.table({"term": terms, "weight": weights}))
 
 
 def featurize(docs: DataFrame, num_features: int = HASHED_FEATURES) -> DataFrame:

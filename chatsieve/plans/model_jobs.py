@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from chatsieve.functions.text import normalize_message_text, split_words
 from chatsieve.operators import augment as aug
 from chatsieve.operators import model as ml
-from chatsieve.operators.scoring import BIAS_TERM
 from chatsieve.plans.common import materialize, read_table
 from chatsieve.plans.corpus_jobs import labelled_corpus, line_documents, split_column
 from chatsieve.session import new_run_dir
@@ -35,9 +34,7 @@ def fit_weights(train_docs: DataFrame) -> DataFrame:
     tokens = train_docs.select(split_words(normalize_message_text("text")).alias("tokens"), F.col("target").cast("double").alias("label"))
     cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=ml.MAX_VOCABULARY).fit(tokens)
     lr = ml.classifier().fit(cv.transform(tokens))
-    rows = [(t, float(w)) for t, w in zip(cv.vocabulary, lr.coefficients.toArray().tolist())]
-    rows.append((BIAS_TERM, float(lr.intercept)))
-    return spark.createDataFrame(rows, "term string, weight double")
+    return ml.weights_frame(spark, cv.vocabulary, lr)
 
 
 def fit_linear_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
