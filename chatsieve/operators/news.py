@@ -30,7 +30,7 @@ def latest_posts(posts: DataFrame) -> DataFrame:
     return posts.groupBy("channel", "post_id").agg(latest.alias("_p")).select("channel", "post_id", "_p.*")
 
 
-def position_within(df: DataFrame, group: str, block: Column, order: list[str], out: str = "position") -> DataFrame:
+def position_within(df: DataFrame, group: str, block: Column, order: list[str | Column], out: str = "position") -> DataFrame:
     """Adds the 1-based rank of each row in its ``group`` by ``order``.
 
     ``block`` must be a coarse, order-preserving bucket of the first order

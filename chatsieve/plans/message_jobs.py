@@ -11,6 +11,7 @@ from chatsieve.functions.time import seconds_between
 from chatsieve.operators import messages as msg
 from chatsieve.operators.language import detect_language as detect_language_op
 from chatsieve.operators.language import translate_pairs
+from chatsieve.operators.news import position_within
 from chatsieve.operators.profile import top_ngrams
 from chatsieve.operators.scoring import score_distinct_texts
 from chatsieve.plans.common import materialize, read_table, stop_words
@@ -169,6 +170,48 @@ def coordinated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_spread_by_chat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each cleaned text spread: one row per chat that posted it.
+
+    For texts posted (with a known time) in at least two chats: the chat's
+    first posting, how many of its messages carry the text, how long after
+    the text's first appearance anywhere the chat first posted it, and the
+    chat's place in that order (1 is where the text appeared first; ties by
+    network and chat). Per-chat firsts and per-text firsts are combining
+    aggregations, and the order is ranked within day blocks, so a text that
+    reaches every chat is still ranked by many tasks.
+    """
+    dec = decoded(spark, data_dir, require_text=True).where(F.col("created_at").isNotNull())
+    norm = dec.select("network_type", "chat_id", "created_at", normalize_message_expr("text").alias("normalized"))
+    per_chat = (
+        norm.where(F.col("normalized") != "")
+        .groupBy("normalized", "network_type", "chat_id")
+        .agg(F.min("created_at").alias("first_seen"), F.count(F.lit(1)).alias("messages"))
+    )
+    per_text = (
+        per_chat.groupBy("normalized")
+        .agg(F.min("first_seen").alias("_origin"), F.count(F.lit(1)).alias("_chats"))
+        .where(F.col("_chats") >= 2)
+    )
+    spread = per_chat.join(per_text, "normalized")
+    ranked = position_within(
+        spread,
+        "normalized",
+        F.date_trunc("day", "first_seen"),
+        ["first_seen", F.col("network_type").asc_nulls_first(), F.col("chat_id").asc_nulls_first()],
+        out="adoption",
+    )
+    return ranked.select(
+        "normalized",
+        "network_type",
+        "chat_id",
+        "first_seen",
+        "messages",
+        F.col("adoption").cast("int"),
+        seconds_between("first_seen", "_origin").alias("delay_seconds"),
+    )
+
+
 def message_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker time minus creation time, per network: quantiles, max, late share."""
     dec = decoded(spark, data_dir).where(F.col("created_at").isNotNull())
@@ -414,3 +457,20 @@ ranked AS (
   FROM scored),
 idx AS (SELECT * FROM ranked WHERE rn = 1)
 """
+
+TEXT_SPREAD_SQL = f"""
+WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING},
+per_chat AS (
+  SELECT m6.x AS normalized, dec.network_type, dec.chat_id, min(dec.created_at) AS first_seen, count(*) AS messages
+  FROM dec JOIN m6 ON dec.text = m6.src
+  WHERE m6.x <> '' AND dec.created_at IS NOT NULL
+  GROUP BY ALL),
+spread AS (
+  SELECT *, min(first_seen) OVER (PARTITION BY normalized) AS origin, count(*) OVER (PARTITION BY normalized) AS chats
+  FROM per_chat)
+SELECT normalized, network_type, chat_id, first_seen, messages,
+       CAST(row_number() OVER (PARTITION BY normalized ORDER BY first_seen, network_type NULLS FIRST, chat_id NULLS FIRST)
+            AS INTEGER) AS adoption,
+       (epoch_us(first_seen) - epoch_us(origin)) / 1000000.0 AS delay_seconds
+FROM spread WHERE chats >= 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     (message_jobs.quarantine_bad_messages, message_jobs.REJECTED_RECORDS_SQL),
     (message_jobs.dedupe_replayed_messages, message_jobs.FIRST_COPIES_SQL),
     (message_jobs.message_arrival_lag, message_jobs.ARRIVAL_LAG_SQL),
+    (message_jobs.text_spread_by_chat, message_jobs.TEXT_SPREAD_SQL),
     (message_jobs.translate_messages, message_jobs.TRANSLATIONS_SQL),
     (stream_jobs.upsert_by_id, stream_jobs.LATEST_PER_MESSAGE_KEY_SQL),
     (stream_jobs.streaming_language_counts, message_jobs.LANGUAGE_COUNTS_SQL),
