@@ -76,10 +76,15 @@ def filter_posts(texts: DataFrame, column: str = "text") -> DataFrame:
     return cleaned.where(usable_text(F.col("text"))).distinct()
 
 
+def usable_recent_posts(posts: DataFrame, start: dt.datetime = HISTORY_START) -> DataFrame:
+    """Latest fetch of each post since ``start``, cleaned, kept when usable."""
+    recent = latest_posts(posts).where(F.col("posted_at") > F.lit(start))
+    return recent.withColumn("text", normalize_news_text("text")).where(usable_text(F.col("text")))
+
+
 def extract_channel_news(posts: DataFrame, start: dt.datetime = HISTORY_START) -> DataFrame:
     """Cleaned, usable posts since ``start``, ranked oldest first per channel."""
-    recent = latest_posts(posts).where(F.col("posted_at") > F.lit(start))
-    cleaned = recent.withColumn("text", normalize_news_text("text")).where(usable_text(F.col("text")))
+    cleaned = usable_recent_posts(posts, start)
     ranked = position_within(cleaned, "channel", F.date_trunc("day", "posted_at"), ["posted_at", "post_id"])
     return ranked.select("channel", "post_id", "posted_at", "position", "text")
 

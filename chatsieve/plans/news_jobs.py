@@ -48,7 +48,7 @@ def channel_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_post_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top n-grams of the distinct cleaned, usable posts since the start date."""
-    docs = news.extract_channel_news(_posts(spark, data_dir)).select("text").distinct()
+    docs = news.usable_recent_posts(_posts(spark, data_dir)).select("text").distinct()
     return top_ngrams(docs, "text")
 
 
