@@ -91,61 +91,66 @@ def best_memory(memory: DataFrame) -> DataFrame:
     return memory.groupBy("language", "text").agg(pick.alias("translation"))
 
 
-def glossary_translate(pairs: DataFrame, glossary: DataFrame) -> DataFrame:
-    """Word-by-word rendering of ``(language, text)`` pairs.
+def translate_pairs(pairs: DataFrame, memory: DataFrame, glossary: DataFrame) -> DataFrame:
+    """English renderings of distinct ``(language, text)`` pairs.
+
+    ``status`` is ``english`` (passed through), ``memory``, ``glossary`` or
+    ``none`` (text kept as it is).
 
-    Each white-space-separated word whose lower-cased form is in the
-    glossary for that language is replaced; the rest stay. Returns
-    ``language, text, translation, replaced`` for pairs with at least one word.
+    The pairs are read once. After the memory join each pair becomes one
+    array: a header element holding its text and remembered translation,
+    followed, only when the glossary is still needed, by its words. The
+    arrays are exploded, the words meet the glossary in a size-checked
+    join, and one aggregation on a 128-bit hash of the pair rebuilds the
+    renderings. A text is copied once, not once per word, so long texts do
+    not multiply the shuffle.
     """
-    words = pairs.select(
+    distinct = pairs.select("language", "text").distinct()
+    remembered = distinct.join(best_memory(memory), ["language", "text"], "left")
+    needs_glossary = (F.col("language") != ENGLISH) & F.col("translation").isNull()
+    header = F.struct(F.lit(-1).alias("pos"), F.col("text").alias("word"), F.col("translation").alias("memory"))
+    words = F.transform(
+        split_words("text"),
+        lambda w, i: F.struct(i.alias("pos"), w.alias("word"), F.lit(None).cast("string").alias("memory")),
+    )
+    items = F.when(needs_glossary, F.concat(F.array(header), words)).otherwise(F.array(header))
+    flat = remembered.select(
         "language",
-        "text",
         F.xxhash64("language", "text").alias("_k1"),
-        F.xxhash64(F.lit("glossary"), "language", "text").alias("_k2"),
-        F.posexplode(split_words("text")).alias("_pos", "_word"),
-    )
+        F.xxhash64(F.lit("pair"), "language", "text").alias("_k2"),
+        F.explode(items).alias("_it"),
+    ).select("language", "_k1", "_k2", "_it.pos", "_it.word", "_it.memory")
     gl = glossary.select(
         "language", F.col("word").alias("_lower"), F.col("translation").alias("_tr")
     ).dropDuplicates(["language", "_lower"])
-    matched = join_small(words.withColumn("_lower", F.lower("_word")), gl, ["language", "_lower"], "left")
+    is_word = F.col("pos") >= 0
+    matched = join_small(flat.withColumn("_lower", F.when(is_word, F.lower("word"))), gl, ["language", "_lower"], "left")
     rebuilt = matched.groupBy("_k1", "_k2").agg(
         F.first("language").alias("language"),
-        F.first("text").alias("text"),
+        F.first(F.when(~is_word, F.col("word")), ignorenulls=True).alias("text"),
+        F.first("memory", ignorenulls=True).alias("_memory"),
         F.array_join(
             F.transform(
-                F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_tr", "_word").alias("_w")))),
-                lambda s: s["_w"],
+                F.array_sort(F.collect_list(F.when(is_word, F.struct("pos", F.coalesce("_tr", "word").alias("_w"))))),
+                lambda w: w["_w"],
             ),
             " ",
-        ).alias("translation"),
-        F.count("_tr").alias("replaced"),
+        ).alias("_glossed"),
+        F.count("_tr").alias("_replaced"),
     )
-    return rebuilt.drop("_k1", "_k2")
-
-
-def translate_pairs(pairs: DataFrame, memory: DataFrame, glossary: DataFrame) -> DataFrame:
-    """English renderings of distinct ``(language, text)`` pairs.
-
-    ``status`` is ``english`` (passed through), ``memory``, ``glossary`` or
-    ``none`` (text kept as it is).
-    """
-    pairs = pairs.select("language", "text").distinct()
-    english = pairs.where(F.col("language") == ENGLISH).select(
-        "language", "text", F.col("text").alias("translation"), F.lit("english").alias("status")
+    status = (
+        F.when(F.col("language") == ENGLISH, F.lit("english"))
+        .when(F.col("_memory").isNotNull(), F.lit("memory"))
+        .when(F.col("_replaced") > 0, F.lit("glossary"))
+        .otherwise(F.lit("none"))
     )
-    foreign = pairs.where(F.col("language") != ENGLISH)
-    remembered = foreign.join(best_memory(memory), ["language", "text"], "left")
-    hits = remembered.where(F.col("translation").isNotNull()).withColumn("status", F.lit("memory"))
-    misses = remembered.where(F.col("translation").isNull()).select("language", "text")
-    glossed = misses.join(glossary_translate(misses, glossary), ["language", "text"], "left")
-    rest = glossed.select(
-        "language",
-        "text",
-        F.when(F.col("replaced") > 0, F.col("translation")).otherwise(F.col("text")).alias("translation"),
-        F.when(F.col("replaced") > 0, F.lit("glossary")).otherwise(F.lit("none")).alias("status"),
+    translation = (
+        F.when(F.col("language") == ENGLISH, F.col("text"))
+        .when(F.col("_memory").isNotNull(), F.col("_memory"))
+        .when(F.col("_replaced") > 0, F.col("_glossed"))
+        .otherwise(F.col("text"))
     )
-    return english.unionByName(hits).unionByName(rest)
+    return rebuilt.select("language", "text", translation.alias("translation"), status.alias("status"))
 
 
 def translate_messages(messages: DataFrame, memory: DataFrame, glossary: DataFrame, text: str = "text") -> DataFrame:
