@@ -254,23 +254,21 @@ def term_counts(docs: DataFrame, stop_words: Iterable[str], text: str = "text",
     if stop:
         terms = terms.where(~F.col("term").isin(stop))
     counts = terms.groupBy(*group, "term").agg(F.count(F.lit(1)).alias("count"))
-    plural = (
-        F.col("term").endswith("s") & ~F.col("term").endswith("ss") & (F.char_length("term") > 1)
+    # A plural "ws" (not ending in "ss") folds into "w" when "w" occurs:
+    # both share the key "w", so one regroup by key does the folding.
+    plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss") & (F.char_length("term") > 1)
+    keyed = counts.withColumn(
+        "_key", F.when(plural, F.expr("substr(term, 1, char_length(term) - 1)")).otherwise(F.col("term"))
     )
-    plurals = counts.where(plural).select(
-        *group,
-        F.col("term").alias("_plural"),
-        F.expr("substr(term, 1, char_length(term) - 1)").alias("_singular"),
-        F.col("count").alias("_pc"),
-    )
-    singulars = counts.select(*group, F.col("term").alias("_singular"))
-    folded = plurals.join(singulars, [*group, "_singular"], "left_semi")
-    extra = folded.groupBy(*group, "_singular").agg(F.sum("_pc").alias("_extra"))
-    kept = counts.join(
-        folded.select(*group, F.col("_plural").alias("term")), [*group, "term"], "left_anti"
+    is_base = F.col("term") == F.col("_key")
+    folded = keyed.groupBy(*group, "_key").agg(
+        F.sum(F.when(is_base, F.col("count"))).alias("_base"),
+        F.sum(F.when(~is_base, F.col("count"))).alias("_plural"),
     )
-    return kept.join(extra.withColumnRenamed("_singular", "term"), [*group, "term"], "left").select(
-        *group, "term", (F.col("count") + F.coalesce("_extra", F.lit(0))).alias("count")
+    return folded.select(
+        *group,
+        F.when(F.col("_base").isNotNull(), F.col("_key")).otherwise(F.concat("_key", F.lit("s"))).alias("term"),
+        (F.coalesce("_base", F.lit(0)) + F.coalesce("_plural", F.lit(0))).alias("count"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import normalize_record_text as normalize_record_expr
 from chatsieve.operators import profile, records
-from chatsieve.operators.language import translate_lines_from_memory
+from chatsieve.operators.language import best_memory, translate_lines_from_memory
 from chatsieve.operators.joins import join_small
 from chatsieve.plans.common import materialize, read_table, stop_words
 from chatsieve.session import new_run_dir
@@ -25,8 +25,15 @@ def line_documents(spark: SparkSession, data_dir: str, corpus: str | None = None
 
 
 def csv_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the CSV corpora.
+
+    The CSV lines are stored once before parsing and the records once after
+    it, so the line table is scanned once however often the parse and the
+    profiling jobs downstream read their input.
+    """
     lines, corpora = _lines(spark, data_dir)
-    return cs.csv_records(lines, corpora)
+    stored_lines = materialize(cs.csv_corpus_lines(lines, corpora), "csv_corpus", "lines")
+    return materialize(cs.parse_csv_lines(stored_lines), "csv_corpus", "records")
 
 
 def read_line_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,24 +101,22 @@ def drop_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents; non-English corpora rendered through the memory."""
+    """Labelled documents; non-English corpora rendered through the memory.
+
+    One pass over the lines: every document meets the memory in one left
+    join, and only non-English documents take the remembered translation.
+    """
     lines, corpora = _lines(spark, data_dir)
     labelled = corpora.where(F.col("target").isNotNull()).select(
         "corpus", F.col("target").cast("int"), "language"
     )
     docs = join_small(cs.line_corpus(lines, corpora), labelled, "corpus", "inner")
-    english = docs.where(F.col("language") == "en")
-    foreign = docs.where(F.col("language") != "en")
-    memory = read_table(spark, data_dir, "translation_memory")
-    from chatsieve.operators.language import best_memory
-
-    best = best_memory(memory).select("language", F.col("text").alias("_key"), F.col("translation"))
-    translated = foreign.join(best, (foreign["language"] == best["language"]) & (foreign["text"] == best["_key"]), "left")
-    translated = translated.select(
-        "corpus", "file", "line_no", F.col("translation").alias("text"), "target"
+    best = best_memory(read_table(spark, data_dir, "translation_memory")).select(
+        "language", F.col("text").alias("_key"), "translation"
     )
-    both = english.select("corpus", "file", "line_no", "text", "target").unionByName(translated)
-    return both.where(F.col("text").isNotNull())
+    joined = docs.join(best, (docs["language"] == best["language"]) & (docs["text"] == best["_key"]), "left")
+    text = F.when(docs["language"] == "en", docs["text"]).otherwise(F.col("translation"))
+    return joined.select("corpus", "file", "line_no", text.alias("text"), "target").where(F.col("text").isNotNull())
 
 
 def build_labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

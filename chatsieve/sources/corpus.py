@@ -75,17 +75,24 @@ def line_corpus(corpus_lines: DataFrame, corpora: DataFrame, corpus: str | None
     return lines.where(F.col("line_no") >= 1).select("corpus", "file", "line_no", strip_outer_ws("line").alias("text"))
 
 
-def csv_records(corpus_lines: DataFrame, corpora: DataFrame, field: str = "text") -> DataFrame:
-    """Records of quoted CSV corpora whose fields may span lines.
+def csv_corpus_lines(corpus_lines: DataFrame, corpora: DataFrame) -> DataFrame:
+    """``(file, line_no, line)`` of the corpora stored as quoted CSV files."""
+    wanted = corpora_of_format(corpora, "csv").select("corpus")
+    return join_small(corpus_lines, wanted, "corpus", "left_semi").select("file", "line_no", "line")
+
+
+def parse_csv_lines(lines: DataFrame, field: str = "text") -> DataFrame:
+    """Records of CSV files given as ``(file, line_no, line)`` rows.
 
     A line continues the previous record when an odd number of double
     quotes precede it in its file. The first record of each file is the
     header; ``record_no`` counts the data records from 1. ``text`` is the
     header's ``field`` column: null for an unquoted empty field, otherwise
     exactly the field content.
+
+    ``lines`` is read several times (the two running sums each take block
+    totals first), so callers pass a stored table rather than a long plan.
     """
-    wanted = corpora_of_format(corpora, "csv").select("corpus")
-    lines = join_small(corpus_lines, wanted, "corpus", "left_semi").select("file", "line_no", "line")
     quotes = F.char_length("line") - F.char_length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     lines = lines.withColumn("_quotes", quotes.cast("long"))
     lines = running_sum(lines, "file", "line_no", "_quotes", "_quotes_before", inclusive=False)
@@ -109,6 +116,11 @@ def csv_records(corpus_lines: DataFrame, corpora: DataFrame, field: str = "text"
     )
 
 
+def csv_records(corpus_lines: DataFrame, corpora: DataFrame, field: str = "text") -> DataFrame:
+    """Records of quoted CSV corpora whose fields may span lines."""
+    return parse_csv_lines(csv_corpus_lines(corpus_lines, corpora), field)
+
+
 def write_line_corpus(docs: DataFrame, path: str, order: list[str] | None = None) -> DataFrame:
     """Writes documents as line corpora, one folder per corpus.
 
