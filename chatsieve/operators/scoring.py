@@ -48,16 +48,28 @@ def score_distinct_texts(texts: DataFrame, weights: DataFrame, text: str = "text
 
     ``propaganda`` is the probability rounded half to even to 3 decimals;
     ``is_propaganda`` compares the unrounded probability with 0.5.
+
+    Each text becomes one array: a header element holding the text, then
+    its tokens. The arrays are exploded, the tokens meet the weight table
+    in a size-checked join, and one aggregation on a 128-bit key of the text
+    sums the weights, so the texts are read once and a text is copied once,
+    not once per token.
     """
     bias = bias_of(weights)
-    terms = weights.where(F.col("term") != BIAS_TERM).select(F.col("term").alias("_tok"), "weight")
+    terms = weights.where(F.col("term") != BIAS_TERM).select(F.col("term").alias("_term"), "weight")
     distinct = texts.select(F.col(text).alias("text")).where(F.col("text").isNotNull()).distinct()
-    keyed = distinct.select("text", *text_key("text"))
-    tokens = keyed.select("_k1", "_k2", F.explode(split_words("text")).alias("_tok"))
-    sums = join_small(tokens, terms, "_tok", "inner").groupBy("_k1", "_k2").agg(F.sum("weight").alias("_z"))
-    scored = keyed.join(sums, ["_k1", "_k2"], "left")
+    header = F.array(F.struct(F.lit(True).alias("head"), F.col("text").alias("tok")))
+    tokens = F.transform(split_words("text"), lambda t: F.struct(F.lit(False).alias("head"), t.alias("tok")))
+    flat = distinct.select(*text_key("text"), F.explode(F.concat(header, tokens)).alias("_it")).select(
+        "_k1", "_k2", F.col("_it.head").alias("_head"), F.col("_it.tok").alias("_tok")
+    )
+    matched = join_small(flat.withColumn("_term", F.when(~F.col("_head"), F.col("_tok"))), terms, "_term", "left")
+    sums = matched.groupBy("_k1", "_k2").agg(
+        F.first(F.when(F.col("_head"), F.col("_tok")), ignorenulls=True).alias("text"),
+        F.sum("weight").alias("_z"),
+    )
     z = F.lit(bias) + F.coalesce(F.col("_z"), F.lit(0.0))
-    return scored.select("text", *probability_columns(z))
+    return sums.select("text", *probability_columns(z))
 
 
 def score_texts(df: DataFrame, weights: DataFrame, text: str = "text") -> DataFrame:
