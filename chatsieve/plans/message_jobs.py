@@ -13,6 +13,7 @@ from chatsieve.operators.language import detect_language as detect_language_op
 from chatsieve.operators.language import translate_pairs
 from chatsieve.operators.news import position_within
 from chatsieve.operators.profile import top_ngrams
+from chatsieve.operators.quantiles import exact_quantiles
 from chatsieve.operators.scoring import score_distinct_texts
 from chatsieve.plans.common import materialize, read_table, stop_words
 from chatsieve.session import new_run_dir
@@ -216,12 +217,34 @@ def message_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker time minus creation time, per network: quantiles, max, late share."""
     dec = decoded(spark, data_dir).where(F.col("created_at").isNotNull())
     lag = dec.select("network_type", seconds_between("timestamp", "created_at").alias("lag"))
-    return lag.groupBy("network_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("lag", 0.5).alias("p50"),
-        F.percentile("lag", 0.95).alias("p95"),
+    # Lags are continuous, so the quantiles use a distributed rank rather
+    # than a per-network buffer of every distinct lag. The (network, lag)
+    # counts are stored once and feed both the ranks and the other figures.
+    counts = materialize(
+        lag.groupBy("network_type", "lag").agg(F.count(F.lit(1)).alias("_c")), "message_arrival_lag", "lag_counts"
+    )
+    stats = counts.groupBy("network_type").agg(
+        F.sum("_c").alias("n"),
         F.max("lag").alias("max_lag"),
-        F.avg(F.when(F.col("lag") > 3600, 1.0).otherwise(0.0)).alias("late_share"),
+        (F.sum(F.when(F.col("lag") > 3600, F.col("_c")).otherwise(0)) / F.sum("_c")).alias("late_share"),
+    )
+    quantiles = exact_quantiles(
+        counts,
+        ["network_type"],
+        "lag",
+        [0.5, 0.95],
+        store=lambda df: materialize(df, "message_arrival_lag", "ranked_lags"),
+        count="_c",
+    )
+    wide = quantiles.groupBy("network_type").agg(
+        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("p50"),
+        F.max(F.when(F.col("q") == 0.95, F.col("value"))).alias("p95"),
+    )
+    joined = stats.alias("s").join(
+        wide.alias("w"), F.col("s.network_type").eqNullSafe(F.col("w.network_type")), "left"
+    )
+    return joined.select(
+        "s.network_type", F.col("s.n").cast("long").alias("n"), "w.p50", "w.p95", "s.max_lag", "s.late_share"
     )
 
 

@@ -193,3 +193,32 @@ def test_fitted_scorer_is_the_optimum(spark, data_dir):
     assert set(grad) == set(weights)
     norm = math.sqrt(grad_bias**2 + sum((g + L2_PENALTY * weights[t]) ** 2 for t, g in grad.items()))
     assert norm / L2_PENALTY < 1e-4
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_exact_quantiles_match_numpy(spark, tmp_path, partitions):
+    from chatsieve.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    rows = [("a", float(v)) for v in rng.normal(100, 30, 500)]
+    rows += [("a", 42.0)] * 300  # one value holding a third of the group
+    rows += [(None, float(v)) for v in rng.exponential(5, 77)]  # a null group
+    rows += [("single", 3.5), ("b", None), ("b", 1.0), ("b", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    stored = iter(range(100))
+
+    def store(frame):
+        path = str(tmp_path / f"t{next(stored)}")
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    qs = [0.0, 0.05, 0.5, 0.95, 1.0]
+    got = {(r.g, r.q): r.value for r in exact_quantiles(df, ["g"], "v", qs, store, partitions=partitions).collect()}
+    groups = collections.defaultdict(list)
+    for g, v in rows:
+        if v is not None:
+            groups[g].append(v)
+    assert len(got) == len(groups) * len(qs)
+    for g, values in groups.items():
+        for q in qs:
+            assert got[(g, q)] == pytest.approx(float(np.quantile(values, q)), rel=1e-12, abs=1e-12)
