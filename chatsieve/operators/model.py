@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import WS, normalize_message_sql, normalize_message_text
-from chatsieve.operators.scoring import BIAS_TERM, score_texts
+from chatsieve.operators.scoring import BIAS_TERM, score_keyed_rows
 
 L2_PENALTY = 0.01
 LOG_LOSS_CLIP = 1e-7
@@ -159,8 +159,12 @@ def classification_report(pred: DataFrame, target: str = "target", prediction: s
     )
 
 
-def score_with_weights(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Scores documents' cleaned text with a weight table (keeps their columns)."""
+def score_with_weights(docs: DataFrame, weights: DataFrame, key: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
+    """Scores documents' cleaned text with a weight table (keeps their columns).
+
+    Documents are identified by ``key``, so they are scored in one pass
+    over them rather than by joining scores back.
+    """
     cleaned = docs.withColumn("_clean", normalize_message_text("text"))
-    scored = score_texts(cleaned, weights, "_clean")
+    scored = score_keyed_rows(cleaned, weights, list(key), "_clean")
     return scored.drop("_clean")

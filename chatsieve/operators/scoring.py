@@ -79,3 +79,28 @@ def score_texts(df: DataFrame, weights: DataFrame, text: str = "text") -> DataFr
     """
     scores = score_distinct_texts(df.select(text), weights, text).withColumnRenamed("text", text)
     return df.join(scores, text, "left")
+
+
+def score_keyed_rows(df: DataFrame, weights: DataFrame, key: list[str], text: str = "text") -> DataFrame:
+    """Adds ``probability``, ``propaganda`` and ``is_propaganda`` to rows with a unique ``key``.
+
+    The input is read once: each row becomes one array whose header element
+    carries the whole row and whose other elements are the tokens of
+    ``text``; tokens meet the weight table in a size-checked join and one
+    aggregation on ``key`` sums their weights and restores the row.
+    """
+    bias = bias_of(weights)
+    terms = weights.where(F.col("term") != BIAS_TERM).select(F.col("term").alias("_term"), "weight")
+    row = F.struct(*[F.col(c) for c in df.columns])
+    row_type = df.select(row.alias("r")).schema["r"].dataType.simpleString()
+    header = F.array(F.struct(F.lit(None).cast("string").alias("tok"), row.alias("row")))
+    tokens = F.transform(
+        split_words(text), lambda t: F.struct(t.alias("tok"), F.lit(None).cast(row_type).alias("row"))
+    )
+    flat = df.select(*[F.col(k).alias(f"_key_{k}") for k in key], F.explode(F.concat(header, tokens)).alias("_it"))
+    matched = join_small(flat.withColumn("_term", F.col("_it.tok")), terms, "_term", "left")
+    sums = matched.groupBy(*[f"_key_{k}" for k in key]).agg(
+        F.first("_it.row", ignorenulls=True).alias("_row"), F.sum("weight").alias("_z")
+    )
+    z = F.lit(bias) + F.coalesce(F.col("_z"), F.lit(0.0))
+    return sums.select("_row.*", *probability_columns(z))
