@@ -184,10 +184,14 @@ def text_spread_by_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dec = decoded(spark, data_dir, require_text=True).where(F.col("created_at").isNotNull())
     norm = dec.select("network_type", "chat_id", "created_at", normalize_message_expr("text").alias("normalized"))
-    per_chat = (
+    # Stored once: the per-text firsts, the join and the block ranks below
+    # all read it, and it is far smaller than the raw topic.
+    per_chat = materialize(
         norm.where(F.col("normalized") != "")
         .groupBy("normalized", "network_type", "chat_id")
-        .agg(F.min("created_at").alias("first_seen"), F.count(F.lit(1)).alias("messages"))
+        .agg(F.min("created_at").alias("first_seen"), F.count(F.lit(1)).alias("messages")),
+        "text_spread_by_chat",
+        "per_chat",
     )
     per_text = (
         per_chat.groupBy("normalized")
