@@ -33,7 +33,9 @@ def augment_synonyms(docs: DataFrame, synonyms: DataFrame, seed: int = DEFAULT_S
     """
     words = docs.select(*KEY, "text", split_words("text").alias("_words"))
     syns = synonyms.groupBy("word").agg(F.collect_set("synonym").alias("_syns"))
-    positions = words.select(*KEY, "_words", F.posexplode("_words").alias("_pos", "_word"))
+    # Each position row carries the word count, not the word array, so a long
+    # document is not copied once per word.
+    positions = words.select(*KEY, F.size("_words").alias("_n"), F.posexplode("_words").alias("_pos", "_word"))
     cand = join_small(positions.withColumn("word", F.lower("_word")), syns, "word", "inner")
     cand = cand.withColumn("_syns", F.filter("_syns", lambda s: s != F.col("_word"))).where(F.size("_syns") > 0)
     ranked_syn = F.array_sort(
@@ -49,7 +51,7 @@ def augment_synonyms(docs: DataFrame, synonyms: DataFrame, seed: int = DEFAULT_S
             F.col("_pos").alias("pos"),
             ranked_syn[0]["s"].alias("syn"),
         ).alias("_c"),
-        changes_allowed(F.size("_words")).alias("_k"),
+        changes_allowed(F.col("_n")).alias("_k"),
     )
     picks = chosen.groupBy(*KEY).agg(
         F.slice(F.array_sort(F.collect_list("_c")), 1, F.first("_k")).alias("_picks")
