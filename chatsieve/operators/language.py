@@ -52,19 +52,30 @@ def language_of(text: Column, words_by_language: dict[str, list[str]]) -> Column
     return F.aggregate(candidates, start, lambda acc, x: F.when(x["hits"] > acc["hits"], x).otherwise(acc))
 
 
-def detect_language(df: DataFrame, lexicon: DataFrame, text: str = "text", key: list[str] | None = None) -> DataFrame:
+def detect_language(
+    df: DataFrame,
+    lexicon: DataFrame,
+    text: str = "text",
+    key: list[str] | None = None,
+    inline_limit: int = INLINE_MAX_WORDS * 10,
+) -> DataFrame:
     """Adds ``language`` and ``hits`` to every row of ``df``.
 
-    ``key`` names columns that identify a row (defaults to ``text``); it is
-    only used when the lexicon is too large to inline.
+    Lexicons of at most ``inline_limit`` rows are inlined (a projection, no
+    shuffle). Larger ones go through an explode-join-aggregate keyed by
+    ``key``, the columns that identify a row; without one, a 128-bit hash
+    of the text is the key, so tokens never carry the whole text.
     """
-    words = lexicon_words(lexicon)
+    words = lexicon_words(lexicon, inline_limit)
     if words is not None:
         lang = language_of(F.col(text), words)
         return df.withColumn("_lang", lang).withColumn("language", F.col("_lang.language")).withColumn(
             "hits", F.col("_lang.hits")
         ).drop("_lang")
-    key = key or [text]
+    hashed = key is None
+    if hashed:
+        df = df.withColumns({"_k1": F.xxhash64(text), "_k2": F.xxhash64(F.lit("language"), text)})
+        key = ["_k1", "_k2"]
     tokens = df.select(*key, F.explode(language_tokens(F.col(text))).alias("word"))
     hits = (
         join_small(tokens, lexicon.select("language", "word").distinct(), "word", "inner")
@@ -78,11 +89,12 @@ def detect_language(df: DataFrame, lexicon: DataFrame, text: str = "text", key:
         .agg(F.min(F.struct(F.negative("hits").alias("neg"), F.col("language"))).alias("_w"))
         .select(*key, F.col("_w.language").alias("language"), F.negative("_w.neg").cast("int").alias("hits"))
     )
-    return (
+    out = (
         df.join(winner, key, "left")
         .withColumn("language", F.coalesce("language", F.lit(UNDETERMINED)))
         .withColumn("hits", F.coalesce("hits", F.lit(0)))
     )
+    return out.drop("_k1", "_k2") if hashed else out
 
 
 def best_memory(memory: DataFrame) -> DataFrame:

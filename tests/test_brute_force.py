@@ -222,3 +222,16 @@ def test_exact_quantiles_match_numpy(spark, tmp_path, partitions):
     for g, values in groups.items():
         for q in qs:
             assert got[(g, q)] == pytest.approx(float(np.quantile(values, q)), rel=1e-12, abs=1e-12)
+
+
+def test_language_detection_paths_agree(spark, data_dir):
+    """The join path for large word lists gives the inlined path's result."""
+    from chatsieve.operators.language import detect_language
+    from chatsieve.sources.tables import language_lexicon
+
+    texts = message_jobs.distinct_texts(spark, data_dir)
+    lexicon = language_lexicon(spark, data_dir)
+    inline = {r.text: (r.language, r.hits) for r in detect_language(texts, lexicon).collect()}
+    joined = {r.text: (r.language, r.hits) for r in detect_language(texts, lexicon, inline_limit=0).collect()}
+    assert joined == inline
+    assert len(inline) == texts.count()
