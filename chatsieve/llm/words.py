@@ -1,7 +1,8 @@
 """Words of many texts as 64-bit hashes, computed on whole arrays of bytes.
 
 A word is a run of bytes other than space and the ASCII controls from tab to
-carriage return. ``A``-``Z`` count as lower case; no other character is changed.
+carriage return; without punctuation, other than any ASCII sign. ``A``-``Z`` count
+as lower case; no other character is changed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be inverted modulo 2**6
 _INVERSE = pow(BASE, -1, 1 << 64)
 _is_word = np.ones(256, bool)
 _is_word[SEPARATORS] = False
+_is_letter = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -45,12 +47,12 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, offsets
 
 
-def word_positions(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_positions(texts: Sequence[str | None], punctuation: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(hashes, starts, ends, offsets)``; starts and ends count bytes from the start of each word's own text."""
     encoded = [(t or "").encode() for t in texts]
     raw = np.frombuffer(b"\n".join([*encoded, b""]).lower(), np.uint8)
     begin = np.concatenate(([0], np.cumsum([len(t) + 1 for t in encoded]))).astype(np.int64)
-    inside = np.concatenate(([False], _is_word[raw]))
+    inside = np.concatenate(([False], (_is_word if punctuation else _is_letter)[raw]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     up, down = _powers_up_to(len(raw) + 1)
