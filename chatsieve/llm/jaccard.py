@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm.batches import sorted_groups, stored, text_groups
+from chatsieve.llm.counts import packed_counts, summed_counts
 from chatsieve.llm.graph import connected_components
 from chatsieve.llm.words import mixed, shingles, word_hashes
 
-# Buckets that n-grams are counted in; parts that the counts travel in.
-BUCKET_BITS, PART_BITS = 20, 14
+# Buckets that n-grams are counted in, as a power of two.
+BUCKET_BITS = 20
 PARITY_BITS = 1024
 # Up to this many sets with an n-gram are paired; more become one group at once.
 PAIRED_SETS = 32
@@ -75,34 +76,14 @@ def _described(docs: DataFrame, size: int, kind: str) -> DataFrame:
             columns = [batch.column(0), pa.array(map(set_key, own), pa.int64()), pa.array(map(len, own), pa.int64()), bits, pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=names)
         if id_type is not None:
-            # Few n-grams repeat within a task, so most counts fit a byte.
-            parts = total.reshape(-1, 1 << PART_BITS)
-            packed = [p.astype(np.uint8 if p.max() < 256 else np.uint32).tobytes() for p in parts]
+            parts, packed = packed_counts(total)
             n = len(parts)
-            columns = [pa.nulls(n, id_type), *(pa.nulls(n, pa.int64()),) * 2, pa.nulls(n, pa.list_(pa.int64())), pa.array(range(n), pa.int32()), pa.array(packed, pa.binary())]
+            columns = [pa.nulls(n, id_type), *(pa.nulls(n, pa.int64()),) * 2, pa.nulls(n, pa.list_(pa.int64())), pa.array(parts, pa.int32()), pa.array(packed, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return docs.mapInArrow(run, f"id {kind}, set long, n long, bits array<long>, part int, counts binary")
 
 
-def _bucket_counts(described: DataFrame) -> np.ndarray:
-    """The counts of all tasks, added up part by part."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts = np.frombuffer(raw, np.uint8 if len(raw) == 1 << PART_BITS else np.uint32)
-                sums[part] = sums.get(part, 0) + counts.astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["part", "counts"])
-
-    parts = described.where(F.col("part").isNotNull()).select("part", "counts")
-    out = np.zeros(1 << BUCKET_BITS, np.int64)
-    for part, raw in parts.repartition("part").mapInArrow(add, "part int, counts binary").collect():
-        out[part << PART_BITS : (part + 1) << PART_BITS] = np.frombuffer(raw, np.int64)
-    return out
-
-
 def _prefixes(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """``gram, set, n, place, common``: the rarest n-grams of each set. A set that repeats within a task is given once."""
     # Quarter powers of two: a common order needs no exact counts.
@@ -246,7 +227,8 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     described = stored(_described(rows, size, kind), "similar_texts")
     texts = described.where(F.col("part").isNull()).select("id", "set", "n", "bits")
     classes = texts.where(F.col("n") > 0).groupBy("set").agg(F.min(F.struct("id", "n", "bits")).alias("c")).select("set", "c.*")
-    prefixes = _prefixes(rows, _bucket_counts(described), size, percent)
+    counts = summed_counts(described.where(F.col("part").isNotNull()).select("part", "counts"), 1 << BUCKET_BITS)
+    prefixes = _prefixes(rows, counts, size, percent)
     sets = stored(classes, "similar_texts")
     pairs = stored(_candidates(prefixes, percent), "similar_texts")
     common = prefixes.where("common").select(F.col("set").alias("a"), F.col("gram").alias("b"))
