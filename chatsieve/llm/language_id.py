@@ -184,6 +184,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return rows.mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double")
 
 
+def label_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` with ``lang_col`` filled in where it is null, and set to ``und`` where a text has no letter."""
+    at, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_groups(batches, f"c{at}"):
+            found = shared.value.predict(batch.column(at).to_pylist())
+            stated = batch.column(lang).to_pylist()
+            new = [k if k == UNKNOWN or s is None else s for s, (k, _) in zip(stated, found, strict=True)]
+            columns = [pa.array(new, pa.string()) if i == lang else c for i, c in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    # Inside, columns go by number, so that names may clash in any way.
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    return numbered.mapInArrow(run, numbered.schema).toDF(*docs.columns)
+
+
 def held_out(id_col: str = "doc_id") -> F.Column:
     """True for the third of all ids that no model is fitted on."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
