@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,13 @@ FEATURES = 400
 # How surely, in standard errors, a feature must go with toxic documents, and in how many of them.
 LEAST_Z = 5.0
 LEAST_TOXIC = 5
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7)
 WORD = re.compile(r"[^\W\d_]+")
 PENALTY = 1e-3
 
 
 def text_features(text: str) -> Iterator[str]:
-    """Each distinct word, and its first letters followed by ``*`` where it is longer."""
+    """Each distinct word, and for each its first letters followed by ``*`` where it is longer."""
     for word in set(WORD.findall(text.lower())):
         yield word
         for size in BEGINNINGS:
@@ -52,19 +53,15 @@ class SeverityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def vector(self, text: str) -> list[int]:
-        """The numbers of the features that a text has; a word counts once, not again by its beginnings."""
-        found = set()
-        for word in set(WORD.findall(text.lower())):
-            for name in (word, *(word[:size] + "*" for size in BEGINNINGS if len(word) > size)):
-                if name in self.features:
-                    found.add(self.features[name])
-                    break
-        return sorted(found)
+    def vector(self, text: str) -> tuple[list[int], list[float]]:
+        """Numbers of the features that a text has, and the logarithm of how many distinct words have each."""
+        found = Counter(self.features[n] for n in text_features(text) if n in self.features)
+        return list(found), [log2(1 + n) for n in found.values()]
 
     def beyond(self, text: str | None) -> np.ndarray:
         """The chance of a grade above 0, above 1, ..."""
-        return 1 / (1 + np.exp(self.thresholds - self.weights[self.vector(text or "")].sum()))
+        places, values = self.vector(text or "")
+        return 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[places] @ np.array(values, float), -500, 500)))
 
 
 def fit_ordinal(rows: np.ndarray, grades: np.ndarray, steps: int = 2000) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +95,7 @@ def toxic_features(sample: DataFrame) -> list[str]:
         seen = (Counter(), Counter())
         for batch in text_groups(batches, "text"):
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seen[label].update(text_features(text))
+                seen[label].update(set(text_features(text)))
         # What no toxic text of this task has can still lower the standing of what others have.
         names = list(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in seen)], names=["name", "clean", "toxic"])
@@ -124,13 +121,15 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(map(model.vector, batch.column(0).to_pylist()), pa.list_(pa.int32()))], names=["label", "found"])
+            places, values = zip(*map(model.vector, batch.column(0).to_pylist()), strict=True)
+            columns = [batch.column(1), pa.array(places, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["label", "places", "amounts"])
 
     kind = sample.schema["label"].dataType.simpleString()
-    rows = sample.select("text", "label").mapInArrow(run, f"label {kind}, found array<int>").collect()
+    rows = sample.select("text", "label").mapInArrow(run, f"label {kind}, places array<int>, amounts array<double>").collect()
     matrix = np.zeros((len(rows), len(model.features)))
     for i, row in enumerate(rows):
-        matrix[i, row.found] = 1
+        matrix[i, row.places] = row.amounts
     toxic, found = np.array([r.label for r in rows]), matrix.sum(axis=1)
     severe = found > np.median(found[toxic == 1])
     model.weights, model.thresholds = fit_ordinal(matrix, np.where(toxic == 1, 1 + severe, 0))
