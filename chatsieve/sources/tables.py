@@ -28,8 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_topic(data_dir: str) -> Topic:
-    """The archived raw message topic inside a data folder."""
-    return Topic(path=data_dir.rstrip("/"), pattern="raw_messages.parquet")
+    """The archived raw message topic inside a data folder.
+
+    The table may be one file or a folder of part files; a stream can only list
+    the former by a pattern.
+    """
+    return Topic(path=f"{data_dir.rstrip('/')}/raw_messages.parquet*")
 
 
 def word_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

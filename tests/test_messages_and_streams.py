@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from chatsieve.operators import augment as aug
-from chatsieve.plans import corpus_jobs, model_jobs, stream_jobs
+from chatsieve.plans import corpus_jobs, message_jobs, model_jobs, stream_jobs
 from chatsieve.sources import topic as tp
 from chatsieve.streaming import sinks
 
@@ -117,3 +117,12 @@ def test_replayed_batch_replaces_itself(spark, tmp_path):
     sinks.write_batch(b, path, 1)
     state = {r["id"]: r["v"] for r in sinks.read_keyed(spark, path, ["id"], []).collect()}
     assert state == {"x": 2, "y": 1}
+
+
+def test_topic_stored_as_a_folder_reads_like_one_file(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{source}/raw_messages.parquet").repartition(5).write.parquet(f"{tmp_path}/raw_messages.parquet")
+    for job in (message_jobs.decode_messages, message_jobs.read_topic):
+        one, many = (job(spark, d) for d in (source, str(tmp_path)))
+        assert many.count() == one.count() > 0
+        assert many.exceptAll(one).count() == 0
