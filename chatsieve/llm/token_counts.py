@@ -1,10 +1,9 @@
 """Token counts of whole texts, from the counts of their distinct pre-tokens.
 
 A text's token count is the sum, over its distinct pre-tokens, of how often each
-occurs times how many pieces it is encoded to. Pieces are counted once per
-distinct pre-token and joined to the per-document frequencies; no ids of a text
-are ever built. Frequent pre-tokens, which would be hot join keys, are joined by
-a broadcast of bounded size; all others meet their counts after one shuffle.
+occurs times how many pieces it is encoded to. Each task counts the pieces of a
+distinct pre-token once and looks them up for the frequencies of all its texts; no
+ids of a text are ever built, and nothing moves between tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,96 +19,38 @@ from chatsieve.llm.batches import text_groups
 from chatsieve.llm.bpe import word_tokenizer
 from chatsieve.llm.encoding import tokenizer_definition
 
-# Rows of the sample whose words are joined by broadcast, and how many of these
-# words at most. This only chooses the way of the join, never a count.
-SAMPLE_ROWS = 8_000
-FREQUENT_WORDS = 200_000
+# Pre-tokens whose counts a task remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
 TOKEN_LIMIT = 2048
 
 
-def frequent_words(docs: DataFrame, definition: str, id_col: str, text_col: str) -> dict[str, int]:
-    """Piece counts of the most frequent words of a bounded sample of ``docs``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, runs, seen = word_tokenizer(definition), Counter(), Counter()
-        for batch in text_groups(batches, "text"):
-            for text in batch.column(0).to_pylist():
-                runs.update(w for w in tokenizer.words(text) if isinstance(w, str))
-        for word, n in runs.items():
-            seen[word] += n
-            for part in tokenizer.pre_tokens(word):
-                if len(part) < len(word):
-                    seen[part.decode()] += n
-        top = [w for w, n in seen.most_common(FREQUENT_WORDS) if n > 1]
-        yield pa.RecordBatch.from_arrays([pa.array(top, pa.string()), pa.array([seen[w] for w in top], pa.int64())], names=["word", "n"])
-
-    buckets = 1_000_000
-    part = int(buckets * min(1.0, SAMPLE_ROWS / max(docs.count(), 1)))
-    texts = docs.where((F.pmod(F.xxhash64(id_col), F.lit(buckets)) < part) & F.col(text_col).isNotNull())
-    words = texts.select(F.col(text_col).alias("text")).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    tokenizer = word_tokenizer(definition)
-    top = [r.word for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
-    known = tokenizer.remember(top)
-    return {w: len(known[w]) // 4 for w in top}
-
-
 def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, n_bytes, n_tokens`` for every distinct ``id_col`` of ``docs``.
+    """``id_col, n_bytes, n_tokens`` for every row of ``docs``.
 
-    A null or empty text has 0 of both. Rows that repeat an id are summed; other
+    A null or empty text has 0 of both. Repeated rows give repeated results; other
     columns of ``docs`` are not read, whatever their names.
     """
-    spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(frequent_words(docs, definition, id_col, text_col))
-    names = ["id", "n_bytes", "n_tokens", "word", "times"]
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per text with its known part, and one per text and pre-token still to be counted."""
-        tokenizer, known = word_tokenizer(definition), frequent.value
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, pieces = word_tokenizer(definition), {}
         for batch in text_groups(batches, "text"):
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            tokens, of, words, times = [], [], [], []
-            for row, text in enumerate(texts):
-                total, rest = 0, Counter()
-                # Runs without white space first: most are known as a whole.
-                for word, n in Counter(tokenizer.words(text)).items():
-                    pieces = 1 if isinstance(word, int) else known.get(word)
-                    if pieces is not None:
-                        total += n * pieces
-                        continue
-                    for part in tokenizer.pre_tokens(word):
-                        rest[part.decode()] += n
-                for part, n in rest.items():
-                    if part in known:
-                        total += n * known[part]
-                    else:
-                        of.append(row)
-                        words.append(part)
-                        times.append(n)
-                tokens.append(total)
-            sizes = pa.array([len(t.encode()) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(tokens, pa.int64()), pa.nulls(len(texts), pa.string()), pa.nulls(len(texts), pa.int64())], names=names)
-            if of:
-                zeros = pa.array(np.zeros(len(of), np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), zeros, zeros, pa.array(words, pa.string()), pa.array(times, pa.int64())], names=names)
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts the pieces of each distinct pre-token; the rows come sorted by it."""
-        tokenizer = word_tokenizer(definition)
-        for batch in batches:
-            words = batch.column(3).dictionary_encode()
-            size = np.array([len(ids) // 4 for ids in tokenizer.encode_words([w.encode() for w in words.dictionary.to_pylist()])] + [0])
-            each = size[words.indices.fill_null(len(size) - 1).to_numpy(zero_copy_only=False)]
-            more = each * batch.column(4).fill_null(0).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(batch.column(2).to_numpy() + more)], names=names[:3])
+            frequencies = [Counter(tokenizer.words(t)) for t in texts]
+            if len(pieces) > REMEMBERED_WORDS:
+                pieces = {}
+            new = list(set().union(*frequencies).difference(pieces))
+            parts = [tokenizer.pre_tokens(w) for w in new]
+            distinct = list({p for one in parts for p in one})
+            size = {w: len(ids) // 4 for w, ids in zip(distinct, tokenizer.encode_words(distinct), strict=True)}
+            # A special token has no pre-tokens and is one piece.
+            pieces.update((w, 1 if isinstance(w, int) else sum(map(size.__getitem__, one))) for w, one in zip(new, parts, strict=True))
+            tokens = [sum(n * pieces[w] for w, n in f.items()) for f in frequencies]
+            columns = [batch.column(0), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(tokens, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[id_col, "n_bytes", "n_tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counted = rows.mapInArrow(frequencies, f"id {kind}, n_bytes long, n_tokens long, word string, times long")
-    # A text's own row has no word; it is dealt out by its id.
-    dealt = counted.repartition(F.coalesce("word", F.col("id").cast("string"))).sortWithinPartitions("word")
-    parts = dealt.mapInArrow(pieces, f"id {kind}, n_bytes long, n_tokens long")
-    return parts.groupBy(F.col("id").alias(id_col)).agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+    return rows.mapInArrow(run, f"`{id_col}` {kind}, n_bytes long, n_tokens long")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
