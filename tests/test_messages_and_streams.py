@@ -123,6 +123,5 @@ def test_topic_stored_as_a_folder_reads_like_one_file(spark, data_root, tmp_path
     source = f"{data_root}/sf0.001"
     spark.read.parquet(f"{source}/raw_messages.parquet").repartition(5).write.parquet(f"{tmp_path}/raw_messages.parquet")
     for job in (message_jobs.decode_messages, message_jobs.read_topic):
-        one, many = (job(spark, d) for d in (source, str(tmp_path)))
-        assert many.count() == one.count() > 0
-        assert many.exceptAll(one).count() == 0
+        one, many = (sorted(map(str, job(spark, d).collect())) for d in (source, str(tmp_path)))
+        assert many == one != []
