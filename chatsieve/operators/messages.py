@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.sources.topic import WIRE_JSON_OPTIONS
+from chatsieve.sources.topic import WIRE_JSON_OPTIONS, json_object
 
 # Fields that an event collector adds to every event before indexing.
 TRANSPORT_FIELDS = ("@version", "@timestamp", "event")
@@ -97,10 +97,9 @@ def drop_transport_fields(records: DataFrame) -> DataFrame:
     ``@version``, ``@timestamp`` and ``event`` are dropped and all others
     are kept with their values (of any JSON type).
     """
-    objects = records.where(F.col("value").isNotNull()).withColumn(
+    objects = records.where(json_object("value", ["id"]).isNotNull()).withColumn(
         "_obj", F.from_json("value", "map<string, variant>")
     )
-    objects = objects.where(F.col("_obj").isNotNull() & F.json_object_keys("value").isNotNull())
     kept = F.map_filter("_obj", lambda k, v: ~k.isin(list(TRANSPORT_FIELDS)))
     return objects.select(
         "partition",

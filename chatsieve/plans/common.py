@@ -8,6 +8,9 @@ from chatsieve.session import new_run_dir
 from chatsieve.sources.tables import read_table, word_list
 from chatsieve.session import small_values
 
+# Far above the function words of any language; a longer list is not one of stop words.
+MAX_STOP_WORDS = 100_000
+
 
 def materialize(df: DataFrame, job: str, name: str = "result") -> DataFrame:
     """Writes ``df`` to a fresh table in the shared folder and reads it back.
@@ -23,8 +26,8 @@ def materialize(df: DataFrame, job: str, name: str = "result") -> DataFrame:
 
 
 def stop_words(spark: SparkSession, data_dir: str, name: str = "stop_en") -> list[str]:
-    """A small fixed stop-word list, inlined into expressions."""
-    words = small_values(word_list(spark, data_dir, name), "word")
+    """A fixed stop-word list, inlined into expressions as a hash set."""
+    words = small_values(word_list(spark, data_dir, name), "word", MAX_STOP_WORDS)
     if words is None:
         raise ValueError(f"word list {name} is too large to inline")
     return words

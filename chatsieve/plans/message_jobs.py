@@ -19,6 +19,7 @@ from chatsieve.plans.common import materialize, read_table, stop_words
 from chatsieve.session import new_run_dir
 from chatsieve.sources import topic as tp
 from chatsieve.sources.tables import language_lexicon, raw_topic
+from chatsieve.streaming.stages import copy_topic
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +31,10 @@ def decoded(spark: SparkSession, data_dir: str, *, require_text: bool = False) -
     return tp.decode_messages(records(spark, data_dir), require_text=require_text)
 
 
-def decoded_with_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded messages with text that keep their raw JSON value."""
-    recs = records(spark, data_dir)
-    dec = tp.decode_messages(recs, require_text=True)
-    return dec.join(recs.select("topic", "partition", "offset", "value"), tp.RECORD_KEY)
-
-
 def distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoded(spark, data_dir).where(F.col("text").isNotNull()).select("text").distinct()
+    """Every text once; repeated records cannot change that, so they are not looked for."""
+    every_copy = tp.read_records(spark, raw_topic(data_dir), distinct=False)
+    return tp.decode_messages(every_copy, require_text=True).select("text").distinct()
 
 
 RAW_COLUMNS = ["partition", "offset", "key", "id", "network_type", "user_id", "user_name", "chat_id", "chat_name", "text", "created_at"]
@@ -50,17 +46,7 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     The stream checkpoints its progress; restarting it over the same
     checkpoint resumes without losing or repeating records.
     """
-    run = new_run_dir(spark, "read_topic")
-    stream = tp.read_records(spark, raw_topic(data_dir), stream=True)
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{run}/table")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{run}/table").select("topic", "partition", "offset", "key", "value", "timestamp")
+    return copy_topic(spark, raw_topic(data_dir), new_run_dir(spark, "read_topic"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +109,9 @@ def rekey_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.dedupe_replayed_messages(decoded_with_value(spark, data_dir))
+    return msg.dedupe_replayed_messages(
+        tp.decode_messages(records(spark, data_dir), require_text=True, keep_value=True)
+    )
 
 
 def normalize_message_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,31 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.operators.scoring import score_texts
+from chatsieve.operators.scoring import score_keyed_rows
+from chatsieve.plans.common import materialize
 from chatsieve.plans.model_jobs import fit_weights, split_documents
-from chatsieve.plans.stream_jobs import read_index, run_message_chain
+from chatsieve.plans.stream_jobs import (
+    GENERATION_COLUMN,
+    current_index,
+    generation_path,
+    generation_weights_path,
+    index_generation,
+    run_message_chain,
+)
 from chatsieve.session import new_run_dir
 from chatsieve.streaming import sinks
 
+# The batch of a generation that holds its rescored rows; batches of the stream start at 0.
+BEFORE_STREAM = -1
 
-def rescore(spark: SparkSession, index_path: str, weights: DataFrame, work: str) -> DataFrame:
-    """Recomputes scores of every indexed message and writes them as a new batch.
 
-    The rescored rows are first written to ``work`` (the index cannot be
-    read and appended to in one plan); they then become a later batch of
-    the keyed index, so readers see the new scores. Rerunning with the same
-    weights writes the same rows again.
+def rescore(spark: SparkSession, index_path: str, weights: DataFrame) -> DataFrame:
+    """Recomputes the scores of every indexed message, in a new generation of the index.
+
+    Readers see the new generation's rows in place of older ones, and a stream
+    that is started again goes on in it, with the same weights, which are kept
+    beside the index. Rescoring again with the same weights changes no row.
     """
-    current = read_index(spark, index_path)
-    rescored = score_texts(
-        current.withColumnRenamed("propaganda", "old_propaganda").withColumnRenamed("is_propaganda", "old_is_propaganda"),
-        weights,
-        "text",
-    )
-    rescored.drop("probability", "old_propaganda").write.parquet(work)
-    updated = spark.read.parquet(work)
-    batch = sinks.next_batch_id(spark, index_path)
-    sinks.write_batch(updated.drop("old_is_propaganda"), index_path, batch)
+    generation = index_generation(spark, index_path) + 1
+    kept_weights = generation_weights_path(index_path, generation)
+    weights.write.mode("overwrite").parquet(kept_weights)
+    current = current_index(spark, index_path).drop(GENERATION_COLUMN)
+    renamed = current.withColumnsRenamed({"propaganda": "old_propaganda", "is_propaganda": "old_is_propaganda"})
+    scored = score_keyed_rows(renamed, spark.read.parquet(kept_weights), ["id"]).drop("probability", "old_propaganda")
+    updated = materialize(scored, "rescore")
+    sinks.write_batch(updated.drop("old_is_propaganda"), generation_path(index_path, generation), BEFORE_STREAM)
     return updated.select(
         "id",
         "propaganda",
@@ -44,4 +52,4 @@ def rescore_index(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "rescore_index")
     paths = run_message_chain(spark, data_dir, run)
     weights = fit_weights(split_documents(spark, data_dir).where(F.col("split") == "train"))
-    return rescore(spark, paths["index"], weights, f"{run}/rescored")
+    return rescore(spark, paths["index"], weights)

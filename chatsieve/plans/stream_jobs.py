@@ -1,8 +1,10 @@
 """Streaming jobs: the live chain from the raw topic to the keyed index.
 
-Every job here runs its streams to completion over what the topic holds
-(``availableNow``), checkpointing under a fresh folder of the shared
-checkpoint directory, and returns the resulting table.
+The jobs of ``(spark, data_dir)`` run their streams to completion over what
+the archived topic holds, checkpointing under a fresh folder of the shared
+checkpoint directory, and return the resulting table. The functions that take a
+:class:`~chatsieve.sources.topic.Topic` do the same work on any topic, Kafka
+included, and can keep running.
 """
 
 from __future__ import annotations
@@ -11,9 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatsieve.functions.time import utc_date
-from chatsieve.operators.language import language_of
 from chatsieve.plans import message_jobs
 from chatsieve.plans.common import read_table, stop_words
 from chatsieve.session import new_run_dir
@@ -33,99 +35,127 @@ def lookups(spark: SparkSession, data_dir: str, weights: DataFrame | None = None
     )
 
 
-def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tp.read_records(spark, raw_topic(data_dir), stream=True)
+def stage_topic(run: str, name: str) -> tp.Topic:
+    """The folder topic of JSON record files that one stage of a run writes."""
+    return tp.Topic(path=f"{run}/topics/{name}", fmt="json")
 
 
-def _run_translate(spark, data_dir, run, lk) -> str:
-    out = f"{run}/translated"
-    st.run_stage(
-        _raw_stream(spark, data_dir),
-        lambda batch, now: st.translate_batch(st.decoded_stream_batch(batch), lk, now),
-        out,
-        f"{run}/checkpoints/translate",
-        rejects=(tp.rejected_records, f"{run}/rejects"),
-    )
-    return out
-
-
-def _run_prepare(spark, run, lk, translated: str) -> str:
-    out = f"{run}/prepared"
-    source = st.stage_stream(spark, translated, st.schema_of(spark, translated))
-    st.run_stage(source, lambda batch, now: st.prepare_batch(batch, lk, now), out, f"{run}/checkpoints/prepare")
-    return out
-
-
-def _run_score(spark, run, lk, prepared: str) -> str:
-    out = f"{run}/processed"
-    source = st.stage_stream(spark, prepared, st.schema_of(spark, prepared))
-    st.run_stage(source, lambda batch, now: st.score_batch(batch, lk, now), out, f"{run}/checkpoints/score")
-    return out
+def run_stages(spark: SparkSession, source: tp.Topic, run: str, lk: st.Lookups, last: str, **options) -> tp.Topic:
+    """Runs the stages up to ``last`` one after another as separate streams; returns the last topic."""
+    stages = {"translated": st.run_translate, "prepared": st.run_prepare, "processed": st.run_score}
+    for name, stage in stages.items():
+        target = stage_topic(run, name)
+        stage(spark, source, target, f"{run}/{name}", lk, **options)
+        source = tp.written_batches(target)
+        if name == last:
+            break
+    return source
 
 
 def translate_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1 as a stream: decode, detect language, translate; rejects aside."""
     run = new_run_dir(spark, "translate_stage")
-    translated = _run_translate(spark, data_dir, run, lookups(spark, data_dir))
-    return st.stage_table(spark, translated).select(*st.TRANSLATED_COLUMNS)
+    topic = run_stages(spark, raw_topic(data_dir), run, lookups(spark, data_dir), "translated")
+    return st.topic_messages(spark, topic, st.TRANSLATED_FIELDS).select(*st.TRANSLATED_COLUMNS)
 
 
 def prepare_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stages 1 and 2 as chained streams; returns the Prepared table."""
+    """Stages 1 and 2 as chained streams; returns the Prepared messages."""
     run = new_run_dir(spark, "prepare_stage")
-    lk = lookups(spark, data_dir)
-    prepared = _run_prepare(spark, run, lk, _run_translate(spark, data_dir, run, lk))
-    return st.stage_table(spark, prepared).select(*st.PREPARED_COLUMNS)
+    topic = run_stages(spark, raw_topic(data_dir), run, lookups(spark, data_dir), "prepared")
+    return st.topic_messages(spark, topic, st.PREPARED_FIELDS).select(*st.PREPARED_COLUMNS)
 
 
 def score_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stages 1 to 3 as chained streams; returns the Processed table."""
+    """Stages 1 to 3 as chained streams; returns the Processed messages."""
     run = new_run_dir(spark, "score_stage")
-    lk = lookups(spark, data_dir)
-    processed = _run_score(spark, run, lk, _run_prepare(spark, run, lk, _run_translate(spark, data_dir, run, lk)))
-    return st.stage_table(spark, processed).select(*st.PROCESSED_COLUMNS)
+    topic = run_stages(spark, raw_topic(data_dir), run, lookups(spark, data_dir), "processed")
+    return st.topic_messages(spark, topic, st.PROCESSED_FIELDS).select(*st.PROCESSED_COLUMNS)
+
+
+TOPIC_CHAIN_COLUMNS = [
+    "message_id", "network_type", "user_id", "user_name", "chat_id", "chat_name", "created_at",
+    "language", "original_text", "text", "text_words", "propaganda", "is_propaganda",
+]
+
+
+def run_topic_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three streams linked by JSON topics; returns the last topic's records beside their decoded fields."""
+    run = new_run_dir(spark, "run_topic_chain")
+    topic = run_stages(spark, raw_topic(data_dir), run, lookups(spark, data_dir), "processed")
+    records = tp.read_records(spark, topic)
+    return tp.decode_messages(records, fields=st.PROCESSED_FIELDS, keep_value=True).select("key", "value", *TOPIC_CHAIN_COLUMNS)
+
 
+# The index is a batch table per generation. Rescoring opens a new generation, which
+# ranks above the ones before it; the stream goes on in the newest one.
+GENERATION_COLUMN = "generation"
+INDEX_KEY = ["id"]
+INDEX_ORDER = [GENERATION_COLUMN, "timestamp", "partition", "offset"]
 
-def run_message_chain(spark: SparkSession, data_dir: str, run: str, weights: DataFrame | None = None) -> dict[str, str]:
+
+def generation_path(index: str, generation: int) -> str:
+    return f"{index}/{GENERATION_COLUMN}={generation}"
+
+
+def generation_weights_path(index: str, generation: int) -> str:
+    """Where the weights that scored a generation are kept."""
+    return f"{index}_weights/{GENERATION_COLUMN}={generation}"
+
+
+def index_generation(spark: SparkSession, index: str) -> int:
+    """The newest generation of an index, 0 for a new one."""
+    generation = T.StructType([T.StructField(GENERATION_COLUMN, T.IntegerType())])
+    return sinks.read_batches(spark, index, generation).agg(F.max(GENERATION_COLUMN)).first()[0] or 0
+
+
+def run_message_chain(
+    spark: SparkSession,
+    data_dir: str,
+    run: str,
+    weights: DataFrame | None = None,
+    source: tp.Topic | None = None,
+    **options,
+) -> dict[str, str]:
     """The whole chain as one streaming query.
 
-    Each micro-batch is decoded once, translated, prepared and scored, then
-    echoed as JSON lines and upserted into the index keyed by id; rejected
-    records go to their own table. Returns the folders written.
+    Reads ``source``, by default the raw topic archived in ``data_dir``. Each
+    micro-batch is decoded, translated, prepared and scored once, then upserted
+    into the index keyed by id and echoed as JSON lines; rejected records go to
+    their own table. ``options`` bound the micro-batches or keep the query
+    running (see :func:`chatsieve.streaming.stages.for_new_records`).
+
+    Started again over the same ``run``, it continues where it stopped. If the
+    index was rescored in the meantime, new messages are scored with those
+    weights; stop the stream while rescoring. Returns the folders written.
     """
+    paths = {name: f"{run}/{name}" for name in ("index", "events", "rejects")}
+    generation = index_generation(spark, paths["index"])
+    if weights is None and generation:
+        weights = spark.read.parquet(generation_weights_path(paths["index"], generation))
     lk = lookups(spark, data_dir, weights)
-    paths = {
-        "index": f"{run}/index",
-        "events": f"{run}/events",
-        "rejects": f"{run}/rejects",
-    }
+    index = generation_path(paths["index"], generation)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
+    def each(records: DataFrame, batch_id: int) -> None:
         now = st.utc_now()
-        batch.persist()
-        sinks.write_batch(tp.rejected_records(batch), paths["rejects"], batch_id)
-        processed = st.score_batch(
-            st.prepare_batch(st.translate_batch(st.decoded_stream_batch(batch), lk, now), lk, now), lk, now
-        )
-        processed = processed.persist()
-        sinks.write_batch(processed, paths["events"], batch_id, fmt="json")
-        sinks.write_batch(st.index_batch(processed), paths["index"], batch_id)
-        processed.unpersist()
-        batch.unpersist()
-
-    query = (
-        _raw_stream(spark, data_dir)
-        .writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{run}/checkpoints/chain")
-        .trigger(availableNow=True)
-        .start()
-    )
-    st._run(query)
+        sinks.write_batch(tp.rejected_records(records), paths["rejects"], batch_id)
+        messages = tp.decode_messages(records, require_text=True)
+        processed = st.score_batch(st.prepare_batch(st.translate_batch(messages, lk, now), lk, now), lk, now)
+        sinks.write_batch(st.index_batch(processed), index, batch_id)
+        scored = sinks.read_one_batch(spark, index, batch_id)
+        sinks.write_batch(scored.select(*st.PROCESSED_COLUMNS), paths["events"], batch_id, fmt="json")
+
+    st.for_new_records(spark, source or raw_topic(data_dir), f"{run}/chain", each, **options)
     return paths
 
 
+def current_index(spark: SparkSession, path: str) -> DataFrame:
+    """One row per id, the last published copy of the newest generation, with its record columns."""
+    return sinks.latest_per_key(spark.read.parquet(path).drop(sinks.BATCH_COLUMN), INDEX_KEY, INDEX_ORDER)
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return sinks.read_keyed(spark, path, st.INDEX_KEY, st.INDEX_ORDER).select(*st.INDEX_COLUMNS)
+    return current_index(spark, path).select(*st.INDEX_COLUMNS)
 
 
 def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,14 +182,21 @@ def write_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_messages(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, **options):
+    """Streams the messages of a raw topic to another topic, encoded anew."""
+
+    def each(records: DataFrame, batch_id: int) -> None:
+        tp.write_record_batch(st.encoded_records(tp.decode_messages(records), tp.RAW_FIELDS), target, batch_id)
+
+    return st.for_new_records(spark, source, work, each, **options)
+
+
 def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded raw messages streamed to a topic folder; returns its content."""
     run = new_run_dir(spark, "write_topic")
-    stream = tp.encode_messages(tp.decode_messages(_raw_stream(spark, data_dir)))
-    target = tp.Topic(path=f"{run}/topic", fmt="parquet")
-    query = tp.write_topic_stream(stream, target, f"{run}/checkpoints/write_topic")
-    st._run(query)
-    return spark.read.parquet(target.path).select("key", "value")
+    target = stage_topic(run, "raw")
+    publish_messages(spark, raw_topic(data_dir), target, f"{run}/write_topic")
+    return tp.read_records(spark, tp.written_batches(target)).select("key", "value")
 
 
 UPSERT_KEY = ["network_type", "chat_id", "id"]
@@ -190,63 +227,62 @@ def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.compact(spark, f"{run}/table", f"{run}/compacted", UPSERT_KEY, UPSERT_ORDER).select(*UPSERT_COLUMNS)
 
 
+LANGUAGE_COUNTS = T.StructType([T.StructField("language", T.StringType()), T.StructField("messages", T.LongType())])
+
+
+def count_languages(spark: SparkSession, source: tp.Topic, work: str, lk: st.Lookups, **options) -> DataFrame:
+    """Running message counts per detected language of a raw topic, kept as totals under ``work``."""
+
+    def each(records: DataFrame, batch_id: int) -> None:
+        messages = lk.with_language(tp.decode_messages(records, require_text=True))
+        counts = messages.groupBy("language").agg(F.count(F.lit(1)).alias("messages"))
+        sinks.add_to_totals(counts, ["language"], f"{work}/totals", batch_id)
+
+    st.for_new_records(spark, source, work, each, **options)
+    return sinks.read_totals(spark, f"{work}/totals", LANGUAGE_COUNTS)
+
+
 def streaming_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running message counts per detected language, kept in stream state."""
-    run = new_run_dir(spark, "streaming_language_counts")
-    lk = lookups(spark, data_dir)
-    messages = tp.decode_messages(_raw_stream(spark, data_dir), require_text=True)
-    counts = (
-        messages.select(language_of(F.col("text"), lk.words_by_language)["language"].alias("language"))
-        .groupBy("language")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
-    out = f"{run}/counts"
+    """Running message counts per detected language over the raw topic."""
+    work = new_run_dir(spark, "streaming_language_counts")
+    return count_languages(spark, raw_topic(data_dir), work, lookups(spark, data_dir))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
 
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(each)
-        .option("checkpointLocation", f"{run}/checkpoints/counts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    st._run(query)
-    return spark.read.parquet(out)
+HOURLY_FLAGS = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("flagged", T.LongType()),
+    ]
+)
 
 
-def streaming_hourly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of scored and flagged messages by posting time.
+def count_hourly_flags(spark: SparkSession, processed: tp.Topic, work: str, **options) -> DataFrame:
+    """Hourly counts of scored and flagged messages by posting time, kept as totals under ``work``.
 
-    The scored stream feeds a windowed aggregation without a watermark, so
-    a message counts in its hour however late it arrives; the state is one
+    A message counts in its hour however late it arrives; the totals have one
     row per hour.
     """
-    run = new_run_dir(spark, "streaming_hourly_flags")
-    lk = lookups(spark, data_dir)
-    processed = _run_score(spark, run, lk, _run_prepare(spark, run, lk, _run_translate(spark, data_dir, run, lk)))
-    events = st.stage_stream(spark, processed, st.schema_of(spark, processed))
-    hourly = (
-        events.where(F.col("created_at").isNotNull())
-        .groupBy(F.window("created_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("is_propaganda"), 1)).alias("flagged"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "messages", "flagged")
-    )
-    out = f"{run}/hourly"
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def each(records: DataFrame, batch_id: int) -> None:
+        messages = tp.decode_messages(records, fields=st.PROCESSED_FIELDS).where(F.col("created_at").isNotNull())
+        counts = (
+            messages.groupBy(F.window("created_at", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("is_propaganda"), 1)).alias("flagged"))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "messages", "flagged")
+        )
+        sinks.add_to_totals(counts, ["window_start", "window_end"], f"{work}/totals", batch_id)
 
-    query = (
-        hourly.writeStream.outputMode("complete")
-        .foreachBatch(each)
-        .option("checkpointLocation", f"{run}/checkpoints/hourly")
-        .trigger(availableNow=True)
-        .start()
-    )
-    st._run(query)
-    return spark.read.parquet(out)
+    st.for_new_records(spark, processed, work, each, **options)
+    return sinks.read_totals(spark, f"{work}/totals", HOURLY_FLAGS)
+
+
+def streaming_hourly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stages as streams, with hourly counts over the last topic."""
+    run = new_run_dir(spark, "streaming_hourly_flags")
+    processed = run_stages(spark, raw_topic(data_dir), run, lookups(spark, data_dir), "processed")
+    return count_hourly_flags(spark, processed, f"{run}/hourly")
 
 
 def index_rows(spark: SparkSession, data_dir: str, weights: DataFrame | None = None) -> DataFrame:
@@ -255,9 +291,7 @@ def index_rows(spark: SparkSession, data_dir: str, weights: DataFrame | None = N
     now = dt.datetime.now(dt.timezone.utc)
     messages = tp.decode_messages(tp.read_records(spark, raw_topic(data_dir)), require_text=True)
     processed = st.score_batch(st.prepare_batch(st.translate_batch(messages, lk, now), lk, now), lk, now)
-    return sinks.latest_per_key(
-        processed.withColumn(sinks.BATCH_COLUMN, F.lit(0)), st.INDEX_KEY, st.INDEX_ORDER
-    ).select(*st.INDEX_COLUMNS)
+    return sinks.latest_per_key(processed, INDEX_KEY, INDEX_ORDER).select(*st.INDEX_COLUMNS)
 
 
 def translated_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ The same functions serve batch jobs and streaming queries.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,9 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 # The eight fields of a raw message on the wire, in wire order.
 RAW_FIELDS = ["id", "network_type", "user_id", "user_name", "chat_id", "chat_name", "text", "created_at"]
-RAW_STRING_FIELDS = RAW_FIELDS[:-1]
-_CORRUPT = "_corrupt_record"
-_RAW_JSON_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in RAW_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+# Fields of later stages that are not plain text once decoded.
+TIME_FIELDS = ("created_at", "translated_at", "prepared_at", "processed_at")
+LIST_FIELDS = ("text_words",)
 ARCHIVE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -33,6 +30,10 @@ ARCHIVE_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampType()),
     ]
 )
+# The same columns where key and value are stored as text (JSON files).
+TEXT_ARCHIVE_SCHEMA = T.StructType(
+    [T.StructField(c.name, T.StringType() if c.name in ("key", "value") else c.dataType) for c in ARCHIVE_SCHEMA]
+)
 # Timestamps written to the wire: ISO-8601 in UTC with an explicit offset.
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 WIRE_JSON_OPTIONS = {
@@ -42,17 +43,19 @@ WIRE_JSON_OPTIONS = {
 }
 
 
+RECORD_JSON_OPTIONS = {"timestampFormat": WIRE_TIMESTAMP_FORMAT, "timeZone": "UTC"}
+
+
 @dataclass(frozen=True)
 class Topic:
     """Where a topic lives.
 
-    ``path`` names a folder of record files (``fmt`` parquet or json);
-    ``pattern`` optionally restricts which file names in it are read.
+    ``path`` names a folder of record files (``fmt`` parquet or json), or a
+    pattern of such folders.
     Alternatively ``kafka_servers`` and ``kafka_topic`` name a Kafka topic.
     """
 
     path: str | None = None
-    pattern: str | None = None
     fmt: str = "parquet"
     kafka_servers: str | None = None
     kafka_topic: str | None = None
@@ -78,18 +81,19 @@ def read_records(
     topic: Topic,
     *,
     stream: bool = False,
+    distinct: bool = True,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
-    dedup_delay: str = "2 days",
 ) -> DataFrame:
     """Records of a topic from its earliest offset, key and value as text.
 
-    Each (topic, partition, offset) appears once: archives can hold the
-    same record twice. In a stream the duplicate check keeps state only for
-    ``dedup_delay`` of broker time past the newest record seen.
+    Archives can hold the same record twice. In batch mode each (topic,
+    partition, offset) appears once, unless ``distinct`` is off. A stream
+    passes every copy on, however late; its micro-batches go through
+    :func:`chatsieve.streaming.sinks.store_new_records`, which drops them.
     """
+    reader = spark.readStream if stream else spark.read
     if topic.is_kafka:
-        reader = spark.readStream if stream else spark.read
         reader = (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", topic.kafka_servers)
@@ -98,74 +102,96 @@ def read_records(
         )
         if stream and max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-        raw = reader.load().select(*[c.name for c in ARCHIVE_SCHEMA])
+        raw = reader.load()
     else:
-        reader = spark.readStream if stream else spark.read
-        reader = reader.schema(ARCHIVE_SCHEMA)
-        if topic.pattern:
-            reader = reader.option("pathGlobFilter", topic.pattern)
+        schema = TEXT_ARCHIVE_SCHEMA if topic.fmt == "json" else ARCHIVE_SCHEMA
+        reader = reader.format(topic.fmt).schema(schema)
+        if topic.fmt == "json":
+            reader = reader.options(**RECORD_JSON_OPTIONS)
         if stream and max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        raw = reader.format(topic.fmt).load(topic.path)
+        raw = reader.load(topic.path)
     records = _text_columns(raw)
-    if stream:
-        return records.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return records.dropDuplicates(RECORD_KEY)
+    return records if stream or not distinct else records.dropDuplicates(RECORD_KEY)
 
 
 def parse_created_at(column: Column) -> Column:
     """ISO-8601 text to an instant: with an offset as given, without as UTC.
 
-    Anything else (empty, words, epoch numbers) becomes null. The result
-    does not depend on the session time zone.
+    Anything that does not start with a full date (empty, words, epoch
+    numbers, a time alone) becomes null. The result does not depend on the
+    session time zone.
     """
-    has_offset = column.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    return F.when(has_offset, F.try_to_timestamp(column)).otherwise(
-        F.try_to_timestamp(F.concat(column, F.lit("Z")))
+    column = F.regexp_replace(column, r"^([^:]*:[0-9]{2})(?![:0-9])", "$1:00")  # seconds may be left out
+    day = column.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    has_offset = column.rlike(r":[0-9]{2}.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    instant = F.when(day, F.concat(column, F.lit("T00:00:00Z"))).when(has_offset, column).otherwise(F.concat(column, F.lit("Z")))
+    return F.when(column.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_timestamp(instant))
+
+
+def json_object(value: Column | str, fields: list[str]) -> Column:
+    """The named fields of a JSON object as a struct of texts, or null for any other value.
+
+    The value is parsed as a member of an outer object that has a second member
+    after it. Broken JSON, several objects in a row and text behind an object
+    all keep that second member from being read.
+    """
+    inner = T.StructType([T.StructField(f, T.ArrayType(T.StringType()) if f in LIST_FIELDS else T.StringType()) for f in fields])
+    outer = T.StructType(
+        [T.StructField("object", inner), T.StructField("closed", T.BooleanType()), T.StructField("broken", T.StringType())]
     )
+    value = F.col(value) if isinstance(value, str) else value
+    options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit('{"object":'), value, F.lit(',"closed":true}')), outer, options)
+    return F.when(parsed["broken"].isNull() & parsed["closed"], parsed["object"])
 
 
-def _with_parsed(records: DataFrame) -> DataFrame:
-    return records.withColumn(
-        "_msg", F.from_json("value", _RAW_JSON_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    ).withColumn(
+def _with_parsed(records: DataFrame, fields: list[str]) -> DataFrame:
+    return records.withColumn("_msg", json_object("value", fields)).withColumn(
         "reject_reason",
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_msg").isNull() | F.col(f"_msg.{_CORRUPT}").isNotNull(), F.lit("bad_json"))
+        .when(F.col("_msg").isNull(), F.lit("bad_json"))
         .when(F.col("_msg.text").isNull(), F.lit("missing_text")),
     )
 
 
-def decode_messages(records: DataFrame, *, require_text: bool = False) -> DataFrame:
-    """Flat typed raw-message columns for every record whose value is a JSON object.
+def _typed(field: str) -> Column:
+    column = F.col(f"_msg.{field}")
+    if field in TIME_FIELDS:
+        column = parse_created_at(column)
+    elif field == "propaganda":
+        column = column.cast("double")
+    elif field == "is_propaganda":
+        column = column == "1"
+    return column.alias(field)
+
+
+def decode_messages(
+    records: DataFrame, *, require_text: bool = False, fields: list[str] = RAW_FIELDS, keep_value: bool = False
+) -> DataFrame:
+    """Flat typed message columns for every record whose value is a JSON object.
 
+    ``fields`` are those of the topic at hand, by default the raw one.
     Identifier fields stay text (a JSON number becomes its decimal text),
-    unknown fields are dropped and ``created_at`` becomes a timestamp.
+    unknown fields are dropped and times become timestamps.
     With ``require_text`` records without text are dropped as well.
-    Record columns (topic, partition, offset, key, timestamp) are kept.
+    Record columns (topic, partition, offset, key, timestamp) are kept, and
+    the JSON value too with ``keep_value``.
     """
-    parsed = _with_parsed(records)
+    parsed = _with_parsed(records, fields)
     bad = ["null_value", "bad_json"] + (["missing_text"] if require_text else [])
     kept = parsed.where(F.col("reject_reason").isNull() | ~F.col("reject_reason").isin(bad))
-    return kept.select(
-        "topic",
-        "partition",
-        "offset",
-        "key",
-        "timestamp",
-        *[F.col(f"_msg.{name}").alias(name) for name in RAW_STRING_FIELDS],
-        parse_created_at(F.col("_msg.created_at")).alias("created_at"),
-    )
+    return kept.select(*RECORD_KEY, "key", "timestamp", *(["value"] if keep_value else []), *[_typed(f) for f in fields])
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame, fields: list[str] = RAW_FIELDS) -> DataFrame:
     """Records the message stages cannot process, with the reason.
 
     ``null_value`` for a tombstone, ``bad_json`` when the value is not a JSON
     object, ``missing_text`` when the object has no text or a null one.
     """
     return (
-        _with_parsed(records)
+        _with_parsed(records, fields)
         .where(F.col("reject_reason").isNotNull())
         .select("topic", "partition", "offset", "key", "value", "timestamp", F.col("reject_reason").alias("reason"))
     )
@@ -196,23 +222,24 @@ def write_records(records: DataFrame, topic: Topic, *, mode: str = "append") ->
         out.write.mode(mode).format(topic.fmt).save(topic.path)
 
 
-def write_topic_stream(records: DataFrame, topic: Topic, checkpoint: str, *, available_now: bool = True):
-    """Start appending a stream of ``key, value`` records to a topic or folder.
+def write_record_batch(records: DataFrame, topic: Topic, batch_id: int) -> None:
+    """Writes one micro-batch of records to a topic.
 
-    Each stage passes its own ``checkpoint`` location; a restarted query
-    resumes from it without losing or repeating records (the file sink
-    commits each micro-batch once through its metadata log).
+    A folder gets a sub-folder per batch, which a repeated batch replaces, and
+    keeps topic, partition and offset, by which readers know a record again.
+    Kafka receives key and value; a batch repeated after a failure arrives there
+    twice, under new offsets.
     """
-    out = records.select(F.col("key").cast("string"), F.col("value").cast("string"))
-    writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if topic.is_kafka:
-        writer = (
-            writer.format("kafka")
-            .option("kafka.bootstrap.servers", topic.kafka_servers)
-            .option("topic", topic.kafka_topic)
-        )
+        write_records(records, topic)
     else:
-        writer = writer.format(topic.fmt).option("path", topic.path)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        out = records.select([F.col(c.name).cast("string" if topic.fmt == "json" and c.name in ("key", "value") else c.dataType) for c in ARCHIVE_SCHEMA])
+        writer = out.write.mode("overwrite").format(topic.fmt)
+        if topic.fmt == "json":
+            writer = writer.options(**RECORD_JSON_OPTIONS)
+        writer.save(f"{topic.path}/batch_id={batch_id}")
+
+
+def written_batches(topic: Topic) -> Topic:
+    """The topic as the next stage reads it: all batches that a folder holds."""
+    return topic if topic.is_kafka else replace(topic, path=f"{topic.path}/batch_id=*")

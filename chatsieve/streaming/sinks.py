@@ -6,6 +6,11 @@ is replayed after a failure replaces its earlier output instead of adding
 to it. Readers see the union of all batches; a *keyed* read keeps one row
 per key, the one from the latest batch (then the caller's order columns),
 which gives upsert semantics without MERGE support in the file format.
+
+Sources can deliver a record more than once: archives hold copies, and a
+replayed batch of an earlier stage appears under new file names. Streams
+therefore store their new records first (:func:`store_new_records`) and work
+on what was stored.
 """
 
 from __future__ import annotations
@@ -13,6 +18,9 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from chatsieve.sources.topic import RECORD_KEY
 
 BATCH_COLUMN = "batch_id"
 # Events are echoed as JSON lines with every field, nulls included.
@@ -28,16 +36,64 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
         writer.format(fmt).save(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows of a batch table, with the ``batch_id`` they came from."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows of a batch table, with the ``batch_id`` they came from.
+
+    With a ``schema`` (without ``batch_id``) a table that has not been written yet is empty.
+    """
+    if schema is None:
+        return spark.read.parquet(path)
+    schema = T.StructType([*schema, T.StructField(BATCH_COLUMN, T.IntegerType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def store_new_records(records: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Stores the records of a micro-batch that no other batch holds, and returns them.
+
+    A record is known by (topic, partition, offset). There is no time limit:
+    a record that arrives years late is new, and a copy is found however old the
+    first one is. Of the earlier batches only the offsets between the lowest and
+    highest of this one are read.
+    """
+    spark = records.sparkSession
+    lowest, highest = records.agg(F.min("offset"), F.max("offset")).first()
+    others = read_batches(spark, path, records.schema).where(F.col(BATCH_COLUMN) != batch_id)
+    known = others.where(F.col("offset").between(lowest, highest)).select(*RECORD_KEY)
+    write_batch(records.dropDuplicates(RECORD_KEY).join(known, RECORD_KEY, "left_anti"), path, batch_id)
+    return read_one_batch(spark, path, batch_id)
+
+
+def read_one_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+
+
+def read_totals(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The totals that the latest batch (of those before ``before``) left behind."""
+    batches = read_batches(spark, path, schema)
+    if before is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) < before)
+    latest = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+    return batches.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
+
+
+def add_to_totals(counts: DataFrame, key: list[str], path: str, batch_id: int) -> None:
+    """Adds the counts of one micro-batch to the running totals per ``key``.
+
+    Every batch writes the totals up to itself, from those of the batch before
+    it, so a replayed batch counts once.
+    """
+    before = read_totals(counts.sparkSession, path, counts.schema, batch_id)
+    sums = [F.sum(c).alias(c) for c in counts.columns if c not in key]
+    write_batch(counts.unionByName(before).groupBy(*key).agg(*sums), path, batch_id)
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """One row per ``key``: the greatest by (batch_id, *order).
+    """One row per ``key``: the greatest by ``order``, or by batch and then ``order`` where rows name their batch.
 
     A combining aggregation: each partition keeps its best row per key
     before the shuffle, so a hot key costs one row per partition.
@@ -53,15 +109,6 @@ def read_keyed(spark: SparkSession, path: str, key: list[str], order: list[str])
     return latest_per_key(read_batches(spark, path), key, order).drop(BATCH_COLUMN)
 
 
-def next_batch_id(spark: SparkSession, path: str) -> int:
-    """One more than the highest batch id present (0 for a new table)."""
-    try:
-        row = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).collect()[0][0]
-    except AnalysisException:  # a missing folder is a new, empty table
-        return 0
-    return 0 if row is None else int(row) + 1
-
-
 def compact(spark: SparkSession, path: str, out: str, key: list[str], order: list[str]) -> DataFrame:
     """Writes the current state of a keyed table to a new folder, as batch 0."""
     state = read_keyed(spark, path, key, order)

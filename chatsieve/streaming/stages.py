@@ -3,9 +3,10 @@
 Each stage is a batch function ``DataFrame -> DataFrame``. A stream runs it
 on every micro-batch inside ``foreachBatch``, which lets a stage use joins
 and aggregations (translation memory, glossary, weight table) without
-streaming state, and gives the same rows in batch and stream mode. Outputs
-go to batch tables (see :mod:`chatsieve.streaming.sinks`), so a replayed
-micro-batch replaces its own output and restarts neither lose nor repeat
+streaming state, and gives the same rows in batch and stream mode. Stages
+read and write topics of keyed JSON records, on Kafka or in folders. Each one
+stores the records it has not seen before and works on those, and a replayed
+micro-batch replaces its own output, so restarts neither lose nor repeat
 messages. Processing stamps come from an injectable clock, one per batch.
 """
 
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatsieve.functions.text import content_words, normalize_message_text
-from chatsieve.operators.language import language_of, lexicon_words, translate_messages
+from chatsieve.operators.language import detect_language, lexicon_words, language_of, translate_messages
 from chatsieve.operators.messages import TRANSPORT_FIELDS, message_identity
-from chatsieve.operators.scoring import score_texts
+from chatsieve.operators.scoring import score_keyed_rows
 from chatsieve.sources import topic as tp
 from chatsieve.streaming import sinks
 
@@ -75,9 +76,12 @@ PROCESSED_COLUMNS = [
     "processed_at",
 ]
 INDEX_COLUMNS = [c for c in PROCESSED_COLUMNS if c not in ("partition", "offset")]
-INDEX_KEY = ["id"]
-INDEX_ORDER = ["processed_at", "partition", "offset"]
-STAGE_KEY = ["partition", "offset"]
+# Record columns that stages carry along beside partition and offset.
+CARRIED = ["topic", "key", "timestamp"]
+# Fields of the JSON values on the topics between stages.
+TRANSLATED_FIELDS = [c for c in TRANSLATED_COLUMNS if c not in ("partition", "offset")]
+PREPARED_FIELDS = [c for c in PREPARED_COLUMNS if c not in ("partition", "offset")]
+PROCESSED_FIELDS = [*PREPARED_FIELDS, "propaganda", "is_propaganda", "processed_at"]
 
 
 def utc_now() -> dt.datetime:
@@ -86,9 +90,14 @@ def utc_now() -> dt.datetime:
 
 @dataclass
 class Lookups:
-    """The tables the stages consult, loaded once per job."""
+    """The tables the stages consult, loaded once per job.
 
-    words_by_language: dict[str, list[str]]
+    ``words_by_language`` is None for word lists too large to stand inside an
+    expression; messages then meet the ``lexicon`` in a join.
+    """
+
+    lexicon: DataFrame
+    words_by_language: dict[str, list[str]] | None
     memory: DataFrame
     glossary: DataFrame
     stop_words: list[str]
@@ -96,10 +105,13 @@ class Lookups:
 
     @classmethod
     def load(cls, lexicon: DataFrame, memory: DataFrame, glossary: DataFrame, stop_words: list[str], weights: DataFrame) -> Lookups:
-        words = lexicon_words(lexicon)
-        if words is None:
-            raise ValueError("the language word lists are too large to inline into a stream")
-        return cls(words, memory, glossary, stop_words, weights)
+        return cls(lexicon, lexicon_words(lexicon), memory, glossary, stop_words, weights)
+
+    def with_language(self, messages: DataFrame) -> DataFrame:
+        """Adds the language of every message's text."""
+        if self.words_by_language is None:
+            return detect_language(messages, self.lexicon, key=tp.RECORD_KEY, inline_limit=0).drop("hits")
+        return messages.withColumn("language", language_of(F.col("text"), self.words_by_language)["language"])
 
 
 def _stamp(now: dt.datetime):
@@ -108,10 +120,8 @@ def _stamp(now: dt.datetime):
 
 def translate_batch(messages: DataFrame, lookups: Lookups, now: dt.datetime) -> DataFrame:
     """Raw messages with text -> Translated: language, English text, original."""
-    lang = language_of(F.col("text"), lookups.words_by_language)
-    detected = messages.withColumn("language", lang["language"])
-    translated = translate_messages(detected, lookups.memory, lookups.glossary)
-    return translated.withColumn("translated_at", _stamp(now)).select(*TRANSLATED_COLUMNS)
+    translated = translate_messages(lookups.with_language(messages), lookups.memory, lookups.glossary)
+    return translated.withColumn("translated_at", _stamp(now)).select(*CARRIED, *TRANSLATED_COLUMNS)
 
 
 def prepare_batch(translated: DataFrame, lookups: Lookups, now: dt.datetime) -> DataFrame:
@@ -123,13 +133,13 @@ def prepare_batch(translated: DataFrame, lookups: Lookups, now: dt.datetime) ->
             "id": message_identity("network_type", "chat_id", "id"),
             "prepared_at": _stamp(now),
         }
-    ).withColumn("text", normalize_message_text("text")).select(*PREPARED_COLUMNS)
+    ).withColumn("text", normalize_message_text("text")).select(*CARRIED, *PREPARED_COLUMNS)
 
 
 def score_batch(prepared: DataFrame, lookups: Lookups, now: dt.datetime) -> DataFrame:
     """Prepared -> Processed: probability rounded to 3 places and the flag."""
-    scored = score_texts(prepared, lookups.weights, "text")
-    return scored.withColumn("processed_at", _stamp(now)).select(*PROCESSED_COLUMNS)
+    scored = score_keyed_rows(prepared, lookups.weights, tp.RECORD_KEY)
+    return scored.drop("probability").withColumn("processed_at", _stamp(now))
 
 
 def index_batch(processed: DataFrame) -> DataFrame:
@@ -138,61 +148,101 @@ def index_batch(processed: DataFrame) -> DataFrame:
     return processed.drop(*drop)
 
 
-def decoded_stream_batch(records: DataFrame) -> DataFrame:
-    """Decoded messages with text (rejects are written separately)."""
-    return tp.decode_messages(records, require_text=True)
+# --- stream drivers ------------------------------------------------------------
 
 
-# --- stream drivers ------------------------------------------------------------
+def for_new_records(
+    spark: SparkSession,
+    source: tp.Topic,
+    work: str,
+    each: Callable[[DataFrame, int], None],
+    *,
+    available_now: bool = True,
+    **limits: int,
+):
+    """Calls ``each(records, batch_id)`` for every micro-batch of a topic, with each record once ever.
 
+    ``work`` is this stream's own folder: its checkpoint, and the records it has
+    seen. ``limits`` bound a micro-batch (see :func:`chatsieve.sources.topic.read_records`).
+    With ``available_now`` the stream ends when it has read all there is;
+    without, the running query is returned.
+    """
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    def run(batch: DataFrame, batch_id: int) -> None:
+        each(sinks.store_new_records(batch, f"{work}/records", batch_id), batch_id)
+
+    writer = (
+        tp.read_records(spark, source, stream=True, **limits)
+        .writeStream.foreachBatch(run)
+        .option("checkpointLocation", f"{work}/checkpoint")
+    )
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def copy_topic(spark: SparkSession, source: tp.Topic, work: str, **limits: int) -> DataFrame:
+    """Every record of a topic once, read as a stream into a table under ``work``."""
+    for_new_records(spark, source, work, lambda records, batch_id: None, **limits)
+    return sinks.read_batches(spark, f"{work}/records").select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
+def encoded_records(messages: DataFrame, fields: list[str]) -> DataFrame:
+    """Records of a topic between stages: the same key, the fields as a JSON object of texts."""
+    as_text = {
+        c: F.col(c).cast("int").cast("string") if c == "is_propaganda" else F.col(c).cast("string")
+        for c in ("propaganda", "is_propaganda")
+        if c in messages.columns
+    }
+    return messages.withColumns(as_text).select(*tp.RECORD_KEY, "key", "timestamp", tp.encode_value(fields).alias("value"))
 
 
 def run_stage(
-    source: DataFrame,
+    spark: SparkSession,
+    source: tp.Topic,
+    target: tp.Topic,
+    work: str,
     stage: Callable[[DataFrame, dt.datetime], DataFrame],
-    output: str,
-    checkpoint: str,
+    fields: tuple[list[str], list[str]],
     *,
     clock: Clock = utc_now,
-    rejects: tuple[Callable[[DataFrame], DataFrame], str] | None = None,
     available_now: bool = True,
+    **limits: int,
 ):
-    """Runs ``stage`` on every micro-batch of ``source`` into a batch table.
+    """Runs ``stage`` as a stream from one topic to another.
 
-    ``rejects`` optionally names a function selecting rejected rows of the
-    raw batch and the batch table they go to.
+    ``fields`` are those of the JSON values read and written. Records that the
+    stage cannot process go to ``<work>/rejects``, with a reason.
     """
+    read, written = fields
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        now = clock()
-        if rejects is not None:
-            select, path = rejects
-            sinks.write_batch(select(batch), path, batch_id)
-        sinks.write_batch(stage(batch, now), output, batch_id)
+    def each(records: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(tp.rejected_records(records, read), f"{work}/rejects", batch_id)
+        messages = stage(tp.decode_messages(records, require_text=True, fields=read), clock())
+        tp.write_record_batch(encoded_records(messages, written), target, batch_id)
 
-    writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        _run(query)
-    return query
+    return for_new_records(spark, source, work, each, available_now=available_now, **limits)
+
+
+def run_translate(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, lookups: Lookups, **options):
+    """Raw topic to Translated topic."""
+    fields = (tp.RAW_FIELDS, TRANSLATED_FIELDS)
+    return run_stage(spark, source, target, work, lambda batch, now: translate_batch(batch, lookups, now), fields, **options)
 
 
-def stage_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stage's batch table read as a stream from its first batch."""
-    return spark.readStream.schema(schema).parquet(path).drop(sinks.BATCH_COLUMN)
+def run_prepare(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, lookups: Lookups, **options):
+    """Translated topic to Prepared topic."""
+    fields = (TRANSLATED_FIELDS, PREPARED_FIELDS)
+    return run_stage(spark, source, target, work, lambda batch, now: prepare_batch(batch, lookups, now), fields, **options)
 
 
-def stage_table(spark: SparkSession, path: str) -> DataFrame:
-    """The final rows of a stage: one per (partition, offset)."""
-    return sinks.read_keyed(spark, path, STAGE_KEY, [])
+def run_score(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, lookups: Lookups, **options):
+    """Prepared topic to Processed topic."""
+    fields = (PREPARED_FIELDS, PROCESSED_FIELDS)
+    return run_stage(spark, source, target, work, lambda batch, now: score_batch(batch, lookups, now), fields, **options)
 
 
-def schema_of(spark: SparkSession, path: str) -> T.StructType:
-    return spark.read.parquet(path).schema
+def topic_messages(spark: SparkSession, topic: tp.Topic, fields: list[str]) -> DataFrame:
+    """The decoded messages that a topic holds now."""
+    return tp.decode_messages(tp.read_records(spark, topic), fields=fields)

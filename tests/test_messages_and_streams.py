@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from chatsieve.operators import augment as aug
+from chatsieve.operators import messages as msg
 from chatsieve.plans import corpus_jobs, message_jobs, model_jobs, stream_jobs
 from chatsieve.sources import topic as tp
 from chatsieve.streaming import sinks
@@ -42,6 +43,39 @@ def test_decode_rejects_and_types(spark):
     assert reasons == {0: "missing_text", 1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "null_value", 5: "bad_json", 8: "missing_text"}
 
 
+def test_only_one_whole_json_object_is_a_message(spark):
+    # Deliberately broken values, made up for the test.
+    broken = ["{'id': 1}", '{"id": 1} trailing', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}', '{"id": 1}] {}', '{"id": NaN}', "", " ", "null", "{"]
+    whole = ['{"id": 1}', ' {"id": 1, "text": "}{"} \n', "{}"]
+    recs = _records(spark, broken + whole)
+    good = list(range(len(broken), len(broken + whole)))
+    assert sorted(r.offset for r in tp.decode_messages(recs).collect()) == good
+    assert sorted(r.offset for r in tp.rejected_records(recs).where("reason = 'bad_json'").collect()) == list(range(len(broken)))
+    assert sorted(r.offset for r in msg.drop_transport_fields(recs).collect()) == good
+
+
+def test_times_need_a_full_date_and_do_not_follow_the_session_zone(spark):
+    times = {
+        "2024-03-02": dt.datetime(2024, 3, 2),
+        "2024-03-02T10:08": dt.datetime(2024, 3, 2, 10, 8),
+        "2024-03-02T10:08+02:00": dt.datetime(2024, 3, 2, 8, 8),
+        "2024-03-02 10:08:06-02": dt.datetime(2024, 3, 2, 12, 8, 6),
+        "2024-03-02T10:08:06Z": dt.datetime(2024, 3, 2, 10, 8, 6),
+        "10:08:06": None,
+        "T10:08:06Z": None,
+        "2024": None,
+        "1709374086": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = {r.t: r.s for r in df.select("t", F.unix_seconds(tp.parse_created_at(F.col("t"))).alias("s")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {t: v and int(v.replace(tzinfo=dt.timezone.utc).timestamp()) for t, v in times.items()}
+
+
 def test_encode_round_trip(spark):
     recs = _records(spark, ['{"id": 5, "text": "a\\nb ü", "user_name": null, "created_at": "2024-01-02T03:04:05"}'])
     dec = tp.decode_messages(recs)
