@@ -22,7 +22,7 @@ from chatsieve.operators.scoring import BIAS_TERM, score_keyed_rows
 
 L2_PENALTY = 0.01
 LOG_LOSS_CLIP = 1e-7
-MAX_VOCABULARY = 1 << 24
+MAX_VOCABULARY = (1 << 31) - 1  # the longest vector there is, so that no term is left out
 HASHED_FEATURES = 1 << 18
 
 

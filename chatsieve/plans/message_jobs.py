@@ -261,9 +261,9 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     dec = decoded(spark, data_dir).where(F.col("text").isNotNull())
     qs = list(APPROX_QUANTILES)
     agg = dec.agg(F.percentile_approx(n_chars("text"), qs, 10_000).alias("_v"))
-    return agg.select(
-        F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("value")))
-    ).select("q", F.col("value").cast("double"))
+    # Without any text there is no array of values, and each quantile is null.
+    rows = [F.struct(F.lit(q).alias("q"), F.get("_v", F.lit(i)).cast("double").alias("value")) for i, q in enumerate(qs)]
+    return agg.select(F.inline(F.array(*rows)))
 
 
 def heavy_hitter_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.text import normalize_message_text, split_words
 from chatsieve.operators import augment as aug
 from chatsieve.operators import model as ml
+from chatsieve.operators.scoring import BIAS_TERM
 from chatsieve.plans.common import materialize, read_table
 from chatsieve.plans.corpus_jobs import labelled_corpus, line_documents, split_column
 from chatsieve.session import new_run_dir
@@ -31,7 +32,9 @@ def featurize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_weights(train_docs: DataFrame) -> DataFrame:
     """L2 logistic regression on word counts of the cleaned text, as a weight table."""
     spark = train_docs.sparkSession
-    tokens = train_docs.select(split_words(normalize_message_text("text")).alias("tokens"), F.col("target").cast("double").alias("label"))
+    # The name of the intercept is no term, also where a text holds it.
+    words = F.array_remove(split_words(normalize_message_text("text")), BIAS_TERM)
+    tokens = materialize(train_docs.select(words.alias("tokens"), F.col("target").cast("double").alias("label")), "fit_weights")
     cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=ml.MAX_VOCABULARY).fit(tokens)
     lr = ml.classifier().fit(cv.transform(tokens))
     return ml.weights_frame(spark, cv.vocabulary, lr)
@@ -56,7 +59,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_save(spark: SparkSession, data_dir: str, job: str):
-    docs = split_documents(spark, data_dir)
+    docs = materialize(split_documents(spark, data_dir), job, "documents")
     model = ml.train(docs.where(F.col("split") == "train"))
     path = f"{new_run_dir(spark, job)}/model"
     model.write().save(path)
@@ -76,13 +79,15 @@ def train_propaganda_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities from the trained model before saving and after loading it back."""
+    """Probabilities from the trained model, and from the saved one loaded in a session of its own."""
     docs, model, path = _train_and_save(spark, data_dir, "persist_model")
-    validation = docs.where(F.col("split") == "validation")
+    validation = materialize(docs.where(F.col("split") == "validation"), "persist_model", "validation")
     before = ml.predict(model, validation).select("file", "line_no", F.col("probability").alias("probability_before"))
-    loaded = PipelineModel.load(path)
-    after = ml.predict(loaded, validation).select("file", "line_no", F.col("probability").alias("probability_after"))
-    return before.join(after, ["file", "line_no"])
+    fresh = spark.newSession()
+    loaded = PipelineModel.read().session(fresh).load(path)
+    scored = ml.predict(loaded, fresh.read.parquet(*validation.inputFiles()))
+    scored.select("file", "line_no", F.col("probability").alias("probability_after")).write.parquet(f"{path}_predictions")
+    return before.join(spark.read.parquet(f"{path}_predictions"), ["file", "line_no"])
 
 
 def _propaganda_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,14 @@ from chatsieve.operators.joins import join_small
 
 HEADER = "text"
 LINE_BLOCK = 1 << 16
-# Schema for parsing one CSV record: enough positional string fields for
-# any header we expect; the field named in the header is picked by index.
-_CSV_WIDTH = 64
-_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(_CSV_WIDTH))
-# Unquoted empty fields read as null, quoted empty ones as ''.
-_CSV_OPTIONS = {"escape": '"', "nullValue": "\u0000"}
+# A quoted CSV field up to its closing quote, with doubled quotes inside. Only
+# possessive repeats, so that long fields need neither stack nor backtracking.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+# A whole field. Quotes are plain text in a field that does not start with one,
+# and so is what follows a closing quote; a quote left open runs to the end.
+_FIELD = rf'{_QUOTED}"?+[^,]*+|[^",][^,]*+|'
+# A line that ends inside a quoted field, when it starts outside of one.
+_LEFT_OPEN = rf'\A(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+{_QUOTED}\z'
 
 
 def strip_outer_ws(column) -> F.Column:
@@ -37,26 +39,35 @@ def corpora_of_format(corpora: DataFrame, fmt: str) -> DataFrame:
 
 
 def running_sum(df: DataFrame, group: str, order: str, value: str, out: str, *, inclusive: bool = True) -> DataFrame:
-    """Adds ``out``: the sum of ``value`` over earlier rows of the same group.
+    """Adds ``out``: the sum of ``value`` over earlier rows of the same group."""
+    return _running(df, group, order, value, out, inclusive, F.sum, lambda before, within: before + within)
 
-    Rows are ordered by the integer ``order`` column. Sums are taken within
-    blocks of ``LINE_BLOCK`` consecutive positions and then offset by the
-    totals of earlier blocks, so a group larger than one task's memory is
-    still processed in parallel.
+
+def running_max(df: DataFrame, group: str, order: str, value: str, out: str, *, inclusive: bool = True) -> DataFrame:
+    """Adds ``out``: the greatest ``value`` (0 at least) among earlier rows of the same group."""
+    return _running(df, group, order, value, out, inclusive, F.max, F.greatest)
+
+
+def _running(df, group, order, value, out, inclusive, total, combine) -> DataFrame:
+    """Running totals of rows ordered by the integer ``order`` column.
+
+    Totals are taken within blocks of ``LINE_BLOCK`` consecutive positions and
+    then combined with those of earlier blocks, so a group larger than one
+    task's memory is still processed in parallel.
     """
     blk = F.floor(F.col(order) / LINE_BLOCK)
     with_blk = df.withColumn("_blk", blk)
-    totals = with_blk.groupBy(group, "_blk").agg(F.sum(value).alias("_blk_total"))
+    totals = with_blk.groupBy(group, "_blk").agg(total(value).alias("_blk_total"))
     w_blocks = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_blk_offset", F.coalesce(F.sum("_blk_total").over(w_blocks), F.lit(0))).drop(
+    offsets = totals.withColumn("_blk_offset", F.coalesce(total("_blk_total").over(w_blocks), F.lit(0))).drop(
         "_blk_total"
     )
     upper = Window.currentRow if inclusive else -1
     w_rows = Window.partitionBy(group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
-    within = F.coalesce(F.sum(value).over(w_rows), F.lit(0))
+    within = F.coalesce(total(value).over(w_rows), F.lit(0))
     return (
         with_blk.join(offsets, [group, "_blk"], "inner")
-        .withColumn(out, F.col("_blk_offset") + within)
+        .withColumn(out, combine(F.col("_blk_offset"), within))
         .drop("_blk", "_blk_offset")
     )
 
@@ -81,38 +92,65 @@ def csv_corpus_lines(corpus_lines: DataFrame, corpora: DataFrame) -> DataFrame:
     return join_small(corpus_lines, wanted, "corpus", "left_semi").select("file", "line_no", "line")
 
 
+def with_csv_state(lines: DataFrame) -> DataFrame:
+    """Adds whether each line starts and ends inside a quoted field: ``_inside``, ``_left_inside``.
+
+    What a line does to that state depends on the line alone: it sets it,
+    keeps it or turns it over. The state before a line is therefore what the
+    last line that set it left, turned over once for every turning line since.
+    """
+    from_outside = F.col("line").rlike(_LEFT_OPEN)
+    from_inside = F.concat(F.lit('"'), F.col("line")).rlike(_LEFT_OPEN)
+    lines = lines.withColumns({"_out": from_outside, "_in": from_inside})
+    lines = lines.withColumn("_turns", (F.col("_out") & ~F.col("_in")).cast("long"))
+    lines = running_sum(lines, "file", "line_no", "_turns", "_turned", inclusive=False)
+    # The position of a setting line, and in the last bit its state less the turns so far.
+    left = (F.col("_out").cast("long") + F.col("_turned")) % 2
+    lines = lines.withColumn("_sets", F.when(F.col("_out") == F.col("_in"), (F.col("line_no") + 1) * 2 + left))
+    lines = running_max(lines, "file", "line_no", "_sets", "_set", inclusive=False)
+    inside = (F.col("_set") + F.col("_turned")) % 2 == 1
+    return (
+        lines.withColumn("_inside", inside)
+        .withColumn("_left_inside", F.when(F.col("_inside"), F.col("_in")).otherwise(F.col("_out")))
+        .drop("_out", "_in", "_turns", "_turned", "_sets", "_set")
+    )
+
+
+def csv_field_text(field: F.Column) -> F.Column:
+    """The content of a field as it stands in the file; null for an empty one without quotes."""
+    quoted = F.replace(F.regexp_extract(field, rf"\A({_QUOTED})", 1).substr(F.lit(2), F.length(field)), F.lit('""'), F.lit('"'))
+    behind = F.regexp_replace(field, rf'\A{_QUOTED}"?+', "")
+    return F.when(field.startswith('"'), F.concat(quoted, behind)).when(field != "", field)
+
+
 def parse_csv_lines(lines: DataFrame, field: str = "text") -> DataFrame:
     """Records of CSV files given as ``(file, line_no, line)`` rows.
 
-    A line continues the previous record when an odd number of double
-    quotes precede it in its file. The first record of each file is the
-    header; ``record_no`` counts the data records from 1. ``text`` is the
-    header's ``field`` column: null for an unquoted empty field, otherwise
-    exactly the field content.
+    A line continues the record before it when it starts inside a quoted
+    field. The first record of each file is the header; ``record_no`` counts
+    the data records from 1. ``text`` is the header's ``field`` column: null
+    for an unquoted empty field, otherwise exactly the field content. Lines
+    may end in a carriage return, which belongs to no field.
 
-    ``lines`` is read several times (the two running sums each take block
-    totals first), so callers pass a stored table rather than a long plan.
+    ``lines`` is read several times (each running total takes block totals
+    first), so callers pass a stored table rather than a long plan.
     """
-    quotes = F.char_length("line") - F.char_length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    lines = lines.withColumn("_quotes", quotes.cast("long"))
-    lines = running_sum(lines, "file", "line_no", "_quotes", "_quotes_before", inclusive=False)
-    lines = lines.withColumn("_starts", F.when(F.col("_quotes_before") % 2 == 0, 1).otherwise(0))
+    lines = with_csv_state(lines).withColumn("_starts", F.when(F.col("_inside"), 0).otherwise(1))
     lines = running_sum(lines, "file", "line_no", "_starts", "_record", inclusive=True)
+    line = F.when(F.col("_left_inside"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
     records = lines.groupBy("file", "_record").agg(
         F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]), "\n"
+            F.transform(F.array_sort(F.collect_list(F.struct("line_no", line.alias("line")))), lambda s: s["line"]), "\n"
         ).alias("_raw")
     )
-    parsed = records.withColumn("_fields", F.from_csv("_raw", _CSV_SCHEMA, _CSV_OPTIONS))
-    fields = F.array(*[F.col(f"_fields.f{i}") for i in range(_CSV_WIDTH)])
-    headers = parsed.where(F.col("_record") == 1).select(
-        "file", (F.array_position(fields, field) - 1).cast("int").alias("_pos")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("_raw")), F.lit(f",({_FIELD})"), F.lit(1))
+    headers = records.where(F.col("_record") == 1).select(
+        "file", F.array_position(F.transform(fields, csv_field_text), field).cast("int").alias("_pos")
     )
-    data = parsed.where(F.col("_record") > 1)
-    return join_small(data, headers, "file", "inner").select(
+    return join_small(records.where(F.col("_record") > 1), headers, "file", "inner").select(
         "file",
         (F.col("_record") - 1).cast("long").alias("record_no"),
-        F.when(F.col("_pos") >= 0, F.get(fields, F.col("_pos"))).alias("text"),
+        csv_field_text(F.when(F.col("_pos") > 0, F.get(fields, F.col("_pos") - 1))).alias("text"),
     )
 
 
