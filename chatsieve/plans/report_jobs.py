@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.time import utc_date
+from chatsieve.operators.messages import message_identity
 from chatsieve.operators.profile import top_ngrams
 from chatsieve.plans import message_jobs
+from chatsieve.plans.corpus_jobs import TRAINING_CORPUS_SQL, labelled_corpus
 from chatsieve.plans.stream_jobs import index_rows, translated_rows
 
 CHAT = ["network_type", "chat_id"]
@@ -59,6 +61,31 @@ def top_flagged_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_ngrams(idx.where(F.col("is_propaganda")), "text")
 
 
+def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of newly indexed messages per day, beside the share of propaganda in the training corpus.
+
+    A message is new on the UTC day on which its first copy reached the topic, so
+    reading an archive again gives the same days.
+    """
+    arrivals = message_jobs.decoded(spark, data_dir, require_text=True).groupBy(
+        message_identity("network_type", "chat_id", "id").alias("id")
+    ).agg(F.min("timestamp").alias("first_arrival"))
+    days = (
+        index_rows(spark, data_dir)
+        .select("id", "propaganda", "is_propaganda")
+        .join(arrivals, "id")
+        .groupBy(utc_date("first_arrival").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.avg("propaganda").alias("mean_propaganda"),
+            F.avg(F.col("is_propaganda").cast("int")).alias("flagged_share"),
+        )
+    )
+    # One row, so the join adds a column and no rows.
+    training = labelled_corpus(spark, data_dir).agg(F.avg((F.col("target") == 1).cast("int")).alias("training_share"))
+    return days.join(F.broadcast(training), how="left")
+
+
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = translated_rows(spark, data_dir)
     return rows.groupBy("language", "translation_status").agg(F.count(F.lit(1)).alias("messages"))
@@ -110,3 +137,14 @@ counted AS (SELECT n, gram, count(*) AS count FROM grams GROUP BY n, gram),
 top AS (SELECT n, row_number() OVER (PARTITION BY n ORDER BY count DESC, gram) AS rank, gram, count FROM counted)
 SELECT CAST(n AS INTEGER) AS n, CAST(rank AS INTEGER) AS rank, gram, count FROM top WHERE rank <= 30
 """
+
+SCORE_DRIFT_SQL = f"""
+WITH {_INDEX},
+arrivals AS (SELECT network_type, chat_id, id, min("timestamp") AS first_arrival FROM dec WHERE text IS NOT NULL GROUP BY ALL),
+training AS (SELECT avg(CASE WHEN target = 1 THEN 1.0 ELSE 0 END) AS training_share FROM ({TRAINING_CORPUS_SQL}))
+SELECT CAST(timezone('UTC', a.first_arrival) AS DATE) AS day, count(*) AS messages, avg(idx.propaganda) AS mean_propaganda,
+       avg(CASE WHEN idx.is_propaganda THEN 1.0 ELSE 0 END) AS flagged_share, any_value(training_share) AS training_share
+FROM idx JOIN arrivals a ON idx.network_type IS NOT DISTINCT FROM a.network_type
+  AND idx.chat_id IS NOT DISTINCT FROM a.chat_id AND idx.id IS NOT DISTINCT FROM a.id, training
+GROUP BY ALL
+"""

@@ -285,6 +285,102 @@ def streaming_hourly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_hourly_flags(spark, processed, f"{run}/hourly")
 
 
+BURST_WINDOW = dt.timedelta(hours=1)
+BURST_STEP = dt.timedelta(minutes=10)
+BURST_KEY = ["network_type", "chat_id", "window_start"]
+FLAGGED_MESSAGES = T.StructType(
+    [
+        T.StructField("network_type", T.StringType()),
+        T.StructField("chat_id", T.StringType()),
+        T.StructField("message_id", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)
+BURST_REPORT = T.StructType(
+    [
+        T.StructField("network_type", T.StringType()),
+        T.StructField("chat_id", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("flagged", T.LongType()),
+        T.StructField("complete", T.BooleanType()),
+        T.StructField("alert", T.BooleanType()),
+    ]
+)
+WATERMARK = T.StructType([T.StructField("watermark", T.LongType())])
+
+
+def _micros(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
+def watch_flag_bursts(
+    spark: SparkSession, processed: tp.Topic, work: str, *, threshold: int = 5, delay: dt.timedelta = dt.timedelta(hours=1), **options
+) -> DataFrame:
+    """Flagged messages per chat in sliding one-hour windows, reported as they change.
+
+    Every micro-batch reports, under ``<work>/reports``, the windows that its
+    messages fall into, and those that the watermark has just passed: the newest
+    posting time seen less ``delay``. ``complete`` says that the watermark has
+    passed the window's end, ``alert`` that at least ``threshold`` distinct
+    messages are flagged in it. A message behind the watermark still counts; its
+    windows are reported again. Returns the latest report of every window.
+    """
+    flags, watermarks, reports = (f"{work}/{name}" for name in ("flags", "watermarks", "reports"))
+    length = _micros(BURST_WINDOW)
+    windows = F.window("created_at", f"{length} microseconds", f"{_micros(BURST_STEP)} microseconds")
+
+    def each(records: DataFrame, batch_id: int) -> None:
+        messages = tp.decode_messages(records, fields=st.PROCESSED_FIELDS).where(F.col("created_at").isNotNull())
+        sinks.write_batch(messages.where("is_propaganda").select(FLAGGED_MESSAGES.names), flags, batch_id)
+
+        before = sinks.read_batches(spark, watermarks, WATERMARK).where(F.col(sinks.BATCH_COLUMN) < batch_id)
+        passed = before.agg(F.max("watermark")).first()[0]
+        newest = F.max(F.unix_micros("created_at")) - _micros(delay)
+        sinks.write_batch(messages.agg(F.greatest(newest, F.lit(passed).cast("long")).alias("watermark")), watermarks, batch_id)
+        watermark = sinks.read_one_batch(spark, watermarks, batch_id).first()[0]
+        if watermark is None:  # no message with a posting time so far
+            return
+
+        # Only messages near the new ones, or near the way the watermark went, share a window to report.
+        stored = sinks.read_batches(spark, flags, FLAGGED_MESSAGES).where(F.col(sinks.BATCH_COLUMN) <= batch_id)
+        new = F.col(sinks.BATCH_COLUMN) == batch_id
+        at = F.unix_micros("created_at")
+        lowest, highest = stored.where(new).agg(F.min(at), F.max(at)).first()
+        near = at <= watermark if passed is None else at.between(passed - length, watermark)
+        if lowest is not None:
+            near = near | at.between(lowest - length, highest + length)
+        # One row per distinct message of a window first, so that a busy chat is counted by many tasks.
+        flagged = (
+            stored.where(near)
+            .select("network_type", "chat_id", "message_id", new.alias("new"), windows.alias("w"))
+            .groupBy("network_type", "chat_id", "w", "message_id")
+            .agg(F.max("new").alias("new"))
+            .groupBy("network_type", "chat_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
+            .agg(F.count(F.lit(1)).alias("flagged"), F.max("new").alias("changed"))
+        )
+        end = F.unix_micros("window_end")
+        just_passed = end <= watermark if passed is None else (end > passed) & (end <= watermark)
+        report = flagged.where(F.col("changed") | just_passed).select(
+            *BURST_KEY,
+            "window_end",
+            "flagged",
+            (end <= watermark).alias("complete"),
+            (F.col("flagged") >= threshold).alias("alert"),
+        )
+        sinks.write_batch(report, reports, batch_id)
+
+    st.for_new_records(spark, processed, work, each, **options)
+    return sinks.latest_per_key(sinks.read_batches(spark, reports, BURST_REPORT), BURST_KEY, []).drop(sinks.BATCH_COLUMN)
+
+
+def chat_flag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stages as streams, with bursts of flagged messages watched on the last topic."""
+    run = new_run_dir(spark, "chat_flag_bursts")
+    processed = run_stages(spark, raw_topic(data_dir), run, lookups(spark, data_dir), "processed")
+    return watch_flag_bursts(spark, processed, f"{run}/bursts").select(*BURST_KEY, "window_end", "flagged")
+
+
 def index_rows(spark: SparkSession, data_dir: str, weights: DataFrame | None = None) -> DataFrame:
     """The index rows computed in batch mode (same rows as the stream)."""
     lk = lookups(spark, data_dir, weights)
@@ -320,3 +416,12 @@ SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', created_at)) AS window_start
        count(*) AS messages, count(*) FILTER (WHERE is_propaganda) AS flagged
 FROM scored WHERE created_at IS NOT NULL GROUP BY ALL
 """
+
+FLAG_BURSTS_SQL = f"""
+WITH {message_jobs.SCORED_INDEX_CTE},
+flags AS (SELECT network_type, chat_id, id, timezone('UTC', created_at) AS t FROM scored WHERE is_propaganda AND created_at IS NOT NULL),
+w AS (SELECT *, time_bucket(INTERVAL 10 MINUTE, t) - INTERVAL 10 MINUTE * unnest(range(6)) AS window_start FROM flags)
+SELECT network_type, chat_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       count(DISTINCT coalesce('=' || id, '')) AS flagged
+FROM w GROUP BY ALL
+"""

@@ -30,6 +30,8 @@ CASES = [
     (report_jobs.top_flagged_users, report_jobs.MOST_FLAGGED_USERS_SQL),
     (report_jobs.top_flagged_phrases, report_jobs.FLAGGED_PHRASES_SQL),
     (stream_jobs.streaming_hourly_flags, stream_jobs.HOURLY_FLAGS_SQL),
+    (stream_jobs.chat_flag_bursts, stream_jobs.FLAG_BURSTS_SQL),
+    (report_jobs.score_drift_by_day, report_jobs.SCORE_DRIFT_SQL),
     (news_jobs.normalize_news_text, news_jobs.NEWS_CLEANING_SQL),
     (news_jobs.select_channel_history, news_jobs.CHANNEL_HISTORY_SQL),
     (news_jobs.filter_posts, news_jobs.USABLE_POSTS_SQL),

@@ -1,5 +1,6 @@
 """Streams lose and repeat nothing: files in any order, restarts, copies and replays."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -96,6 +97,25 @@ def test_stages_over_json_topics_match_batch_mode_and_survive_a_replay(spark, fo
     assert rows(stream_jobs.count_hourly_flags(spark, processed, f"{run}/hourly")) == hourly
 
 
+def test_bursts_are_reported_again_when_older_messages_arrive(spark, lookups, growing, tmp_path):
+    run = f"{tmp_path}/run"
+
+    def watch(name, **options):
+        processed = stream_jobs.run_stages(spark, growing.topic, run, lookups, "processed", max_files_per_trigger=1)
+        return stream_jobs.watch_flag_bursts(spark, processed, f"{tmp_path}/{name}", threshold=2, **options)
+
+    growing.add(older=False)
+    watch("in steps", max_files_per_trigger=1)
+    growing.add(older=True)
+    in_steps = watch("in steps", max_files_per_trigger=1)
+    at_once = watch("at once", delay=dt.timedelta(days=9))
+    counts = ["network_type", "chat_id", "window_start", "window_end", "flagged", "alert"]
+    assert rows(in_steps.select(counts)) == rows(at_once.select(counts)) != []
+    assert in_steps.where("alert != (flagged >= 2)").count() == 0
+    newest = in_steps.agg(F.max("window_end")).first()[0]
+    assert in_steps.where(F.col("window_end") < newest - dt.timedelta(hours=3)).where("not complete").count() == 0
+
+
 def test_language_counts_match_batch_mode(spark, folder, lookups, growing, tmp_path):
     counts = in_two_runs(
         growing, lambda: stream_jobs.count_languages(spark, growing.topic, f"{tmp_path}/work", lookups, max_files_per_trigger=1)
