@@ -108,15 +108,18 @@ def featurize(docs: DataFrame, num_features: int = HASHED_FEATURES) -> DataFrame
     return pipeline.fit(docs).transform(docs).drop("clean_text", "tokens")
 
 
-def split_metrics(scored: DataFrame, probability: str = "probability") -> DataFrame:
-    """Log loss (clipped) and accuracy per split."""
+def metric_columns(probability: str = "probability") -> list[F.Column]:
+    """Document count, log loss (clipped) and accuracy as aggregates."""
     q = F.least(F.greatest(F.col(probability), F.lit(LOG_LOSS_CLIP)), F.lit(1 - LOG_LOSS_CLIP))
     y = F.col("target").cast("double")
     loss = -(y * F.log(q) + (1 - y) * F.log(1 - q))
     correct = ((F.col(probability) > 0.5) == (F.col("target") == 1)).cast("double")
-    return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss"), F.avg(correct).alias("accuracy")
-    )
+    return [F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss"), F.avg(correct).alias("accuracy")]
+
+
+def split_metrics(scored: DataFrame, probability: str = "probability") -> DataFrame:
+    """Log loss (clipped) and accuracy per split."""
+    return scored.groupBy("split").agg(*metric_columns(probability))
 
 
 def classification_report(pred: DataFrame, target: str = "target", prediction: str = "prediction") -> DataFrame:

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatsieve.functions.text import normalize_message_text, split_words
 from chatsieve.operators import augment as aug
 from chatsieve.operators import model as ml
+from chatsieve.operators.language import translate_messages
 from chatsieve.operators.scoring import BIAS_TERM
 from chatsieve.plans.common import materialize, read_table
-from chatsieve.plans.corpus_jobs import labelled_corpus, line_documents, split_column
+from chatsieve.plans.corpus_jobs import (
+    SPLIT_SEED,
+    VALIDATION_PERCENT,
+    labelled_corpus,
+    line_documents,
+    repair_dump_corpus,
+    split_column,
+)
+from chatsieve.plans.news_jobs import extract_channel_news
 from chatsieve.session import new_run_dir
 from chatsieve.sources.corpus import write_line_corpus
-from pyspark.ml.feature import CountVectorizer
+from chatsieve.streaming import sinks
 
 
 def split_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +101,89 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(spark.read.parquet(f"{path}_predictions"), ["file", "line_no"])
 
 
+WEIGHTS = T.StructType([T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType())])
+
+
+def weights_in_use(spark: SparkSession, path: str) -> DataFrame:
+    """The latest weights put into use at ``path``, for the scoring stage."""
+    return sinks.read_latest_batch(spark, path, WEIGHTS)
+
+
+def promote(documents: DataFrame, path: str) -> DataFrame:
+    """Fits a new scorer and puts it into use at ``path`` if it beats the one there.
+
+    ``documents`` carry their ``split``. The new scorer learns from the training
+    documents; the lower log loss on the validation documents wins, and a tie
+    keeps the current one. Every scorer put into use stays in ``path`` as a
+    numbered version. Returns the figures of both.
+    """
+    spark = documents.sparkSession
+    training = documents.where(F.col("split") == "train")
+    validation = documents.where(F.col("split") == "validation")
+    scorers = {"current": weights_in_use(spark, path)}
+    if training.agg(F.count_distinct("target")).first()[0] == 2:
+        scorers["new"] = materialize(fit_weights(training), "promote", "weights")
+    figures = {
+        name: ml.score_with_weights(validation, weights).agg(*ml.metric_columns()).first() for name, weights in scorers.items()
+    }
+    losses = {name: row.log_loss for name, row in figures.items()}
+    promoted = "new" if losses.get("new") is not None and losses["new"] < losses["current"] else "current"
+    if promoted == "new":
+        version = sinks.read_batches(spark, path, WEIGHTS).agg(F.max(sinks.BATCH_COLUMN)).first()[0] + 1
+        sinks.write_batch(scorers["new"], path, version)
+    rows = [(name, *row, name == promoted) for name, row in figures.items()]
+    return spark.createDataFrame(rows, "scorer string, n long, log_loss double, accuracy double, promoted boolean")
+
+
+def promote_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts ``model_weights`` into use, then a scorer fitted anew if it is better on held-out documents."""
+    path = f"{new_run_dir(spark, 'promote_scorer')}/weights"
+    sinks.write_batch(read_table(spark, data_dir, "model_weights").select(WEIGHTS.names), path, 0)
+    return promote(materialize(split_documents(spark, data_dir), "promote_scorer", "documents"), path)
+
+
+def source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled documents straight from their sources: dump records and their variants, news posts, social-media lines."""
+    records = repair_dump_corpus(spark, data_dir).select(
+        F.sha2("record", 256).alias("file"), F.lit(0).cast("long").alias("line_no"), "record", "text"
+    )
+    variants = aug.augment_corpus(records, read_table(spark, data_dir, "synonyms")).select("file", "variant", "text")
+    originals = records.select("file", F.col("record").alias("source"), F.col("text").alias("source_text"))
+    dump = variants.join(originals, "file").withColumns({"origin": F.lit("dump"), "target": F.lit(1)})
+
+    posts = extract_channel_news(spark, data_dir).select(F.concat_ws("/", "channel", "post_id").alias("source"), "text")
+    memory, glossary = (read_table(spark, data_dir, name) for name in ("translation_memory", "glossary"))
+    news = translate_messages(posts.withColumn("language", F.lit("uk")), memory, glossary).withColumn("origin", F.lit("news"))
+    social = line_documents(spark, data_dir, "tweets_en").select(F.concat_ws("/", "file", "line_no").alias("source"), "text")
+    social = social.withColumn("origin", F.lit("social"))
+
+    columns = ["origin", "source", "variant", "target", "source_text", "text"]
+    single = {"variant": F.lit("original"), "target": F.lit(0), "source_text": F.col("text")}
+    docs = dump.select(columns)
+    for other in (news, social):
+        docs = docs.unionByName(other.withColumns(single).select(columns))
+    share = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), "origin", "source"), F.lit(100))
+    return docs.withColumn("split", F.when(share < VALIDATION_PERCENT, "validation").otherwise("train"))
+
+
+def train_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the training documents from their sources, trains and saves the classifier, and predicts every document.
+
+    The documents, the model, log loss and accuracy per split, and the report
+    per class on the validation documents are written side by side.
+    """
+    run = new_run_dir(spark, "train_from_sources")
+    source_documents(spark, data_dir).write.parquet(f"{run}/documents")
+    docs = spark.read.parquet(f"{run}/documents")
+    model = ml.train(docs.where(F.col("split") == "train"))
+    model.write().save(f"{run}/model")
+    ml.predict(model, docs).drop("label").write.parquet(f"{run}/predictions")
+    predictions = spark.read.parquet(f"{run}/predictions")
+    ml.split_metrics(predictions).write.parquet(f"{run}/metrics")
+    ml.classification_report(predictions.where(F.col("split") == "validation")).write.parquet(f"{run}/report")
+    return predictions.select("origin", "source", "variant", "target", "source_text", "text", "split", "probability", "prediction")
+
+
 def _propaganda_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_documents(spark, data_dir, "propaganda_en")
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chatsieve.functions.text import normalize_message_text, split_words
 from chatsieve.functions.time import utc_date
+from chatsieve.operators.joins import join_small
 from chatsieve.operators.messages import message_identity
 from chatsieve.operators.profile import top_ngrams
+from chatsieve.operators.scoring import BIAS_TERM
 from chatsieve.plans import message_jobs
+from chatsieve.plans.common import read_table
 from chatsieve.plans.corpus_jobs import TRAINING_CORPUS_SQL, labelled_corpus
 from chatsieve.plans.stream_jobs import index_rows, translated_rows
 
@@ -86,6 +90,44 @@ def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(F.broadcast(training), how="left")
 
 
+def explain_flagged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted terms of every flagged message, with what each added to or took from its score."""
+    flagged = index_rows(spark, data_dir).where("is_propaganda")
+    terms = (
+        flagged.select(*CHAT, "message_id", F.explode(split_words("text")).alias("term"))
+        .groupBy(*CHAT, "message_id", "term")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    weights = read_table(spark, data_dir, "model_weights").where(F.col("term") != BIAS_TERM)
+    return join_small(terms, weights, "term").select(
+        *CHAT, "message_id", "term", "occurrences", (F.col("weight") * F.col("occurrences")).alias("contribution")
+    )
+
+
+def evaluate_on_known_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags of live messages against the labels of corpus documents with the same cleaned text.
+
+    Target 0 with a flag are false alarms, target 1 without one are misses. A text
+    that is labelled both ways says nothing and is left out.
+    """
+    labels = (
+        labelled_corpus(spark, data_dir)
+        .groupBy(normalize_message_text("text").alias("text"))
+        .agg(F.min("target").alias("target"), F.max("target").alias("other"))
+        .where("target = other and text != ''")
+        .select("text", "target")
+    )
+    # Counted per text before the join, so that a text posted many times is one row of it.
+    texts = index_rows(spark, data_dir).groupBy("text", "language", "is_propaganda").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("propaganda").alias("total")
+    )
+    return (
+        texts.join(labels, "text")
+        .groupBy("language", "target", "is_propaganda")
+        .agg(F.sum("messages").alias("messages"), (F.sum("total") / F.sum("messages")).alias("mean_propaganda"))
+    )
+
+
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = translated_rows(spark, data_dir)
     return rows.groupBy("language", "translation_status").agg(F.count(F.lit(1)).alias("messages"))
@@ -148,3 +190,11 @@ FROM idx JOIN arrivals a ON idx.network_type IS NOT DISTINCT FROM a.network_type
   AND idx.chat_id IS NOT DISTINCT FROM a.chat_id AND idx.id IS NOT DISTINCT FROM a.id, training
 GROUP BY ALL
 """
+
+FLAGGED_TERMS_SQL = rf"""
+WITH {_INDEX},
+flagged_terms AS (SELECT network_type, chat_id, id AS message_id, unnest(regexp_split_to_array(clean_text, '{message_jobs._WS}+')) AS term
+          FROM idx WHERE is_propaganda)
+SELECT network_type, chat_id, message_id, t.term, count(*) AS occurrences, any_value(w.weight) * count(*) AS contribution
+FROM flagged_terms t JOIN model_weights w ON t.term = w.term AND w.term <> '<bias>' GROUP BY ALL
+"""

@@ -239,7 +239,7 @@ def count_languages(spark: SparkSession, source: tp.Topic, work: str, lk: st.Loo
         sinks.add_to_totals(counts, ["language"], f"{work}/totals", batch_id)
 
     st.for_new_records(spark, source, work, each, **options)
-    return sinks.read_totals(spark, f"{work}/totals", LANGUAGE_COUNTS)
+    return sinks.read_latest_batch(spark, f"{work}/totals", LANGUAGE_COUNTS)
 
 
 def streaming_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ def count_hourly_flags(spark: SparkSession, processed: tp.Topic, work: str, **op
         sinks.add_to_totals(counts, ["window_start", "window_end"], f"{work}/totals", batch_id)
 
     st.for_new_records(spark, processed, work, each, **options)
-    return sinks.read_totals(spark, f"{work}/totals", HOURLY_FLAGS)
+    return sinks.read_latest_batch(spark, f"{work}/totals", HOURLY_FLAGS)
 
 
 def streaming_hourly_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,8 @@ def read_one_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def read_totals(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The totals that the latest batch (of those before ``before``) left behind."""
+def read_latest_batch(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of the latest batch (of those before ``before``), for tables that every batch writes anew."""
     batches = read_batches(spark, path, schema)
     if before is not None:
         batches = batches.where(F.col(BATCH_COLUMN) < before)
@@ -87,7 +87,7 @@ def add_to_totals(counts: DataFrame, key: list[str], path: str, batch_id: int) -
     Every batch writes the totals up to itself, from those of the batch before
     it, so a replayed batch counts once.
     """
-    before = read_totals(counts.sparkSession, path, counts.schema, batch_id)
+    before = read_latest_batch(counts.sparkSession, path, counts.schema, batch_id)
     sums = [F.sum(c).alias(c) for c in counts.columns if c not in key]
     write_batch(counts.unionByName(before).groupBy(*key).agg(*sums), path, batch_id)
 

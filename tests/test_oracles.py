@@ -32,6 +32,7 @@ CASES = [
     (stream_jobs.streaming_hourly_flags, stream_jobs.HOURLY_FLAGS_SQL),
     (stream_jobs.chat_flag_bursts, stream_jobs.FLAG_BURSTS_SQL),
     (report_jobs.score_drift_by_day, report_jobs.SCORE_DRIFT_SQL),
+    (report_jobs.explain_flagged_messages, report_jobs.FLAGGED_TERMS_SQL),
     (news_jobs.normalize_news_text, news_jobs.NEWS_CLEANING_SQL),
     (news_jobs.select_channel_history, news_jobs.CHANNEL_HISTORY_SQL),
     (news_jobs.filter_posts, news_jobs.USABLE_POSTS_SQL),
