@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from chatsieve.plans import corpus_jobs, message_jobs, news_jobs, report_jobs, stream_jobs
+from chatsieve.plans import corpus_jobs, message_jobs, news_jobs, report_jobs, stream_jobs, thread_jobs
 from oracle import compare_frames, duck
 
 CASES = [
@@ -33,6 +33,7 @@ CASES = [
     (stream_jobs.chat_flag_bursts, stream_jobs.FLAG_BURSTS_SQL),
     (report_jobs.score_drift_by_day, report_jobs.SCORE_DRIFT_SQL),
     (report_jobs.explain_flagged_messages, report_jobs.FLAGGED_TERMS_SQL),
+    (thread_jobs.flagged_reply_threads, thread_jobs.REPLY_THREADS_SQL),
     (news_jobs.normalize_news_text, news_jobs.NEWS_CLEANING_SQL),
     (news_jobs.select_channel_history, news_jobs.CHANNEL_HISTORY_SQL),
     (news_jobs.filter_posts, news_jobs.USABLE_POSTS_SQL),
