@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.session import BROADCAST_MAX_ROWS, row_count_at_most
+from chatsieve.session import BROADCAST_MAX_BYTES, text_bytes
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", *, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", *, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Joins ``big`` with a lookup table.
 
-    The lookup side is broadcast when it has at most ``max_rows`` rows (the
-    check reads at most ``max_rows + 1`` of them); otherwise the join is left
+    The lookup side is broadcast when its values take at most ``max_bytes`` as
+    text, which one aggregation measures; otherwise the join is left
     to the planner, which shuffles both sides and lets adaptive execution
     split skewed keys.
     """
-    if row_count_at_most(small, max_rows):
+    if text_bytes(small) <= max_bytes:
         small = F.broadcast(small)
     return big.join(small, on, how)

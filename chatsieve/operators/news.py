@@ -82,10 +82,9 @@ def usable_recent_posts(posts: DataFrame, start: dt.datetime = HISTORY_START) ->
     return recent.withColumn("text", normalize_news_text("text")).where(usable_text(F.col("text")))
 
 
-def extract_channel_news(posts: DataFrame, start: dt.datetime = HISTORY_START) -> DataFrame:
-    """Cleaned, usable posts since ``start``, ranked oldest first per channel."""
-    cleaned = usable_recent_posts(posts, start)
-    ranked = position_within(cleaned, "channel", F.date_trunc("day", "posted_at"), ["posted_at", "post_id"])
+def ranked_posts(usable: DataFrame) -> DataFrame:
+    """Posts ranked oldest first per channel. Reads them twice, so callers pass a stored table."""
+    ranked = position_within(usable, "channel", F.date_trunc("day", "posted_at"), ["posted_at", "post_id"])
     return ranked.select("channel", "post_id", "posted_at", "position", "text")
 
 

@@ -79,7 +79,8 @@ def repair_dump_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     result = materialize(records.repair_dump_corpus(dump), "repair_dump_corpus")
     run = new_run_dir(spark, "repair_dump_corpus")
     records.orphan_lines(dump).write.parquet(f"{run}/rejected_lines")
-    cs.write_line_corpus(result.select(F.lit("repaired").alias("corpus"), "text"), f"{run}/corpus")
+    rejects = cs.write_line_corpus(result.select(F.lit("repaired").alias("corpus"), "text"), f"{run}/corpus")
+    rejects.write.parquet(f"{run}/rejected_texts")
     return result
 
 

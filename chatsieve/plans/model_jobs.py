@@ -201,7 +201,9 @@ def augment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     out = materialize(
         aug.augment_corpus(_propaganda_docs(spark, data_dir), read_table(spark, data_dir, "synonyms")), "augment_corpus"
     )
-    write_line_corpus(out.select(F.lit("propaganda_en_augmented").alias("corpus"), "text"), f"{new_run_dir(spark, 'augment_corpus')}/corpus")
+    run = new_run_dir(spark, "augment_corpus")
+    rejects = write_line_corpus(out.select(F.lit("propaganda_en_augmented").alias("corpus"), "text"), f"{run}/corpus")
+    rejects.write.parquet(f"{run}/rejected_texts")
     return out
 
 

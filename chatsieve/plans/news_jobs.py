@@ -32,13 +32,15 @@ def filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_channel_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable posts since the start date; one line corpus per channel, oldest first."""
-    kept = materialize(news.extract_channel_news(_posts(spark, data_dir)), "extract_channel_news")
-    out = f"{new_run_dir(spark, 'extract_channel_news')}/corpus"
-    write_line_corpus(
+    usable = materialize(news.usable_recent_posts(_posts(spark, data_dir)), "extract_channel_news", "usable")
+    kept = materialize(news.ranked_posts(usable), "extract_channel_news")
+    run = new_run_dir(spark, "extract_channel_news")
+    rejects = write_line_corpus(
         kept.select(F.col("channel").alias("corpus"), "text", "posted_at", "post_id"),
-        out,
+        f"{run}/corpus",
         order=["posted_at", "post_id"],
     )
+    rejects.write.parquet(f"{run}/rejected_texts")
     return kept
 
 

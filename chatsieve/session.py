@@ -6,10 +6,11 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Lookup tables at or below this many rows are shipped to executors whole
-# (broadcast join or a literal array); larger ones go through a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookup tables up to this size as text are shipped to executors whole
+# (broadcast join); larger ones go through a shuffle join.
+BROADCAST_MAX_BYTES = 64 << 20
 # Word lists embedded as literal arrays inside expressions must stay small:
 # membership tests on them are linear per token.
 INLINE_MAX_WORDS = 2_000
@@ -47,6 +48,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/chatsieve/{job}/{uuid.uuid4().hex}"
 
 
+def text_bytes(df: DataFrame) -> int:
+    """The size of all values as text, with some bytes for each row."""
+    values = [F.coalesce(F.octet_length(df[f"`{c}`"].cast("string")), F.lit(0)) for c in df.columns]
+    return df.agg(F.sum(sum(values, F.lit(16)))).first()[0] or 0
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
     return df.limit(limit + 1).count() <= limit

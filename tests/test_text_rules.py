@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from chatsieve.functions import text as tx
 from chatsieve.operators import messages as msg
 from chatsieve.operators import news, profile, records
+from chatsieve.operators.joins import join_small
 from chatsieve.operators.scoring import score_distinct_texts
+from chatsieve.session import text_bytes
 
 # (input, message cleaner, news cleaner, record cleaner)
 CLEANER_CASES = [
@@ -146,3 +148,14 @@ def test_orphan_lines_are_rejected(spark):
     df = spark.createDataFrame([("g.csv", i, line) for i, line in enumerate(lines)], "file string, line_no long, line string")
     assert [r["line_no"] for r in records.orphan_lines(df).collect()] == [1]
     assert records.reassemble_records(df).collect()[0]["record"] == "real record\nmore\n"
+
+
+def test_lookup_tables_are_broadcast_by_size(spark, capsys):
+    big = spark.range(10).withColumn("word", F.lit("a"))
+    small = spark.createDataFrame([("a", "x" * 5000), ("b", None)], "word string, long string")
+    assert 5000 < text_bytes(small) < 5100 and text_bytes(small.limit(0)) == 0
+    for limit in (100, 10_000):
+        joined = join_small(big, small, "word", max_bytes=limit)
+        assert joined.count() == 10
+        joined.explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == (limit == 10_000)
