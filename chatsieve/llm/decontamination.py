@@ -1,12 +1,9 @@
 """Finds benchmark items inside documents, also when some of their words were changed.
 
-A CGK embedding reads a sequence by a random walk: at every step it notes the
-current word and then moves on or stays, as random bits of that word say. Two
-sequences with few edits between them soon walk in step again, so their noted
-words differ in few places: edit distance has become Hamming distance. Drawing a
-few places of the walk at a time, again and again, gives hash keys that near
-copies are likely to share. Such keys of windows at every word of every text are
-looked up among those of the items; an edit distance decides each hit.
+An edit touches at most ``RUN`` of an item's runs of ``RUN`` words, so a copy with
+few edits still holds many of these runs, nearly at their old distances. Every text
+is searched for the runs of all items; where enough of one item's runs lie together,
+an edit distance decides. No copy within the allowed edits is lost.
 """
 
 from __future__ import annotations
@@ -19,18 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm.batches import text_groups
-from chatsieve.llm.words import mixed, word_positions
-
-# The walks, their steps, and the draws of a few of those steps for each walk.
-WALKS = 2
-STEPS = 24
-DRAWS = 6
-DRAWN_STEPS = 7
-# Edits are counted once two keys agree on an item in a text, and one more for
-# each so many words of the item: a longer one has more windows.
-WORDS_A_HIT = 6
-# Windows of an item start at every so many of its words.
-ITEM_STRIDE = 2
+from chatsieve.llm.words import run_keys, word_positions
+
+# Words in a run. Of an item's runs, some survive any allowed number of edits.
+RUN = 3
 # Items of fewer words cannot be told from chance and are left out.
 LEAST_WORDS = 10
 # A match may differ in this share of the item's words.
@@ -40,35 +29,6 @@ ITEM_BLOCK = 20_000
 TABLE_BITS = 22
 
 
-def _draws() -> list[list[np.ndarray]]:
-    """The drawn steps: for each walk some among its first steps, for short items, and some among all."""
-    rng = np.random.default_rng(7)
-    reach = [11, 17, STEPS]
-    return [[np.sort(rng.choice(reach[i % 3], DRAWN_STEPS, replace=False)) for i in range(DRAWS)] for _ in range(WALKS)]
-
-
-DRAWN = _draws()
-FACTORS = mixed(np.arange(1, 1 + WALKS * DRAWS * DRAWN_STEPS, dtype=np.uint64)).reshape(WALKS, DRAWS, DRAWN_STEPS) | np.uint64(1)
-
-
-def window_keys(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each draw, the key of the window that starts at each word, and whether it ends before the words do."""
-    n = len(words)
-    padded = np.append(words, np.uint64(0))
-    for walk in range(WALKS):
-        moves = mixed(padded, walk + 1)
-        moves[n] = 0
-        at, noted = np.arange(n), []
-        for step in range(STEPS):
-            noted.append(padded[at])
-            at = at + ((moves[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        for steps, factors in zip(DRAWN[walk], FACTORS[walk], strict=True):
-            key = noted[steps[0]] * factors[0]
-            for step, factor in zip(steps[1:], factors[1:], strict=True):
-                key += noted[step] * factor
-            yield key, noted[steps[-1]] != 0
-
-
 def closest_part(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """``(edits, end)``: the least edit distance in words between ``item`` and any part of ``text``, and where that part ends."""
     places = np.arange(len(text) + 1)
@@ -80,7 +40,7 @@ def closest_part(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class BenchmarkItems:
-    """The words of a block of items and a table of their window keys."""
+    """The words of a block of items and a table of their runs of words."""
 
     def __init__(self, rows: list[tuple[object, str]]):
         hashes, _, _, offsets = word_positions([t for _, t in rows], punctuation=False)
@@ -88,56 +48,63 @@ class BenchmarkItems:
         self.ids = [i for (i, _), w in zip(rows, words, strict=True) if len(w) >= LEAST_WORDS]
         self.words = [w for w in words if len(w) >= LEAST_WORDS]
         self.distinct = [set(w.tolist()) for w in self.words]
-        keys, items, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i, own in enumerate(self.words):
-            for key, inside in window_keys(own):
-                at = np.flatnonzero(inside)
-                at = at[at % ITEM_STRIDE == 0]
-                keys.append(key[at])
-                items.append(np.full(len(at), i))
-                starts.append(at)
-        order = np.argsort(np.concatenate(keys), kind="stable")
-        self.keys, self.items, self.starts = (np.concatenate(x)[order] for x in (keys, items, starts))
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.allowed = (EDITS * self.sizes).astype(np.int64)
+        # Runs that are left after the allowed edits.
+        self.least = self.sizes - RUN + 1 - RUN * self.allowed
+        keys = [run_keys(w, RUN) for w in self.words]
+        items = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+        places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(k)) for k in keys)])
+        joined = np.concatenate([np.zeros(0, np.uint64), *keys])
+        order = np.argsort(joined, kind="stable")
+        self.keys, self.items, self.places = joined[order], items[order], places[order]
         self.seen = np.zeros(1 << TABLE_BITS, bool)
         self.seen[self.keys >> np.uint64(64 - TABLE_BITS)] = True
 
-    def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items that share a key with a window, and the word where the item would start."""
-        items, starts = [], []
-        for key, inside in window_keys(words):
-            at = np.flatnonzero(self.seen[key >> np.uint64(64 - TABLE_BITS)] & inside)
-            first, last = np.searchsorted(self.keys, key[at]), np.searchsorted(self.keys, key[at], "right")
-            some = last > first
-            at, first, count = at[some], first[some], (last - first)[some]
-            entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            items.append(self.items[entry])
-            starts.append(np.repeat(at, count) - self.starts[entry])
-        return np.concatenate(items), np.concatenate(starts)
+    def shared_runs(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(text, item, start)`` of every run that a text shares with an item; the item would start at the word ``start``."""
+        key = run_keys(words, RUN)
+        at = np.flatnonzero(self.seen[key >> np.uint64(64 - TABLE_BITS)])
+        first, last = np.searchsorted(self.keys, key[at]), np.searchsorted(self.keys, key[at], "right")
+        text = np.searchsorted(offsets, at, "right") - 1
+        some = (last > first) & (at + RUN <= offsets[text + 1])
+        at, text, first, count = at[some], text[some], first[some], (last - first)[some]
+        entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(text, count), self.items[entry], np.repeat(at, count) - self.places[entry]
+
+    def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item, low, high)``: the words of a text that hold every copy of an item within the allowed edits."""
+        text, items, starts = self.shared_runs(words, offsets)
+        order = np.lexsort((starts, items, text))
+        text, items, starts = text[order], items[order], starts[order]
+        # Edits move the runs of one copy apart by no more than their number.
+        last = np.arange(len(items)) + self.least[items] - 1
+        end = np.minimum(last, len(items) - 1)
+        enough = (last == end) & (text[end] == text) & (items[end] == items) & (starts[end] - starts <= self.allowed[items])
+        text, items, starts = text[enough], items[enough], starts[enough]
+        low = np.maximum(starts - self.allowed[items], offsets[text])
+        high = np.minimum(starts + self.sizes[items] + 2 * self.allowed[items], offsets[text + 1])
+        # Parts of one text that overlap are read as one.
+        new = np.ones(len(items), bool)
+        new[1:] = (text[1:] != text[:-1]) | (items[1:] != items[:-1]) | (low[1:] >= high[:-1])
+        begin = np.flatnonzero(new)
+        final = np.append(begin[1:], len(items))[: len(begin)] - 1
+        return zip(text[begin].tolist(), items[begin].tolist(), low[begin].tolist(), high[final].tolist(), strict=True)
 
     def matches(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
         """``(text, item, edits, start, end)`` of the closest part of each text for each item in it; bytes, end exclusive."""
         words, begins, ends, offsets = word_positions(texts, punctuation=False)
         if not len(words) or not self.words:
             return []
-        items, starts = self.candidates(words)
-        sizes = np.array([len(w) for w in self.words])
-        # The text that the middle of the item would be in.
-        text = np.searchsorted(offsets, np.clip(starts + sizes[items] // 2, 0, len(words) - 1), "right") - 1
-        _, pair, hits = np.unique(text * len(sizes) + items, return_inverse=True, return_counts=True)
-        often = hits[pair] >= 2 + sizes[items] // WORDS_A_HIT
-        text, items, starts = text[often], items[often], starts[often]
-        slack = sizes[items] // 4 + 1
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for t, i, near in sorted(set(zip(text.tolist(), items.tolist(), (starts // slack).tolist(), strict=True))):
-            own = self.words[i]
-            allowed, room = int(EDITS * len(own)), len(own) // 4 + 1
-            low, high = max(int(offsets[t]), (near - 1) * room), min(int(offsets[t + 1]), (near + 2) * room + len(own))
-            part = words[low:high]
+        for t, i, low, high in self.candidates(words, offsets):
+            own, part, allowed = self.words[i], words[low:high], int(self.allowed[i])
+            most = best.get((t, i), (allowed + 1,))[0]
             # Each word that is no longer there takes an edit.
-            if len(self.distinct[i].difference(part.tolist())) > allowed:
+            if most == 0 or len(self.distinct[i].difference(part.tolist())) >= most:
                 continue
             edits, end = closest_part(own, part)
-            if edits <= allowed and edits < best.get((t, i), (allowed + 1,))[0]:
+            if edits < most:
                 _, size = closest_part(own[::-1], part[:end][::-1])
                 best[t, i] = (edits, int(begins[low + end - size]), int(ends[low + end - 1]))
         return [(t, i, *found) for (t, i), found in best.items()]

@@ -64,6 +64,14 @@ def word_positions(texts: Sequence[str | None], punctuation: bool = True) -> tup
     return hashes, starts - own, ends - own, offsets
 
 
+def run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A key of every run of ``size`` words; none if there are fewer words."""
+    up, down = _powers_up_to(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return (sums[size:] - sums[:-size]) * down[: max(0, len(hashes) + 1 - size)]
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every run of ``size`` words (their order counts); with fewer words, of the whole sequence, if any."""
     if not len(hashes):

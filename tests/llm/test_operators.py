@@ -114,6 +114,23 @@ def test_edited_benchmark_items_are_found(spark):
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == set(range(20, 42))
 
 
+def test_no_copy_within_the_allowed_edits_is_lost(spark):
+    # Passages made up for this test, with a fifth of their words replaced, left out or added.
+    rng = np.random.default_rng(6)
+    sizes = [10, 11, 14, 15, 16, 20, 25, 35, 59] * 4
+    items = [list(rng.choice(WORDS, n)) for n in sizes]
+    copies = []
+    for i, words in enumerate(items):
+        edits = len(words) // 5
+        changed = [(j + 1) * (len(words) + 1) // (edits + 1) - 1 for j in range(edits)]
+        kinds = {j: ["new"] if i % 4 == 0 or (i % 4 == 3 and j % 2) else [] if i % 4 == 1 else [words[j], "new"] for j in changed}
+        copies.append(" ".join(w for j, word in enumerate(words) for w in kinds.get(j, [word])))
+    docs = table(spark, [f"before it {c} after it" for c in copies])
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(len(items))}
+
+
 def test_longest_conversations_are_kept(spark):
     # Chat turns made up for this test.
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None), (None, "bye")]
