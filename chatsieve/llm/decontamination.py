@@ -3,7 +3,8 @@
 An edit touches at most ``RUN`` of an item's runs of ``RUN`` words, so a copy with
 few edits still holds many of these runs, nearly at their old distances. Every text
 is searched for the runs of all items; where enough of one item's runs lie together,
-an edit distance decides. No copy within the allowed edits is lost.
+an edit distance decides. No copy within the allowed edits is lost. Short items are
+searched for as a whole.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from chatsieve.llm.words import run_keys, word_positions
 
 # Words in a run. Of an item's runs, some survive any allowed number of edits.
 RUN = 3
-# Items of fewer words cannot be told from chance and are left out.
+# Edited copies of items of fewer words cannot be told from chance: these match word by word.
 LEAST_WORDS = 10
 # A match may differ in this share of the item's words.
 EDITS = 0.2
@@ -40,37 +41,48 @@ def closest_part(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class BenchmarkItems:
-    """The words of a block of items and a table of their runs of words."""
+    """The words of a block of items and, for each length of run, a table of their runs of words."""
 
     def __init__(self, rows: list[tuple[object, str]]):
         hashes, _, _, offsets = word_positions([t for _, t in rows], punctuation=False)
         words = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        self.ids = [i for (i, _), w in zip(rows, words, strict=True) if len(w) >= LEAST_WORDS]
-        self.words = [w for w in words if len(w) >= LEAST_WORDS]
+        self.ids = [i for (i, _), w in zip(rows, words, strict=True) if len(w)]
+        self.words = [w for w in words if len(w)]
         self.distinct = [set(w.tolist()) for w in self.words]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
-        self.allowed = (EDITS * self.sizes).astype(np.int64)
+        short = self.sizes < LEAST_WORDS
+        self.allowed = np.where(short, 0, EDITS * self.sizes).astype(np.int64)
+        # A short item is one run.
+        runs = np.where(short, self.sizes, RUN)
         # Runs that are left after the allowed edits.
-        self.least = self.sizes - RUN + 1 - RUN * self.allowed
-        keys = [run_keys(w, RUN) for w in self.words]
-        items = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-        places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(k)) for k in keys)])
-        joined = np.concatenate([np.zeros(0, np.uint64), *keys])
+        self.least = self.sizes - runs + 1 - runs * self.allowed
+        self.tables = {size: self._table(np.flatnonzero(runs == size), size) for size in np.unique(runs).tolist()}
+
+    def _table(self, chosen: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """The sorted keys of all runs, the item and place of each, and which first bits occur."""
+        keys = [run_keys(self.words[i], size) for i in chosen]
+        items = np.repeat(chosen, [len(k) for k in keys])
+        places = np.concatenate([np.arange(len(k)) for k in keys])
+        joined = np.concatenate(keys)
         order = np.argsort(joined, kind="stable")
-        self.keys, self.items, self.places = joined[order], items[order], places[order]
-        self.seen = np.zeros(1 << TABLE_BITS, bool)
-        self.seen[self.keys >> np.uint64(64 - TABLE_BITS)] = True
+        seen = np.zeros(1 << TABLE_BITS, bool)
+        seen[joined >> np.uint64(64 - TABLE_BITS)] = True
+        return joined[order], items[order], places[order], seen
 
     def shared_runs(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(text, item, start)`` of every run that a text shares with an item; the item would start at the word ``start``."""
-        key = run_keys(words, RUN)
-        at = np.flatnonzero(self.seen[key >> np.uint64(64 - TABLE_BITS)])
-        first, last = np.searchsorted(self.keys, key[at]), np.searchsorted(self.keys, key[at], "right")
-        text = np.searchsorted(offsets, at, "right") - 1
-        some = (last > first) & (at + RUN <= offsets[text + 1])
-        at, text, first, count = at[some], text[some], first[some], (last - first)[some]
-        entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.repeat(text, count), self.items[entry], np.repeat(at, count) - self.places[entry]
+        found = []
+        for size, (keys, items, places, seen) in self.tables.items():
+            key = run_keys(words, size)
+            at = np.flatnonzero(seen[key >> np.uint64(64 - TABLE_BITS)])
+            first, last = np.searchsorted(keys, key[at]), np.searchsorted(keys, key[at], "right")
+            text = np.searchsorted(offsets, at, "right") - 1
+            some = (last > first) & (at + size <= offsets[text + 1])
+            at, text, first, count = at[some], text[some], first[some], (last - first)[some]
+            entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            found.append((np.repeat(text, count), items[entry], np.repeat(at, count) - places[entry]))
+        text, items, starts = (np.concatenate(x) for x in zip(*found, strict=True))
+        return text, items, starts
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, low, high)``: the words of a text that hold every copy of an item within the allowed edits."""
@@ -122,9 +134,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """``id_col, item_col, edits, start, end``: each item found in each document, with its closest part.
 
     ``edits`` counts changed, added and missing words, at most ``EDITS`` of the
-    item's; ``start`` and ``end`` (exclusive) count characters. Case and
-    punctuation do not matter. Null or empty texts and items, and items of fewer
-    than ``LEAST_WORDS`` words, match nothing; repeated documents repeat their rows.
+    item's, and none in items of fewer than ``LEAST_WORDS`` words; ``start`` and
+    ``end`` (exclusive) count characters. Case and punctuation do not matter.
+    Null or empty texts and items match nothing; repeated documents repeat their rows.
     """
     kinds = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
     schema = f"`{id_col}` {kinds[0]}, `{item_col}` {kinds[1]}, edits int, start int, end int"

@@ -131,6 +131,22 @@ def test_no_copy_within_the_allowed_edits_is_lost(spark):
     assert found == {(i, i) for i in range(len(items))}
 
 
+def test_short_items_and_texts_without_spaces(spark):
+    # Questions made up for this test.
+    items = ["Who wrote Faust?", "Why", "中国的首都是哪里？", "เมืองหลวงของไทย", "日本で一番高い山は何という名前の山ですか。"]
+    texts = ["Then: «who wrote FAUST» he said", "who never wrote Faust", "问题：“中国的首都是哪里”答", "中国的首都在哪里", "ถามเมืองหลวงของไทยตอบ"]
+    texts += ["さて日本で一番高い川は何という名前の川ですか？はい", "who wrote", "Faust?", "tell me why", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits): texts[r.doc_id][r.start : r.end] for r in find_benchmark_items(table(spark, texts), benchmark).collect()}
+    assert found == {
+        (0, 0, 0): "who wrote FAUST",
+        (2, 2, 0): "中国的首都是哪里",
+        (4, 3, 0): "เมืองหลวงของไทย",
+        (5, 4, 2): "日本で一番高い川は何という名前の川ですか",
+        (8, 1, 0): "why",
+    }
+
+
 def test_longest_conversations_are_kept(spark):
     # Chat turns made up for this test.
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None), (None, "bye")]
