@@ -27,8 +27,15 @@ ASSIGNED_CHARS = 6
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-ARMOURED_KEY = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([^-]*)-----END \1-----")
+ARMOURED_KEY = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[^-]|-(?!----))*+)-----END \1-----")
+# Inside quoted strings, as in JSON files, line breaks and slashes are escaped, perhaps more than once.
+ESCAPED_BREAK = re.compile(r"\\+[rn]")
+ESCAPED_SLASH = re.compile(r"\\+/")
+# The header of an encrypted body: the cipher and its start value.
+CIPHER_HEADER = re.compile(r"\s*DEK-Info:\s*[A-Za-z0-9-]+,\s*[0-9A-Fa-f]+\s*")
 ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+# Algorithms that encrypt by a password (PKCS #5 and PKCS #12), as the encoded start of their identifiers.
+PASSWORD_CIPHERS = (bytes.fromhex("06092a864886f70d0105"), bytes.fromhex("060a2a864886f70d010c01"))
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -56,7 +63,10 @@ def der_element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
 
 
 def is_der_private_key(data: bytes) -> bool:
-    """A sequence that fills ``data``: a small version number, then what private keys hold, nested lengths included."""
+    """A sequence that fills ``data``: a small version number, then what private keys hold, nested lengths included.
+
+    An encrypted key has two parts instead: a password cipher and the encrypted bytes.
+    """
     top = der_element(data, 0, len(data))
     if top is None or top[0] != 0x30 or top[2] != len(data):
         return False
@@ -68,6 +78,8 @@ def is_der_private_key(data: bytes) -> bool:
         parts.append(part)
         at = part[2]
     tags = [p[0] for p in parts]
+    if tags == [0x30, 0x04]:
+        return data.startswith(PASSWORD_CIPHERS, parts[0][1])
     if len(parts) < 3 or tags[0] != 0x02 or parts[0][2] - parts[0][1] != 1:
         return False
     numbers = len(tags) >= 6 and set(tags[:6]) == {0x02}  # RSA and DSA
@@ -93,6 +105,14 @@ def is_private_key(data: bytes | None) -> bool:
     return data is not None and (is_der_private_key(data) or is_openssh_key(data))
 
 
+def is_armoured_key(body: str) -> bool:
+    """True when what stands between the first and last line of an armoured key is one, plain or encrypted."""
+    lines = ESCAPED_SLASH.sub("/", ESCAPED_BREAK.sub("\n", body)).splitlines()
+    # Header lines of the form "Name: value" may stand before the data.
+    data = decoded_base64("".join("".join(line.split()) for line in lines if ":" not in line))
+    return is_private_key(data) or bool(data) and any(CIPHER_HEADER.fullmatch(line) for line in lines)
+
+
 def is_signed_token(header: str, body: str) -> bool:
     """True when both parts decode to JSON objects and the header names an algorithm."""
     try:
@@ -109,9 +129,7 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX_STRING.finditer(text)]
     if "-----BEGIN " in text:
         for m in ARMOURED_KEY.finditer(text):
-            # Header lines of the form "Name: value" may stand before the data.
-            body = "".join(line.strip() for line in m[2].splitlines() if ":" not in line)
-            if is_private_key(decoded_base64("".join(body.split()))):
+            if is_armoured_key(m[2]):
                 found.append((m.start(), 3, m.end()))
     for m in ENCODED_RUN.finditer(text):
         as_hex = re.fullmatch(r"(?:[0-9A-Fa-f]{2})+", m[0])

@@ -73,6 +73,36 @@ def test_secrets(spark):
     assert masked[0].text == "[secret]' token: abc" and masked[6].text is None and masked[4].text == "k [secret] z"
 
 
+def test_escaped_and_encrypted_private_keys(spark):
+    # Keys made up for this test: their structure is real, their content is not.
+    def element(tag, value):
+        return bytes([tag, 0x82, *len(value).to_bytes(2, "big")]) + value
+
+    def armoured(name, data, headers="", end="\n"):
+        body = base64.b64encode(data).decode()
+        lines = [f"-----BEGIN {name}-----", *headers.splitlines(), *(body[i : i + 64] for i in range(0, len(body), 64)), f"-----END {name}-----"]
+        return end.join(lines)
+
+    filler = bytes(range(256))
+    algorithm = element(0x30, bytes.fromhex("06092a864886f70d010101") + b"\x05\x00")
+    plain = element(0x30, b"\x02\x01\x00" + algorithm + element(0x04, filler))
+    cipher = element(0x30, bytes.fromhex("06092a864886f70d01050d") + element(0x30, b"\x05\x00"))
+    encrypted = element(0x30, cipher + element(0x04, filler))
+    digest = element(0x30, algorithm + element(0x04, filler))
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    keys = [
+        json.dumps(armoured("PRIVATE KEY", plain) + "\n")[1:-3],
+        json.dumps(json.dumps(armoured("PRIVATE KEY", plain)))[3:-3].replace("/", "\\/"),
+        armoured("ENCRYPTED PRIVATE KEY", encrypted),
+        armoured("RSA PRIVATE KEY", filler, headers),
+        armoured("RSA PRIVATE KEY", filler, headers, "\\n"),
+    ]
+    others = [armoured("PRIVATE KEY", digest), armoured("RSA PRIVATE KEY", filler), armoured("RSA PRIVATE KEY", b"", headers)]
+    masked = redact_secrets(table(spark, [f'"k": "{k}" z' for k in keys + others])).orderBy("doc_id").collect()
+    assert [r.text for r in masked[:5]] == ['"k": "[secret]" z'] * 5
+    assert all("PRIVATE KEY" in r.text for r in masked[5:])
+
+
 def test_similar_texts_match_all_pairs(spark, texts):
     rng = np.random.default_rng(2)
     base = list(rng.choice(WORDS, 120))
