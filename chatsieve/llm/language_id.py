@@ -7,7 +7,8 @@ Text of the same language needs few, long phrases; the language with the fewest
 phrases, divided by what a text of its sample's size would need, wins.
 
 All automata are flat transition tables, and many pieces of text are read at the
-same time, one character per step.
+same time. A step reads half a byte of UTF-8, so that a row of the table has 16
+places whatever the scripts, and no character is left out.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from chatsieve.llm.batches import text_groups
 # each document.
 SAMPLE_DOCUMENTS = 64
 SAMPLE_CHARS = 600
-# Characters told apart: the most frequent ones of the sample. All others never match.
-ALPHABET = 62
-# Texts are read in pieces of this many characters; a phrase ends with its piece.
+# Texts are read in pieces of this many bytes; a phrase ends with its piece.
 PIECE = 512
+# Width of a table row: the values of half a byte, and what stands after the end of a piece.
+WIDTH = 17
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -67,17 +68,22 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def half_bytes(text: bytes) -> np.ndarray:
+    """The upper and the lower half of each byte in turn, from 0 to 15."""
+    raw = np.frombuffer(text, np.uint8)
+    return np.stack((raw >> 4, raw & 15), axis=1).ravel()
+
+
 @dataclass
 class LanguageModel:
     """Automata of all languages in one table.
 
     ``table[state + code]`` is twice the next state, plus 1 if a phrase ends;
-    states are multiples of the row width. Code 0 is any unknown character,
-    code 1 stands after the end of a piece.
+    states are multiples of the row width. Codes are half bytes; the last one
+    stands after the end of a piece.
     """
 
     languages: list[str]
-    characters: str
     starts: np.ndarray
     weights: np.ndarray
     table: np.ndarray
@@ -85,44 +91,47 @@ class LanguageModel:
     @classmethod
     def fit(cls, samples: dict[str, list[str]]) -> LanguageModel:
         languages = sorted(samples)
-        texts = {k: "\n".join(samples[k]).lower() for k in languages}
-        seen, counts = np.unique(np.array(list("".join(texts.values())), "U1"), return_counts=True)
-        characters = "".join(seen[np.argsort(-counts, kind="stable")][:ALPHABET])
-        number, width = {c: i + 2 for i, c in enumerate(characters)}, len(characters) + 2
+        texts = {k: half_bytes("\n".join(samples[k]).lower().encode()) for k in languages}
         parts, starts, base = [], [], 0
         for language in languages:
-            moves = suffix_automaton([number.get(c, 0) for c in texts[language]])
+            # Lower halves count from 16 here, so that no match is out of step with the bytes.
+            codes = texts[language].astype(np.int64)
+            codes[1::2] += 16
+            moves = suffix_automaton(codes.tolist())
+            # One start for each half of a byte.
+            moves.append({c: t for c, t in moves[0].items() if c >= 16})
+            moves[0] = {c: t for c, t in moves[0].items() if c < 16}
+            begins = np.array([0, len(moves) - 1])
             rows = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
             codes = np.array([c for m in moves for c in m], np.int64)
             targets = np.array([t for m in moves for t in m.values()], np.int64)
-            known = codes > 0
-            rows, codes, targets = rows[known], codes[known], targets[known]
-            # Where a state cannot follow, a phrase ends and the next one begins with the character.
-            first = np.full(width, 2 * base + 1)
-            top = rows == 0
-            first[codes[top]] = 2 * (base + targets[top] * width) + 1
-            first[1] = 2 * base
-            part = np.tile(first, (len(moves), 1))
-            part[rows, codes] = 2 * (base + targets * width)
-            parts.append(part.ravel())
+            lower = np.zeros(len(moves), np.int64)
+            lower[targets[codes < 16]] = lower[begins[1]] = 1
+            # Where a state cannot follow, a phrase ends and the next one begins with the code.
+            first = np.repeat(2 * (base + begins[::-1, None] * WIDTH) + 1, WIDTH, axis=1)
+            for half, begin in enumerate(begins):
+                own = rows == begin
+                first[half, codes[own] & 15] = 2 * (base + targets[own] * WIDTH) + 1
+            first[:, WIDTH - 1] = 2 * base
+            part = first[lower]
+            part[rows, codes & 15] = 2 * (base + targets * WIDTH)
+            parts.append(part.ravel().astype(np.int32))
             starts.append(base)
             base += part.size
-        # A text of n characters over a sample of m has about n / log m phrases.
+        # A text of n codes over a sample of m has about n / log m phrases.
         weights = np.array([log(len(texts[k]) + 2) for k in languages])
-        return cls(languages, characters, np.array(starts), weights, np.concatenate(parts).astype(np.int32) if parts else np.zeros(0, np.int32))
+        return cls(languages, np.array(starts), weights, np.concatenate(parts) if parts else np.zeros(0, np.int32))
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Normalised phrases of each text, for each language."""
-        numbers = np.zeros(1 << 16, np.int32)
-        numbers[list(map(ord, self.characters))] = np.arange(2, len(self.characters) + 2)
-        points = [np.frombuffer(t.lower().encode("utf-32-le"), np.uint32) for t in texts]
-        pieces = np.array([-(-len(p) // PIECE) for p in points])
-        codes = np.ones(pieces.sum() * PIECE, np.int32)
-        for at, p in zip(np.cumsum(pieces) - pieces, points, strict=True):
-            codes[at * PIECE : at * PIECE + len(p)] = np.where(p < len(numbers), numbers[np.minimum(p, len(numbers) - 1)], 0)
+        encoded = [t.lower().encode() for t in texts]
+        pieces = np.array([-(-len(t) // PIECE) for t in encoded])
+        codes = np.full(pieces.sum() * PIECE * 2, WIDTH - 1, np.int32)
+        for at, t in zip(np.cumsum(pieces) - pieces, encoded, strict=True):
+            codes[at * PIECE * 2 : (at * PIECE + len(t)) * 2] = half_bytes(t)
         state = np.repeat(self.starts[:, None], pieces.sum(), axis=1).astype(np.int32)
         ended = np.zeros(state.shape, np.int32)
-        for step in np.ascontiguousarray(codes.reshape(-1, PIECE).T):
+        for step in np.ascontiguousarray(codes.reshape(-1, PIECE * 2).T):
             state = self.table[state + step]
             ended += state & 1
             state >>= 1

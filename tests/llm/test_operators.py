@@ -16,7 +16,7 @@ from chatsieve.llm.decontamination import drop_contaminated, find_benchmark_item
 from chatsieve.llm.encoding import encode_and_decode, tokenizer_definition
 from chatsieve.llm.graph import connected_components
 from chatsieve.llm.jaccard import similar_texts
-from chatsieve.llm.language_id import fit_languages, identify_languages
+from chatsieve.llm.language_id import LanguageModel, fit_languages, identify_languages
 from chatsieve.llm.quality import kth_highest, resample
 from chatsieve.llm.secret_scan import find_secrets, redact_secrets
 from chatsieve.llm.token_counts import count_tokens
@@ -211,6 +211,23 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert {r.lang_pred for r in identify_languages(table(spark, [None, "", "12 !"]), model).collect()} == {"und"}
 
 
+def test_languages_of_many_scripts():
+    # Pairs of languages that share a script, with words made up for this test.
+    rng = np.random.default_rng(8)
+    letters = {"latin": 0x61, "greek": 0x3B1, "cyrillic": 0x430, "georgian": 0x10D0, "thai": 0xE01, "han": 0x4E00, "emoji": 0x1F600}
+    samples, held_out = {}, {}
+    for script, first in letters.items():
+        for language in ("a", "b"):
+            words = ["".join(chr(first + i) for i in rng.integers(0, 23, 4)) for _ in range(60)]
+            lines = [" ".join(rng.choice(words, 12)) for _ in range(40)]
+            samples[f"{script} {language}"], held_out[f"{script} {language}"] = lines[:30], lines[30:]
+    model = LanguageModel.fit(samples)
+    # Emoji are no letters, so these texts say nothing of a language; they must only do no harm.
+    for language, lines in held_out.items():
+        want = "und" if "emoji" in language else language
+        assert [k for k, _ in model.predict(lines)] == [want] * len(lines)
+
+
 def test_toxicity_of_held_out_texts(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     model = fit_severity(docs, labels.where("doc_id % 3 != 0"))
