@@ -34,6 +34,10 @@ PIECE = 512
 # Width of a table row: the values of half a byte, and what stands after the end of a piece.
 WIDTH = 17
 UNKNOWN = "und"
+# A prediction replaces a stated language from this score on, in texts of so many
+# characters: in shorter ones a single copied line can decide.
+CLEAR_SCORE = 0.6
+CLEAR_CHARS = 200
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -153,6 +157,23 @@ class LanguageModel:
             out[i] = (self.languages[k], s)
         return out
 
+    def settle(self, texts: list[str | None], stated: list[str | None]) -> list[str | None]:
+        """The stated language of each text, or the predicted one if none is stated or a clear prediction differs.
+
+        ``und`` where a text has no letter. A model that knows no language leaves
+        the others as they are; a stated language it does not know also stays.
+        """
+        out: list[str | None] = []
+        for text, lang, (found, score) in zip(texts, stated, self.predict(texts), strict=True):
+            lang = None if lang == UNKNOWN else lang
+            clear = lang in self.languages and score >= CLEAR_SCORE and len(text or "") >= CLEAR_CHARS
+            if not text or not LETTER.search(text):
+                lang = UNKNOWN
+            elif self.languages and (lang is None or clear):
+                lang = found
+            out.append(lang)
+        return out
+
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """A model of every language in ``lang_col``.
@@ -163,7 +184,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     language and predicts ``und``.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = rows.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    rows = rows.where((F.col("lang") != UNKNOWN) & (F.length("text") > 0))
     key = F.xxhash64("id")
     chosen = rows.groupBy("lang", F.pmod(key, F.lit(SAMPLE_DOCUMENTS)).alias("slot")).agg(F.min(F.struct(key, "id")).alias("first"))
     ids = [r.id for r in chosen.select("first.id").collect()]
@@ -194,15 +215,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` with ``lang_col`` filled in where it is null, and set to ``und`` where a text has no letter."""
+    """``docs`` with ``lang_col`` filled in where it is null, corrected where a prediction is clear, and ``und`` where a text has no letter."""
     at, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches, f"c{at}"):
-            found = shared.value.predict(batch.column(at).to_pylist())
-            stated = batch.column(lang).to_pylist()
-            new = [k if k == UNKNOWN or s is None else s for s, (k, _) in zip(stated, found, strict=True)]
+            new = shared.value.settle(batch.column(at).to_pylist(), batch.column(lang).to_pylist())
             columns = [pa.array(new, pa.string()) if i == lang else c for i, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 

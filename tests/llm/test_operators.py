@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from chatsieve.llm.bpe import WordTokenizer
 from chatsieve.llm.chat import render_conversations
 from chatsieve.llm.decontamination import drop_contaminated, find_benchmark_items
@@ -228,6 +229,19 @@ def test_languages_of_many_scripts():
         assert [k for k, _ in model.predict(lines)] == [want] * len(lines)
 
 
+def test_wrong_languages_are_corrected(spark):
+    # Two languages made up for this test; some texts state the wrong one.
+    rng = np.random.default_rng(9)
+    texts = [" ".join(rng.choice(WORDS[:25] if i % 2 else WORDS[25:], 80)) for i in range(600)]
+    right = ["aa" if i % 2 else "bb" for i in range(600)]
+    stated = [None if i % 50 == 0 else "aa" if i % 50 == 10 else k for i, k in enumerate(right)]
+    found = {r.doc_id: r.lang for r in keep_known_languages(spark, table(spark, [*texts, "12 !"], [*stated, "aa"]), "").collect()}
+    # The few texts that the model has learned from keep what they state.
+    assert len(found) == 600 and sum(found[i] != k for i, k in enumerate(right)) <= 4
+    unlabelled = keep_known_languages(spark, table(spark, [*texts[:5], "12 !", None]), "").collect()
+    assert [(r.doc_id, r.lang) for r in sorted(unlabelled)] == [(i, None) for i in range(5)]
+
+
 def test_toxicity_of_held_out_texts(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     model = fit_severity(docs, labels.where("doc_id % 3 != 0"))
