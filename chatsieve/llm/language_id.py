@@ -13,7 +13,6 @@ places whatever the scripts, and no character is left out.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
@@ -38,7 +37,10 @@ UNKNOWN = "und"
 # characters: in shorter ones a single copied line can decide.
 CLEAR_SCORE = 0.6
 CLEAR_CHARS = 200
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -145,7 +147,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text. The score is the runner-up's share of the phrases of the best two."""
-        read = [i for i, t in enumerate(texts) if t and self.languages and LETTER.search(t)]
+        read = [i for i, t in enumerate(texts) if self.languages and has_letter(t)]
         out = [(UNKNOWN, 0.0)] * len(texts)
         if not read:
             return out
@@ -167,7 +169,7 @@ class LanguageModel:
         for text, lang, (found, score) in zip(texts, stated, self.predict(texts), strict=True):
             lang = None if lang == UNKNOWN else lang
             clear = lang in self.languages and score >= CLEAR_SCORE and len(text or "") >= CLEAR_CHARS
-            if not text or not LETTER.search(text):
+            if not has_letter(text):
                 lang = UNKNOWN
             elif self.languages and (lang is None or clear):
                 lang = found

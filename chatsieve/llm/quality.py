@@ -23,8 +23,6 @@ from chatsieve.llm.words import mixed, shingles, word_hashes
 BUCKETS = 1 << 16
 # Good documents that the target model is fitted on, at most.
 TARGET_DOCUMENTS = 10_000
-# Ratios are those of a text of so many features, so that length alone decides nothing.
-STANDARD_LENGTH = 200
 SEED = 11
 # Rows that may be sorted at once to find the k-th.
 SORTED_ROWS = 20_000
@@ -76,7 +74,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float, id_col: str = "do
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches, "text"):
-            weights = [STANDARD_LENGTH * float(ratios.value[f].mean()) if len(f) else None for f in features(batch.column(1).to_pylist())]
+            weights = [float(ratios.value[f].sum()) if len(f) else None for f in features(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], names=["id", "log_weight"])
 
     kind = docs.schema[id_col].dataType.simpleString()

@@ -114,10 +114,13 @@ def is_armoured_key(body: str) -> bool:
 
 
 def is_signed_token(header: str, body: str) -> bool:
-    """True when both parts decode to JSON objects and the header names an algorithm."""
+    """True when both parts decode to JSON objects and the header names an algorithm.
+
+    JSON that is nested too deeply to be read is no token.
+    """
     try:
         head, claims = (json.loads(decoded_base64(x) or b"") for x in (header, body))
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(head, dict) and isinstance(claims, dict) and isinstance(head.get("alg"), str)
 

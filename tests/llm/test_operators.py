@@ -2,9 +2,10 @@
 
 import base64
 import json
+import math
 import re
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from chatsieve.llm.encoding import encode_and_decode, tokenizer_definition
 from chatsieve.llm.graph import connected_components
 from chatsieve.llm.jaccard import similar_texts
 from chatsieve.llm.language_id import LanguageModel, fit_languages, identify_languages
-from chatsieve.llm.quality import kth_highest, resample
+from chatsieve.llm.quality import BUCKETS, kth_highest, resample
 from chatsieve.llm.secret_scan import find_secrets, redact_secrets
 from chatsieve.llm.token_counts import count_tokens
 from chatsieve.llm.toxicity import fit_severity, grade_toxicity
@@ -74,6 +75,14 @@ def test_secrets(spark):
     assert masked[0].text == "[secret]' token: abc" and masked[6].text is None and masked[4].text == "k [secret] z"
 
 
+def test_deeply_nested_tokens_are_no_secrets(spark):
+    # A token header made up for this test: valid JSON, nested far too deeply.
+    nested = base64.urlsafe_b64encode(b'{"a":' + b"[" * 100_000 + b"]" * 100_000 + b"}").decode().rstrip("=")
+    assert nested.startswith("eyJ")
+    (row,) = find_secrets(table(spark, [f"password=abcdef {nested}.{nested}.c2ln"])).collect()
+    assert [(s.kind, s.start, s.end) for s in row.secrets] == [("assign", 0, 15)]
+
+
 def test_escaped_and_encrypted_private_keys(spark):
     # Keys made up for this test: their structure is real, their content is not.
     def element(tag, value):
@@ -229,6 +238,11 @@ def test_languages_of_many_scripts():
         assert [k for k, _ in model.predict(lines)] == [want] * len(lines)
 
 
+def test_numbers_are_no_language():
+    model = LanguageModel.fit({"en": ["some words ½ ² of text"], "de": ["ein paar Worte"]})
+    assert [k for k, _ in model.predict(["½ ² ③", "12", None, "words"])] == ["und", "und", "und", "en"]
+
+
 def test_wrong_languages_are_corrected(spark):
     # Two languages made up for this test; some texts state the wrong one.
     rng = np.random.default_rng(9)
@@ -260,3 +274,17 @@ def test_resampling_prefers_the_target(spark):
     assert {r.doc_id for r in found if r.selected} == set(range(50))
     assert [r.log_weight for r in found if r.doc_id >= 100] == [None, None]
     assert kth_highest(spark.range(50_000).selectExpr("double(id % 7) AS x"), 20_000) == 4.0
+
+
+def test_weights_are_log_ratios_of_whole_texts(spark):
+    texts, good = ["kane", "kane mora kane", "tida", None], ["kane mora", "kane kane"]
+
+    def counted(texts):
+        words = [(t or "").split() for t in texts]
+        return Counter(f for w in words for f in [*w, *zip(w, w[1:])])
+
+    raw, target = counted(texts), counted(good)
+    log_share = {id(c): {f: math.log((c[f] + 1) / (c.total() + BUCKETS)) for f in raw} for c in (raw, target)}
+    expected = [sum(n * (log_share[id(target)][f] - log_share[id(raw)][f]) for f, n in counted([t]).items()) for t in texts[:3]]
+    found = [r.log_weight for r in resample(table(spark, texts), table(spark, good), 0.5).orderBy("doc_id").collect()]
+    assert found[:3] == pytest.approx(expected) and found[3] is None
