@@ -26,6 +26,7 @@ from chatsieve.plans.news_jobs import extract_channel_news
 from chatsieve.session import new_run_dir
 from chatsieve.sources.corpus import write_line_corpus
 from chatsieve.streaming import sinks
+from chatsieve.streaming.versions import newest_version, put_into_use
 
 
 def split_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +106,8 @@ WEIGHTS = T.StructType([T.StructField("term", T.StringType()), T.StructField("we
 
 
 def weights_in_use(spark: SparkSession, path: str) -> DataFrame:
-    """The latest weights put into use at ``path``, for the scoring stage."""
-    return sinks.read_latest_batch(spark, path, WEIGHTS)
+    """The latest weights put into use at ``path``, where a scoring stage with versioned lookups finds them."""
+    return sinks.read_one_batch(spark, path, newest_version(spark, path))
 
 
 def promote(documents: DataFrame, path: str) -> DataFrame:
@@ -115,7 +116,8 @@ def promote(documents: DataFrame, path: str) -> DataFrame:
     ``documents`` carry their ``split``. The new scorer learns from the training
     documents; the lower log loss on the validation documents wins, and a tie
     keeps the current one. Every scorer put into use stays in ``path`` as a
-    numbered version. Returns the figures of both.
+    numbered version, and a running scoring stage takes up the newest with its next
+    micro-batch. Returns the figures of both.
     """
     spark = documents.sparkSession
     training = documents.where(F.col("split") == "train")
@@ -129,8 +131,7 @@ def promote(documents: DataFrame, path: str) -> DataFrame:
     losses = {name: row.log_loss for name, row in figures.items()}
     promoted = "new" if losses.get("new") is not None and losses["new"] < losses["current"] else "current"
     if promoted == "new":
-        version = sinks.read_batches(spark, path, WEIGHTS).agg(F.max(sinks.BATCH_COLUMN)).first()[0] + 1
-        sinks.write_batch(scorers["new"], path, version)
+        put_into_use(scorers["new"], path)
     rows = [(name, *row, name == promoted) for name, row in figures.items()]
     return spark.createDataFrame(rows, "scorer string, n long, log_loss double, accuracy double, promoted boolean")
 
@@ -138,7 +139,7 @@ def promote(documents: DataFrame, path: str) -> DataFrame:
 def promote_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Puts ``model_weights`` into use, then a scorer fitted anew if it is better on held-out documents."""
     path = f"{new_run_dir(spark, 'promote_scorer')}/weights"
-    sinks.write_batch(read_table(spark, data_dir, "model_weights").select(WEIGHTS.names), path, 0)
+    put_into_use(read_table(spark, data_dir, "model_weights").select(WEIGHTS.names), path)
     return promote(materialize(split_documents(spark, data_dir), "promote_scorer", "documents"), path)
 
 

@@ -23,6 +23,8 @@ from chatsieve.sources import topic as tp
 from chatsieve.sources.tables import language_lexicon, raw_topic
 from chatsieve.streaming import sinks
 from chatsieve.streaming import stages as st
+from chatsieve.streaming.offsets import gaps_before, known_offsets
+from chatsieve.streaming.runs import RunTable
 
 
 def lookups(spark: SparkSession, data_dir: str, weights: DataFrame | None = None) -> st.Lookups:
@@ -40,10 +42,12 @@ def stage_topic(run: str, name: str) -> tp.Topic:
     return tp.Topic(path=f"{run}/topics/{name}", fmt="json")
 
 
+STAGES = {"translated": st.run_translate, "prepared": st.run_prepare, "processed": st.run_score}
+
+
 def run_stages(spark: SparkSession, source: tp.Topic, run: str, lk: st.Lookups, last: str, **options) -> tp.Topic:
     """Runs the stages up to ``last`` one after another as separate streams; returns the last topic."""
-    stages = {"translated": st.run_translate, "prepared": st.run_prepare, "processed": st.run_score}
-    for name, stage in stages.items():
+    for name, stage in STAGES.items():
         target = stage_topic(run, name)
         stage(spark, source, target, f"{run}/{name}", lk, **options)
         source = tp.written_batches(target)
@@ -87,6 +91,16 @@ def run_topic_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return tp.decode_messages(records, fields=st.PROCESSED_FIELDS, keep_value=True).select("key", "value", *TOPIC_CHAIN_COLUMNS)
 
 
+def deliveries(spark: SparkSession, processed: tp.Topic) -> DataFrame:
+    """A row for every message on the last topic, by the raw record that it comes from, with how often it was written."""
+    origin = tp.RECORD_KEY
+    records = tp.read_records(spark, processed, distinct=False)
+    counted = records.groupBy(*origin).agg(F.count(F.lit(1)).alias("deliveries"), *[F.min(c).alias(c) for c in ("key", "timestamp", "value")])
+    fields = ["message_id", "text", "propaganda", "is_propaganda"]
+    messages = tp.decode_messages(counted, fields=fields, extra=["deliveries"])
+    return messages.select(*[F.col(c).alias(f"origin_{c}") for c in origin], "deliveries", *fields)
+
+
 # The index is a batch table per generation. Rescoring opens a new generation, which
 # ranks above the ones before it; the stream goes on in the newest one.
 GENERATION_COLUMN = "generation"
@@ -227,19 +241,26 @@ def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.compact(spark, f"{run}/table", f"{run}/compacted", UPSERT_KEY, UPSERT_ORDER).select(*UPSERT_COLUMNS)
 
 
+def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic read as a stream: its processed offsets as ranges, with the number of offsets lost before each."""
+    work = new_run_dir(spark, "topic_offset_ranges")
+    st.copy_topic(spark, raw_topic(data_dir), work)
+    return gaps_before(known_offsets(f"{work}/records_offsets").current(spark))
+
+
 LANGUAGE_COUNTS = T.StructType([T.StructField("language", T.StringType()), T.StructField("messages", T.LongType())])
 
 
 def count_languages(spark: SparkSession, source: tp.Topic, work: str, lk: st.Lookups, **options) -> DataFrame:
     """Running message counts per detected language of a raw topic, kept as totals under ``work``."""
+    totals = sinks.running_totals(f"{work}/totals", LANGUAGE_COUNTS, ["language"])
 
     def each(records: DataFrame, batch_id: int) -> None:
         messages = lk.with_language(tp.decode_messages(records, require_text=True))
-        counts = messages.groupBy("language").agg(F.count(F.lit(1)).alias("messages"))
-        sinks.add_to_totals(counts, ["language"], f"{work}/totals", batch_id)
+        totals.write(messages.groupBy("language").agg(F.count(F.lit(1)).alias("messages")), batch_id)
 
     st.for_new_records(spark, source, work, each, **options)
-    return sinks.read_latest_batch(spark, f"{work}/totals", LANGUAGE_COUNTS)
+    return totals.current(spark)
 
 
 def streaming_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +285,7 @@ def count_hourly_flags(spark: SparkSession, processed: tp.Topic, work: str, **op
     A message counts in its hour however late it arrives; the totals have one
     row per hour.
     """
+    totals = sinks.running_totals(f"{work}/totals", HOURLY_FLAGS, ["window_start", "window_end"])
 
     def each(records: DataFrame, batch_id: int) -> None:
         messages = tp.decode_messages(records, fields=st.PROCESSED_FIELDS).where(F.col("created_at").isNotNull())
@@ -272,10 +294,10 @@ def count_hourly_flags(spark: SparkSession, processed: tp.Topic, work: str, **op
             .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("is_propaganda"), 1)).alias("flagged"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "messages", "flagged")
         )
-        sinks.add_to_totals(counts, ["window_start", "window_end"], f"{work}/totals", batch_id)
+        totals.write(counts, batch_id)
 
     st.for_new_records(spark, processed, work, each, **options)
-    return sinks.read_latest_batch(spark, f"{work}/totals", HOURLY_FLAGS)
+    return totals.current(spark)
 
 
 def streaming_hourly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,9 +327,9 @@ BURST_REPORT = T.StructType(
         T.StructField("flagged", T.LongType()),
         T.StructField("complete", T.BooleanType()),
         T.StructField("alert", T.BooleanType()),
+        T.StructField("report", T.IntegerType()),
     ]
 )
-WATERMARK = T.StructType([T.StructField("watermark", T.LongType())])
 
 
 def _micros(span: dt.timedelta) -> int:
@@ -326,34 +348,36 @@ def watch_flag_bursts(
     messages are flagged in it. A message behind the watermark still counts; its
     windows are reported again. Returns the latest report of every window.
     """
-    flags, watermarks, reports = (f"{work}/{name}" for name in ("flags", "watermarks", "reports"))
+    watermarks = f"{work}/watermarks"
+    flags = RunTable(f"{work}/flags", FLAGGED_MESSAGES, lambda rows: rows.repartitionByRange("created_at").sortWithinPartitions("created_at"))
+    reports = RunTable(f"{work}/reports", BURST_REPORT, lambda rows: sinks.latest_per_key(rows, BURST_KEY, ["report"]))
     length = _micros(BURST_WINDOW)
     windows = F.window("created_at", f"{length} microseconds", f"{_micros(BURST_STEP)} microseconds")
 
     def each(records: DataFrame, batch_id: int) -> None:
         messages = tp.decode_messages(records, fields=st.PROCESSED_FIELDS).where(F.col("created_at").isNotNull())
-        sinks.write_batch(messages.where("is_propaganda").select(FLAGGED_MESSAGES.names), flags, batch_id)
+        flags.write(messages.where("is_propaganda"), batch_id)
 
-        before = sinks.read_batches(spark, watermarks, WATERMARK).where(F.col(sinks.BATCH_COLUMN) < batch_id)
-        passed = before.agg(F.max("watermark")).first()[0]
+        passed = sinks.read_one_batch(spark, watermarks, batch_id - 1).first()[0] if batch_id else None
         newest = F.max(F.unix_micros("created_at")) - _micros(delay)
         sinks.write_batch(messages.agg(F.greatest(newest, F.lit(passed).cast("long")).alias("watermark")), watermarks, batch_id)
         watermark = sinks.read_one_batch(spark, watermarks, batch_id).first()[0]
         if watermark is None:  # no message with a posting time so far
+            reports.write(spark.createDataFrame([], BURST_REPORT), batch_id)
             return
 
         # Only messages near the new ones, or near the way the watermark went, share a window to report.
-        stored = sinks.read_batches(spark, flags, FLAGGED_MESSAGES).where(F.col(sinks.BATCH_COLUMN) <= batch_id)
-        new = F.col(sinks.BATCH_COLUMN) == batch_id
+        own = flags.batch(spark, batch_id).withColumn("new", F.lit(True))
+        stored = flags.rows(spark, batch_id).withColumn("new", F.lit(False)).union(own)
         at = F.unix_micros("created_at")
-        lowest, highest = stored.where(new).agg(F.min(at), F.max(at)).first()
+        lowest, highest = own.agg(F.min(at), F.max(at)).first()
         near = at <= watermark if passed is None else at.between(passed - length, watermark)
         if lowest is not None:
             near = near | at.between(lowest - length, highest + length)
         # One row per distinct message of a window first, so that a busy chat is counted by many tasks.
         flagged = (
             stored.where(near)
-            .select("network_type", "chat_id", "message_id", new.alias("new"), windows.alias("w"))
+            .select("network_type", "chat_id", "message_id", "new", windows.alias("w"))
             .groupBy("network_type", "chat_id", "w", "message_id")
             .agg(F.max("new").alias("new"))
             .groupBy("network_type", "chat_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
@@ -367,11 +391,12 @@ def watch_flag_bursts(
             "flagged",
             (end <= watermark).alias("complete"),
             (F.col("flagged") >= threshold).alias("alert"),
+            F.lit(batch_id).alias("report"),
         )
-        sinks.write_batch(report, reports, batch_id)
+        reports.write(report, batch_id)
 
     st.for_new_records(spark, processed, work, each, **options)
-    return sinks.latest_per_key(sinks.read_batches(spark, reports, BURST_REPORT), BURST_KEY, []).drop(sinks.BATCH_COLUMN)
+    return reports.current(spark).drop("report")
 
 
 def chat_flag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

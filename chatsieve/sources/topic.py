@@ -7,6 +7,7 @@ The same functions serve batch jobs and streaming queries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,20 +21,27 @@ RAW_FIELDS = ["id", "network_type", "user_id", "user_name", "chat_id", "chat_nam
 # Fields of later stages that are not plain text once decoded.
 TIME_FIELDS = ("created_at", "translated_at", "prepared_at", "processed_at")
 LIST_FIELDS = ("text_words",)
-ARCHIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.BinaryType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-    ]
-)
-# The same columns where key and value are stored as text (JSON files).
-TEXT_ARCHIVE_SCHEMA = T.StructType(
-    [T.StructField(c.name, T.StringType() if c.name in ("key", "value") else c.dataType) for c in ARCHIVE_SCHEMA]
-)
+
+
+def _record_schema(content: T.DataType) -> T.StructType:
+    header = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", content)])
+    columns = {
+        "key": content,
+        "value": content,
+        "topic": T.StringType(),
+        "partition": T.IntegerType(),
+        "offset": T.LongType(),
+        "timestamp": T.TimestampType(),
+        "headers": T.ArrayType(header),
+    }
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+ARCHIVE_SCHEMA = _record_schema(T.BinaryType())
+# The same columns where keys and values are stored as text (JSON files).
+TEXT_ARCHIVE_SCHEMA = _record_schema(T.StringType())
+# A record that a stage writes names the raw record that it comes from in headers.
+ORIGIN = {"topic": "string", "partition": "int", "offset": "long", "timestamp": "long"}
 # Timestamps written to the wire: ISO-8601 in UTC with an explicit offset.
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 WIRE_JSON_OPTIONS = {
@@ -65,14 +73,26 @@ class Topic:
         return self.kafka_servers is not None
 
 
+def _from_origin(name: str) -> Column:
+    """A record column of the raw record that a record comes from, or its own if it names none."""
+    headers = F.filter("headers", lambda h: h["key"] == f"origin_{name}")
+    value = F.get(headers, F.lit(0))["value"].cast("string").cast(ORIGIN[name])
+    return F.coalesce(F.timestamp_micros(value) if name == "timestamp" else value, F.col(name)).alias(name)
+
+
+def origin_headers() -> Column:
+    """Headers that name the record in topic, partition, offset and timestamp as the origin."""
+    values = {name: F.unix_micros("timestamp") if name == "timestamp" else F.col(name) for name in ORIGIN}
+    pairs = [F.struct(F.lit(f"origin_{name}").alias("key"), v.cast("string").cast("binary").alias("value")) for name, v in values.items()]
+    return F.array(*pairs).alias("headers")
+
+
 def _text_columns(df: DataFrame) -> DataFrame:
     return df.select(
-        "topic",
-        "partition",
-        "offset",
+        *[_from_origin(name) for name in RECORD_KEY],
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
-        "timestamp",
+        _from_origin("timestamp"),
     )
 
 
@@ -87,6 +107,10 @@ def read_records(
 ) -> DataFrame:
     """Records of a topic from its earliest offset, key and value as text.
 
+    A record that a stage has written goes by the topic, partition, offset and
+    timestamp of the raw record that it comes from, which its headers name. So a
+    record that was written twice is known again, whatever its own offsets are.
+
     Archives can hold the same record twice. In batch mode each (topic,
     partition, offset) appears once, unless ``distinct`` is off. A stream
     passes every copy on, however late; its micro-batches go through
@@ -99,6 +123,7 @@ def read_records(
             .option("kafka.bootstrap.servers", topic.kafka_servers)
             .option("subscribe", topic.kafka_topic)
             .option("startingOffsets", "earliest")
+            .option("includeHeaders", "true")
         )
         if stream and max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
@@ -132,9 +157,10 @@ def parse_created_at(column: Column) -> Column:
 def json_object(value: Column | str, fields: list[str]) -> Column:
     """The named fields of a JSON object as a struct of texts, or null for any other value.
 
-    The value is parsed as a member of an outer object that has a second member
-    after it. Broken JSON, several objects in a row and text behind an object
-    all keep that second member from being read.
+    The value is parsed twice: as a member of an outer object with a second member
+    after it, and as an element of an array with a second element after it. Broken JSON
+    fails in both. Whatever follows a complete object can continue an outer object or an
+    array, or close it early, but not both.
     """
     inner = T.StructType([T.StructField(f, T.ArrayType(T.StringType()) if f in LIST_FIELDS else T.StringType()) for f in fields])
     outer = T.StructType(
@@ -143,11 +169,13 @@ def json_object(value: Column | str, fields: list[str]) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit('{"object":'), value, F.lit(',"closed":true}')), outer, options)
-    return F.when(parsed["broken"].isNull() & parsed["closed"], parsed["object"])
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), T.ArrayType(T.StructType([])), options)
+    return F.when(parsed["broken"].isNull() & parsed["closed"] & (F.size(elements) == 2), parsed["object"])
 
 
 def _with_parsed(records: DataFrame, fields: list[str]) -> DataFrame:
-    return records.withColumn("_msg", json_object("value", fields)).withColumn(
+    needed = fields if "text" in fields else [*fields, "text"]
+    return records.withColumn("_msg", json_object("value", needed)).withColumn(
         "reject_reason",
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("_msg").isNull(), F.lit("bad_json"))
@@ -161,13 +189,15 @@ def _typed(field: str) -> Column:
         column = parse_created_at(column)
     elif field == "propaganda":
         column = column.cast("double")
+    elif field == "weights_version":
+        column = column.cast("int")
     elif field == "is_propaganda":
         column = column == "1"
     return column.alias(field)
 
 
 def decode_messages(
-    records: DataFrame, *, require_text: bool = False, fields: list[str] = RAW_FIELDS, keep_value: bool = False
+    records: DataFrame, *, require_text: bool = False, fields: list[str] = RAW_FIELDS, keep_value: bool = False, extra: Sequence[str] = ()
 ) -> DataFrame:
     """Flat typed message columns for every record whose value is a JSON object.
 
@@ -175,13 +205,13 @@ def decode_messages(
     Identifier fields stay text (a JSON number becomes its decimal text),
     unknown fields are dropped and times become timestamps.
     With ``require_text`` records without text are dropped as well.
-    Record columns (topic, partition, offset, key, timestamp) are kept, and
-    the JSON value too with ``keep_value``.
+    Record columns (topic, partition, offset, key, timestamp) are kept, those named
+    in ``extra``, and the JSON value too with ``keep_value``.
     """
     parsed = _with_parsed(records, fields)
     bad = ["null_value", "bad_json"] + (["missing_text"] if require_text else [])
     kept = parsed.where(F.col("reject_reason").isNull() | ~F.col("reject_reason").isin(bad))
-    return kept.select(*RECORD_KEY, "key", "timestamp", *(["value"] if keep_value else []), *[_typed(f) for f in fields])
+    return kept.select(*RECORD_KEY, "key", "timestamp", *extra, *(["value"] if keep_value else []), *[_typed(f) for f in fields])
 
 
 def rejected_records(records: DataFrame, fields: list[str] = RAW_FIELDS) -> DataFrame:
@@ -209,8 +239,8 @@ def encode_messages(messages: DataFrame, columns: list[str] | None = None) -> Da
 
 
 def write_records(records: DataFrame, topic: Topic, *, mode: str = "append") -> None:
-    """Batch-write ``key, value`` records to a Kafka topic or a folder."""
-    out = records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    """Batch-write ``key, value`` records, with ``headers`` if there are any, to a Kafka topic or a folder."""
+    out = records.select(F.col("key").cast("string"), F.col("value").cast("string"), *[c for c in records.columns if c == "headers"])
     if topic.is_kafka:
         (
             out.write.format("kafka")
@@ -225,16 +255,16 @@ def write_records(records: DataFrame, topic: Topic, *, mode: str = "append") ->
 def write_record_batch(records: DataFrame, topic: Topic, batch_id: int) -> None:
     """Writes one micro-batch of records to a topic.
 
-    A folder gets a sub-folder per batch, which a repeated batch replaces, and
-    keeps topic, partition and offset, by which readers know a record again.
-    Kafka receives key and value; a batch repeated after a failure arrives there
-    twice, under new offsets.
+    Every record carries its origin in headers. A folder gets a sub-folder per batch,
+    which a repeated batch replaces. In Kafka a batch that is repeated after a failure
+    arrives twice, under new offsets; readers know its records by their origin.
     """
+    out = records.withColumn("headers", origin_headers())
     if topic.is_kafka:
-        write_records(records, topic)
+        write_records(out, topic)
     else:
-        out = records.select([F.col(c.name).cast("string" if topic.fmt == "json" and c.name in ("key", "value") else c.dataType) for c in ARCHIVE_SCHEMA])
-        writer = out.write.mode("overwrite").format(topic.fmt)
+        schema = TEXT_ARCHIVE_SCHEMA if topic.fmt == "json" else ARCHIVE_SCHEMA
+        writer = out.select([F.col(c.name).cast(c.dataType) for c in schema]).write.mode("overwrite").format(topic.fmt)
         if topic.fmt == "json":
             writer = writer.options(**RECORD_JSON_OPTIONS)
         writer.save(f"{topic.path}/batch_id={batch_id}")

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatsieve.sources.topic import RECORD_KEY
+from chatsieve.streaming.offsets import known_offsets, offset_ranges, without_known
+from chatsieve.streaming.runs import RunTable
 
 BATCH_COLUMN = "batch_id"
 # Events are echoed as JSON lines with every field, nulls included.
@@ -53,19 +55,25 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def store_new_records(records: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Stores the records of a micro-batch that no other batch holds, and returns them.
+    """Stores the records of a micro-batch that no earlier batch holds, and returns them.
 
-    A record is known by (topic, partition, offset). There is no time limit:
-    a record that arrives years late is new, and a copy is found however old the
-    first one is. Of the earlier batches only the offsets between the lowest and
-    highest of this one are read.
+    A record is known by (topic, partition, offset). The offsets of earlier batches
+    are kept beside the records as merged ranges, of which only those near this
+    batch's own are read, so a batch costs the same in a new stream and in an old one.
+    There is no time limit: a record that arrives years late is new, and a copy is
+    found however old the first one is.
     """
     spark = records.sparkSession
-    lowest, highest = records.agg(F.min("offset"), F.max("offset")).first()
-    others = read_batches(spark, path, records.schema).where(F.col(BATCH_COLUMN) != batch_id)
-    known = others.where(F.col("offset").between(lowest, highest)).select(*RECORD_KEY)
-    write_batch(records.dropDuplicates(RECORD_KEY).join(known, RECORD_KEY, "left_anti"), path, batch_id)
-    return read_one_batch(spark, path, batch_id)
+    log = known_offsets(f"{path}_offsets")
+    new = records.dropDuplicates(RECORD_KEY)
+    if batch_id:
+        lowest, highest = records.agg(F.min("offset"), F.max("offset")).first()
+        near = (F.col("last_offset") >= lowest) & (F.col("first_offset") <= highest)
+        new = without_known(new, log.rows(spark, batch_id).where(near))
+    write_batch(new, path, batch_id)
+    stored = read_one_batch(spark, path, batch_id)
+    log.write(offset_ranges(stored), batch_id)
+    return stored
 
 
 def read_one_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
@@ -81,15 +89,13 @@ def read_latest_batch(spark: SparkSession, path: str, schema: T.StructType, befo
     return batches.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
 
 
-def add_to_totals(counts: DataFrame, key: list[str], path: str, batch_id: int) -> None:
-    """Adds the counts of one micro-batch to the running totals per ``key``.
+def running_totals(path: str, schema: T.StructType, key: list[str]) -> RunTable:
+    """A table at ``path`` that adds up the counts of all micro-batches per ``key``."""
 
-    Every batch writes the totals up to itself, from those of the batch before
-    it, so a replayed batch counts once.
-    """
-    before = read_latest_batch(counts.sparkSession, path, counts.schema, batch_id)
-    sums = [F.sum(c).alias(c) for c in counts.columns if c not in key]
-    write_batch(counts.unionByName(before).groupBy(*key).agg(*sums), path, batch_id)
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in schema.names if c not in key])
+
+    return RunTable(path, schema, merge)
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:

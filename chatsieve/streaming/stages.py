@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from chatsieve.operators.scoring import score_keyed_rows
 from chatsieve.sources import topic as tp
 from chatsieve.streaming import sinks
 
+if TYPE_CHECKING:
+    from chatsieve.streaming.versions import VersionedLookups
+
 Clock = Callable[[], dt.datetime]
 
 PASS_THROUGH = ["partition", "offset", "id", "network_type", "user_id", "user_name", "chat_id", "chat_name", "created_at"]
@@ -93,7 +97,8 @@ class Lookups:
     """The tables the stages consult, loaded once per job.
 
     ``words_by_language`` is None for word lists too large to stand inside an
-    expression; messages then meet the ``lexicon`` in a join.
+    expression; messages then meet the ``lexicon`` in a join. ``weights_version`` is
+    set where the weights are one of several versions.
     """
 
     lexicon: DataFrame
@@ -102,6 +107,7 @@ class Lookups:
     glossary: DataFrame
     stop_words: list[str]
     weights: DataFrame
+    weights_version: int | None = None
 
     @classmethod
     def load(cls, lexicon: DataFrame, memory: DataFrame, glossary: DataFrame, stop_words: list[str], weights: DataFrame) -> Lookups:
@@ -137,8 +143,10 @@ def prepare_batch(translated: DataFrame, lookups: Lookups, now: dt.datetime) ->
 
 
 def score_batch(prepared: DataFrame, lookups: Lookups, now: dt.datetime) -> DataFrame:
-    """Prepared -> Processed: probability rounded to 3 places and the flag."""
+    """Prepared -> Processed: probability rounded to 3 places and the flag, and the version of the weights if they have one."""
     scored = score_keyed_rows(prepared, lookups.weights, tp.RECORD_KEY)
+    if lookups.weights_version is not None:
+        scored = scored.withColumn("weights_version", F.lit(lookups.weights_version))
     return scored.drop("probability").withColumn("processed_at", _stamp(now))
 
 
@@ -203,7 +211,8 @@ def run_stage(
     source: tp.Topic,
     target: tp.Topic,
     work: str,
-    stage: Callable[[DataFrame, dt.datetime], DataFrame],
+    lookups: Lookups | VersionedLookups,
+    stage: Callable[[DataFrame, Lookups, dt.datetime], DataFrame],
     fields: tuple[list[str], list[str]],
     *,
     clock: Clock = utc_now,
@@ -213,34 +222,37 @@ def run_stage(
     """Runs ``stage`` as a stream from one topic to another.
 
     ``fields`` are those of the JSON values read and written. Records that the
-    stage cannot process go to ``<work>/rejects``, with a reason.
+    stage cannot process go to ``<work>/rejects``, with a reason. Versioned lookups
+    are chosen anew for every micro-batch.
     """
     read, written = fields
 
     def each(records: DataFrame, batch_id: int) -> None:
         sinks.write_batch(tp.rejected_records(records, read), f"{work}/rejects", batch_id)
-        messages = stage(tp.decode_messages(records, require_text=True, fields=read), clock())
-        tp.write_record_batch(encoded_records(messages, written), target, batch_id)
+        own = lookups if isinstance(lookups, Lookups) else lookups.for_batch(spark, work, batch_id)
+        messages = stage(tp.decode_messages(records, require_text=True, fields=read), own, clock())
+        version = [c for c in messages.columns if c == "weights_version"]
+        tp.write_record_batch(encoded_records(messages, [*written, *version]), target, batch_id)
 
     return for_new_records(spark, source, work, each, available_now=available_now, **limits)
 
 
-def run_translate(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, lookups: Lookups, **options):
+def run_translate(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, lookups: Lookups | VersionedLookups, **options):
     """Raw topic to Translated topic."""
     fields = (tp.RAW_FIELDS, TRANSLATED_FIELDS)
-    return run_stage(spark, source, target, work, lambda batch, now: translate_batch(batch, lookups, now), fields, **options)
+    return run_stage(spark, source, target, work, lookups, translate_batch, fields, **options)
 
 
-def run_prepare(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, lookups: Lookups, **options):
+def run_prepare(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, lookups: Lookups | VersionedLookups, **options):
     """Translated topic to Prepared topic."""
     fields = (TRANSLATED_FIELDS, PREPARED_FIELDS)
-    return run_stage(spark, source, target, work, lambda batch, now: prepare_batch(batch, lookups, now), fields, **options)
+    return run_stage(spark, source, target, work, lookups, prepare_batch, fields, **options)
 
 
-def run_score(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, lookups: Lookups, **options):
+def run_score(spark: SparkSession, source: tp.Topic, target: tp.Topic, work: str, lookups: Lookups | VersionedLookups, **options):
     """Prepared topic to Processed topic."""
     fields = (PREPARED_FIELDS, PROCESSED_FIELDS)
-    return run_stage(spark, source, target, work, lambda batch, now: score_batch(batch, lookups, now), fields, **options)
+    return run_stage(spark, source, target, work, lookups, score_batch, fields, **options)
 
 
 def topic_messages(spark: SparkSession, topic: tp.Topic, fields: list[str]) -> DataFrame:

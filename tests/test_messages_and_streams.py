@@ -46,6 +46,7 @@ def test_decode_rejects_and_types(spark):
 def test_only_one_whole_json_object_is_a_message(spark):
     # Deliberately broken values, made up for the test.
     broken = ["{'id': 1}", '{"id": 1} trailing', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}', '{"id": 1}] {}', '{"id": NaN}', "", " ", "null", "{"]
+    broken += ['{"id": 1},"x": 1', '{"id": 1, "text": "a"},"object":{"text": "b"}', '{"id": 1}]', '{"id": 1},"closed": true}', '{"id": 1},{}]', '{"id": 1},']
     whole = ['{"id": 1}', ' {"id": 1, "text": "}{"} \n', "{}"]
     recs = _records(spark, broken + whole)
     good = list(range(len(broken), len(broken + whole)))

@@ -10,6 +10,7 @@ from chatsieve.plans import rescore_jobs, stream_jobs
 from chatsieve.sources import topic as tp
 from chatsieve.sources.tables import raw_topic
 from chatsieve.streaming import stages as st
+from chatsieve.streaming.versions import VersionedLookups, put_into_use
 
 STAMPS = ("translated_at", "prepared_at", "processed_at")
 
@@ -147,3 +148,39 @@ def test_word_lists_too_large_to_inline_give_the_same_languages(spark, folder, l
     joined = st.Lookups(lookups.lexicon, None, lookups.memory, lookups.glossary, lookups.stop_words, lookups.weights)
     columns = [*tp.RECORD_KEY, "language"]
     assert rows(joined.with_language(messages).select(columns)) == rows(lookups.with_language(messages).select(columns))
+
+
+def test_records_written_twice_under_new_offsets_are_processed_once(spark, folder, lookups, tmp_path):
+    source, run = raw_topic(folder), f"{tmp_path}/run"
+    once = stream_jobs.run_stages(spark, source, run, lookups, "processed")
+    expected = rows(stream_jobs.deliveries(spark, once).withColumn("deliveries", F.lit(2)))
+    for name, stage in stream_jobs.STAGES.items():
+        target = stream_jobs.stage_topic(f"{tmp_path}/again", name)
+        stage(spark, source, target, f"{tmp_path}/again/{name}", lookups)
+        source = tp.written_batches(target)
+        batch = spark.read.schema(tp.TEXT_ARCHIVE_SCHEMA).options(**tp.RECORD_JSON_OPTIONS).json(f"{target.path}/batch_id=0")
+        moved = batch.withColumns({"offset": F.col("offset") + 1_000_000, "topic": F.lit("other")})
+        moved.write.options(**tp.RECORD_JSON_OPTIONS).json(f"{target.path}/batch_id=7")
+    assert rows(stream_jobs.deliveries(spark, source)) == expected
+
+
+def test_weights_and_memory_put_into_use_reach_the_next_batch_only(spark, folder, lookups, tmp_path):
+    # Made-up weights: version 1 flags nothing, version 2 flags everything.
+    weights, memory, work = (f"{tmp_path}/{name}" for name in ("weights", "memory", "work"))
+    versioned = VersionedLookups(lookups, weights, memory)
+    for bias in (-9.0, 9.0):
+        put_into_use(spark.createDataFrame([("<bias>", bias)], "term string, weight double"), weights)
+        if bias < 0:
+            assert versioned.for_batch(spark, work, 0).memory is lookups.memory
+            put_into_use(lookups.memory.limit(3), memory)
+    assert [versioned.for_batch(spark, work, n).weights_version for n in (0, 1, 0)] == [1, 2, 1]
+    assert versioned.for_batch(spark, work, 1).memory.count() == 3
+    # A version that is still being written is not picked.
+    os.makedirs(f"{weights}/batch_id=3")
+    assert versioned.for_batch(spark, work, 2).weights_version == 2
+
+    prepared = stream_jobs.run_stages(spark, raw_topic(folder), f"{tmp_path}/run", lookups, "prepared")
+    target = stream_jobs.stage_topic(f"{tmp_path}/run", "scored")
+    st.run_score(spark, prepared, target, f"{tmp_path}/run/scored", versioned)
+    scored = st.topic_messages(spark, tp.written_batches(target), ["weights_version", "is_propaganda"])
+    assert {(r.weights_version, r.is_propaganda) for r in scored.collect()} == {(2, True)}
