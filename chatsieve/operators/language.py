@@ -12,6 +12,7 @@ earlier renderings first, then a word-by-word glossary.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,8 +104,13 @@ def best_memory(memory: DataFrame) -> DataFrame:
     return memory.groupBy("language", "text").agg(pick.alias("translation"))
 
 
-def translate_pairs(pairs: DataFrame, memory: DataFrame, glossary: DataFrame) -> DataFrame:
-    """English renderings of distinct ``(language, text)`` pairs.
+def pair_key(text: str = "text") -> list[Column]:
+    """128 hash bits that stand for a (language, text) pair."""
+    return [F.xxhash64("language", text).alias("_k1"), F.xxhash64(F.lit("pair"), "language", text).alias("_k2")]
+
+
+def translate_pairs(pairs: DataFrame, memory: DataFrame, glossary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """English renderings of distinct ``(language, text)`` pairs, with the columns of their :func:`pair_key` in ``keep``.
 
     ``status`` is ``english`` (passed through), ``memory``, ``glossary`` or
     ``none`` (text kept as it is).
@@ -128,8 +134,7 @@ def translate_pairs(pairs: DataFrame, memory: DataFrame, glossary: DataFrame) ->
     items = F.when(needs_glossary, F.concat(F.array(header), words)).otherwise(F.array(header))
     flat = remembered.select(
         "language",
-        F.xxhash64("language", "text").alias("_k1"),
-        F.xxhash64(F.lit("pair"), "language", "text").alias("_k2"),
+        *pair_key(),
         F.explode(items).alias("_it"),
     ).select("language", "_k1", "_k2", "_it.pos", "_it.word", "_it.memory")
     gl = glossary.select(
@@ -162,7 +167,7 @@ def translate_pairs(pairs: DataFrame, memory: DataFrame, glossary: DataFrame) ->
         .when(F.col("_replaced") > 0, F.col("_glossed"))
         .otherwise(F.col("text"))
     )
-    return rebuilt.select("language", "text", translation.alias("translation"), status.alias("status"))
+    return rebuilt.select(*keep, "language", "text", translation.alias("translation"), status.alias("status"))
 
 
 def translate_messages(messages: DataFrame, memory: DataFrame, glossary: DataFrame, text: str = "text") -> DataFrame:
@@ -172,13 +177,13 @@ def translate_messages(messages: DataFrame, memory: DataFrame, glossary: DataFra
     repeated and republished texts cost one lookup.
     """
     pairs = messages.select("language", F.col(text).alias("text"))
-    done = translate_pairs(pairs, memory, glossary).withColumnRenamed("text", "_orig")
-    joined = messages.withColumnRenamed(text, "_orig").join(done, ["language", "_orig"], "left")
+    done = translate_pairs(pairs, memory, glossary, keep=["_k1", "_k2"]).drop("language", "text")
+    joined = messages.select("*", *pair_key(text)).join(done, ["_k1", "_k2"], "left")
     return (
-        joined.withColumn("original_text", F.col("_orig"))
-        .withColumn(text, F.coalesce("translation", "_orig"))
+        joined.withColumn("original_text", F.col(text))
+        .withColumn(text, F.coalesce("translation", text))
         .withColumnRenamed("status", "translation_status")
-        .drop("_orig", "translation")
+        .drop("_k1", "_k2", "translation")
     )
 
 

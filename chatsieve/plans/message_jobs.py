@@ -328,7 +328,7 @@ WITH {DECODED_RECORDS_CTE}
 SELECT "partition", "offset", key, id, network_type, user_id, user_name, chat_id, chat_name, text, created_at FROM dec
 """
 
-_MESSAGE_CLEANING = f"""
+MESSAGE_CLEANING_CTE = f"""
 m1 AS (SELECT src, lower(CASE WHEN starts_with(src, '"') THEN substr(src, 2, greatest(length(src) - 3, 0)) ELSE src END) AS x FROM m0),
 m2 AS (SELECT src, replace(replace(regexp_replace(x, 'http{_NON_WS}*', '', 'g'), chr(10), ''), '&nbsp;', '') AS x FROM m1),
 m3 AS (SELECT src, replace(replace(replace(translate(x, chr(160) || chr(8203), '  '), '""', '"'), '/', ''), '...', '') AS x FROM m2),
@@ -338,7 +338,7 @@ m6 AS (SELECT src, regexp_replace(regexp_replace(x, '{_EMOJI}', '', 'g'), '^{_WS
 """
 
 MESSAGE_CLEANING_SQL = f"""
-WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING}
+WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {MESSAGE_CLEANING_CTE}
 SELECT src AS text, x AS normalized FROM m6
 """
 
@@ -361,7 +361,7 @@ FROM t LEFT JOIN best ON t.text = best.text
 """
 
 TEXT_SCORES_SQL = f"""
-WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING},
+WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {MESSAGE_CLEANING_CTE},
 n AS (SELECT DISTINCT x AS text FROM m6),
 tok AS (SELECT text, unnest(regexp_split_to_array(text, '{_WS}+')) AS term FROM n),
 z AS (SELECT tok.text, sum(w.weight) AS s FROM tok JOIN model_weights w ON tok.term = w.term AND w.term <> '<bias>' GROUP BY tok.text),
@@ -371,7 +371,7 @@ SELECT text, probability, round_even(probability, 3) AS propaganda, probability
 """
 
 CROSS_CHAT_TEXTS_SQL = f"""
-WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING}
+WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {MESSAGE_CLEANING_CTE}
 SELECT m6.x AS normalized, count(DISTINCT dec.chat_id) AS chats, count(*) AS messages, min(dec.created_at) AS first_seen
 FROM dec JOIN m6 ON dec.text = m6.src
 WHERE m6.x <> ''
@@ -458,7 +458,7 @@ SELECT p.language, count(*) AS messages FROM dec JOIN pairs p ON dec.text = p.te
 # same key carry the same value here, so all but the time stamps are fixed.
 SCORED_INDEX_CTE = f"""
 {DECODED_RECORDS_CTE}, {_TRANSLATION_CTE},
-m0 AS (SELECT DISTINCT translation AS src FROM translated), {_MESSAGE_CLEANING},
+m0 AS (SELECT DISTINCT translation AS src FROM translated), {MESSAGE_CLEANING_CTE},
 terms AS (SELECT src, unnest(regexp_split_to_array(x, '{_WS}+')) AS term FROM m6),
 z AS (SELECT terms.src, sum(w.weight) AS s FROM terms JOIN model_weights w ON terms.term = w.term AND w.term <> '<bias>'
       GROUP BY terms.src),
@@ -474,7 +474,7 @@ idx AS (SELECT * FROM ranked WHERE rn = 1)
 """
 
 TEXT_SPREAD_SQL = f"""
-WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {_MESSAGE_CLEANING},
+WITH {DECODED_RECORDS_CTE}, m0 AS (SELECT DISTINCT text AS src FROM dec WHERE text IS NOT NULL), {MESSAGE_CLEANING_CTE},
 per_chat AS (
   SELECT m6.x AS normalized, dec.network_type, dec.chat_id, min(dec.created_at) AS first_seen, count(*) AS messages
   FROM dec JOIN m6 ON dec.text = m6.src

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "raw_messages", "chat_updates", "channel_posts", "dump_lines", "corpus_lines", "corpora",
-    "translation_progress", "translation_memory", "word_lists", "glossary", "synonyms", "model_weights",
+    "translation_progress", "translation_memory", "word_lists", "glossary", "synonyms", "model_weights", "message_verdicts",
 )
 
 

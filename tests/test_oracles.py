@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from chatsieve.plans import corpus_jobs, message_jobs, news_jobs, report_jobs, stream_jobs, thread_jobs
+from chatsieve.plans import corpus_jobs, echo_jobs, message_jobs, news_jobs, report_jobs, stream_jobs, thread_jobs, verdict_jobs
 from oracle import compare_frames, duck
 
 CASES = [
@@ -34,6 +34,10 @@ CASES = [
     (report_jobs.score_drift_by_day, report_jobs.SCORE_DRIFT_SQL),
     (report_jobs.explain_flagged_messages, report_jobs.FLAGGED_TERMS_SQL),
     (thread_jobs.flagged_reply_threads, thread_jobs.REPLY_THREADS_SQL),
+    (verdict_jobs.settle_verdicts, verdict_jobs.SETTLED_VERDICTS_SQL),
+    (verdict_jobs.evaluate_on_verdicts, verdict_jobs.LANGUAGE_AGREEMENT_SQL),
+    (verdict_jobs.pick_flag_threshold, verdict_jobs.FLAG_THRESHOLDS_SQL),
+    (echo_jobs.news_echoes_in_chats, echo_jobs.NEWS_ECHOES_SQL),
     (news_jobs.normalize_news_text, news_jobs.NEWS_CLEANING_SQL),
     (news_jobs.select_channel_history, news_jobs.CHANNEL_HISTORY_SQL),
     (news_jobs.filter_posts, news_jobs.USABLE_POSTS_SQL),
