@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from chatsieve.functions.text import normalize_message_text, split_words
 from chatsieve.operators import augment as aug
+from chatsieve.operators import dense
 from chatsieve.operators import model as ml
 from chatsieve.operators.language import translate_messages
 from chatsieve.operators.scoring import BIAS_TERM
@@ -102,6 +103,28 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(spark.read.parquet(f"{path}_predictions"), ["file", "line_no"])
 
 
+def train_hidden_layer_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains a hidden layer on frozen dense vectors of the texts and predicts the validation documents.
+
+    Encoder and classifier are saved as one pipeline; log loss and accuracy per split
+    and the report per class on the validation documents are written beside it.
+    """
+    run = new_run_dir(spark, "train_hidden_layer_classifier")
+    docs = materialize(split_documents(spark, data_dir), "train_hidden_layer_classifier", "documents")
+    encoder = dense.text_encoder().fit(docs)
+    encoded = dense.encode(encoder, docs)
+    model = dense.fit_hidden_layer(encoded.where("split = 'train'"))
+    PipelineModel([*encoder.stages, model]).write().save(f"{run}/model")
+    scored = dense.predict_vectors(model, encoded).withColumn("has_vector", F.col("vector").isNotNull()).drop("vector")
+    scored.write.parquet(f"{run}/predictions")
+    scored = spark.read.parquet(f"{run}/predictions")
+    rated = scored.where("has_vector")
+    ml.split_metrics(rated).write.parquet(f"{run}/metrics")
+    ml.classification_report(rated.where("split = 'validation'")).write.parquet(f"{run}/report")
+    columns = ["file", "line_no", F.col("target").cast("int"), "has_vector", "probability", "prediction"]
+    return scored.where("split = 'validation'").select(columns)
+
+
 WEIGHTS = T.StructType([T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType())])
 
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.operators.scoring import THRESHOLD
-from chatsieve.plans.common import read_table
+from chatsieve.functions.text import normalize_message_text
+from chatsieve.operators import model as ml
+from chatsieve.operators.scoring import THRESHOLD, score_keyed_rows
+from chatsieve.plans.common import materialize, read_table
+from chatsieve.plans.corpus_jobs import labelled_corpus
 from chatsieve.plans.message_jobs import SCORED_INDEX_CTE
 from chatsieve.plans.stream_jobs import index_rows
+from chatsieve.session import new_run_dir
 
 MESSAGE = ["network_type", "chat_id", "message_id"]
 
@@ -84,6 +88,37 @@ def pick_flag_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_choice(judged_messages(index_rows(spark, data_dir), read_table(spark, data_dir, "message_verdicts")))
 
 
+HELD_OUT_PERCENT = 20
+
+
+def held_out(text: str = "text") -> Column:
+    """A fixed fifth of all texts, so that no text is both learned from and tested on."""
+    number = F.conv(F.substring(F.md5(F.concat(F.lit("42/"), F.col(text)).cast("binary")), 1, 8), 16, 10)
+    return number.cast("long") % 100 < HELD_OUT_PERCENT
+
+
+def retrain_on_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains a scorer on the labelled corpus and judged messages, and tests it on judged messages held back.
+
+    The model and the reports of the old and the new scorer are saved side by side; the
+    weights in use stay as they are.
+    """
+    run = new_run_dir(spark, "retrain_on_verdicts")
+    judged = judged_messages(index_rows(spark, data_dir), read_table(spark, data_dir, "message_verdicts"))
+    judged = judged.select("id", *MESSAGE, "text", F.col("label").cast("int").alias("target"), held_out().alias("held_out"))
+    judged = materialize(judged, "retrain_on_verdicts", "judged")
+    corpus = labelled_corpus(spark, data_dir).select("target", normalize_message_text("text").alias("text")).where(~held_out())
+    model = ml.train(judged.where("NOT held_out").select("target", "text").unionByName(corpus))
+    model.write().save(f"{run}/model")
+    tested = score_keyed_rows(judged.where("held_out"), read_table(spark, data_dir, "model_weights"), ["id"]).drop("propaganda")
+    tested = ml.predict(model, tested.withColumnsRenamed({"probability": "old_probability", "is_propaganda": "old_flag"}))
+    tested.write.parquet(f"{run}/predictions")
+    tested = spark.read.parquet(f"{run}/predictions")
+    for scorer, prediction in (("old", F.col("old_flag").cast("int")), ("new", F.col("prediction"))):
+        ml.classification_report(tested.withColumn("prediction", prediction)).write.parquet(f"{run}/report/scorer={scorer}")
+    return tested.select(*MESSAGE, "target", "old_probability", "probability", "prediction")
+
+
 # DuckDB SQL over the tables as views, stating the labels above.
 SETTLED_VERDICTS_SQL = """
 WITH last AS (

@@ -4,8 +4,11 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 
 from chatsieve.functions.text import normalize_message_text
+from chatsieve.operators import dense
 from chatsieve.plans import corpus_jobs, model_jobs, report_jobs, stream_jobs
 from chatsieve.streaming import sinks
 
@@ -59,3 +62,28 @@ def test_flags_of_texts_with_a_known_label(spark, folder):
             expected[r.language, *targets[r.text], r.is_propaganda].append(r.propaganda)
     got = {tuple(r)[:3]: tuple(r)[3:] for r in report_jobs.evaluate_on_known_texts(spark, folder).collect()}
     assert got == {k: (len(v), pytest.approx(sum(v) / len(v))) for k, v in expected.items()}
+
+
+def test_hidden_layer_on_supplied_vectors(spark, data_root, tmp_path):
+    rows = model_jobs.train_hidden_layer_classifier(spark, os.path.join(data_root, "sf0.1")).collect()
+    known = [r for r in rows if r.has_vector]
+    accuracy = sum(r.prediction == r.target for r in known) / len(known)
+    assert accuracy >= 0.8 and accuracy > max(Counter(r.target for r in known).values()) / len(known)
+    assert all(r.probability is None and r.prediction is None for r in rows if not r.has_vector)
+    # Any column of numbers will do, with documents that have none.
+    docs = spark.createDataFrame([(i % 2, None if i == 7 else [float(i % 2), 1.0]) for i in range(40)], "target int, own array<float>")
+    found = dense.predict_vectors(dense.fit_hidden_layer(docs, "own"), docs, "own").collect()
+    assert [r.prediction for r in found if r.own] == [r.target for r in found if r.own]
+    assert [r.probability for r in found if not r.own] == [None]
+
+
+def test_saved_encoder_and_hidden_layer_give_the_same_scores(spark, tmp_path):
+    docs = spark.createDataFrame([(i % 2, f"word{i % 2} and {i}") for i in range(40)] + [(1, "https://x.y")], "target int, text string")
+    encoder = dense.text_encoder(16).fit(docs)
+    encoded = dense.encode(encoder, docs)
+    model = dense.fit_hidden_layer(encoded)
+    assert encoded.where("vector IS NULL").count() == 1
+    PipelineModel([*encoder.stages, model]).write().save(f"{tmp_path}/model")
+    again = PipelineModel.load(f"{tmp_path}/model").transform(docs).select("text", vector_to_array("probability")[1].alias("p"))
+    scores = {r.text: r.p for r in again.collect()}
+    assert all(r.probability == pytest.approx(scores[r.text]) for r in dense.predict_vectors(model, encoded).collect() if r.vector)
