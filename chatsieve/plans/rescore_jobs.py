@@ -8,19 +8,8 @@ from pyspark.sql import functions as F
 from chatsieve.operators.scoring import score_keyed_rows
 from chatsieve.plans.common import materialize
 from chatsieve.plans.model_jobs import fit_weights, split_documents
-from chatsieve.plans.stream_jobs import (
-    GENERATION_COLUMN,
-    current_index,
-    generation_path,
-    generation_weights_path,
-    index_generation,
-    run_message_chain,
-)
+from chatsieve.plans.stream_jobs import current_index, generation_weights_path, index_generation, open_generation, run_message_chain
 from chatsieve.session import new_run_dir
-from chatsieve.streaming import sinks
-
-# The batch of a generation that holds its rescored rows; batches of the stream start at 0.
-BEFORE_STREAM = -1
 
 
 def rescore(spark: SparkSession, index_path: str, weights: DataFrame) -> DataFrame:
@@ -33,11 +22,11 @@ def rescore(spark: SparkSession, index_path: str, weights: DataFrame) -> DataFra
     generation = index_generation(spark, index_path) + 1
     kept_weights = generation_weights_path(index_path, generation)
     weights.write.mode("overwrite").parquet(kept_weights)
-    current = current_index(spark, index_path).drop(GENERATION_COLUMN)
+    current = current_index(spark, index_path)
     renamed = current.withColumnsRenamed({"propaganda": "old_propaganda", "is_propaganda": "old_is_propaganda"})
     scored = score_keyed_rows(renamed, spark.read.parquet(kept_weights), ["id"]).drop("probability", "old_propaganda")
     updated = materialize(scored, "rescore")
-    sinks.write_batch(updated.drop("old_is_propaganda"), generation_path(index_path, generation), BEFORE_STREAM)
+    open_generation(spark, index_path, updated)
     return updated.select(
         "id",
         "propaganda",

@@ -23,6 +23,7 @@ from chatsieve.sources import topic as tp
 from chatsieve.sources.tables import language_lexicon, raw_topic
 from chatsieve.streaming import sinks
 from chatsieve.streaming import stages as st
+from chatsieve.streaming.files import Folder
 from chatsieve.streaming.offsets import gaps_before, known_offsets
 from chatsieve.streaming.runs import RunTable
 
@@ -101,15 +102,16 @@ def deliveries(spark: SparkSession, processed: tp.Topic) -> DataFrame:
     return messages.select(*[F.col(c).alias(f"origin_{c}") for c in origin], "deliveries", *fields)
 
 
-# The index is a batch table per generation. Rescoring opens a new generation, which
-# ranks above the ones before it; the stream goes on in the newest one.
+# The index is a table of merged runs per generation. Rescoring writes every message anew
+# into the next generation, in which the stream then goes on.
 GENERATION_COLUMN = "generation"
 INDEX_KEY = ["id"]
-INDEX_ORDER = [GENERATION_COLUMN, "timestamp", "partition", "offset"]
-
-
-def generation_path(index: str, generation: int) -> str:
-    return f"{index}/{GENERATION_COLUMN}={generation}"
+INDEX_ORDER = ["timestamp", "partition", "offset"]
+_INDEX_TYPES = {"partition": "int", "offset": "long", "propaganda": "double", "is_propaganda": "boolean", "text_words": "array<string>"}
+_INDEX_TYPES |= dict.fromkeys(["timestamp", "created_at", "translated_at", "prepared_at", "processed_at"], "timestamp")
+INDEX_FIELDS = [*st.CARRIED, *st.PREPARED_COLUMNS, "propaganda", "is_propaganda", "processed_at"]
+INDEX_SCHEMA = ", ".join(f"`{c}` {_INDEX_TYPES.get(c, 'string')}" for c in INDEX_FIELDS)
+INDEX_START = T.StructType([T.StructField("start", T.IntegerType())])
 
 
 def generation_weights_path(index: str, generation: int) -> str:
@@ -118,9 +120,34 @@ def generation_weights_path(index: str, generation: int) -> str:
 
 
 def index_generation(spark: SparkSession, index: str) -> int:
-    """The newest generation of an index, 0 for a new one."""
-    generation = T.StructType([T.StructField(GENERATION_COLUMN, T.IntegerType())])
-    return sinks.read_batches(spark, index, generation).agg(F.max(GENERATION_COLUMN)).first()[0] or 0
+    """The newest complete generation of an index, 0 for a new one."""
+    starts = Folder(spark, f"{index}_starts")
+    numbers = [int(name.partition("=")[2]) for name in starts.names() if starts.complete(name)]
+    return max(numbers, default=0)
+
+
+def index_table(index: str, generation: int) -> RunTable:
+    """The messages of one generation, the last published copy of each id."""
+    return RunTable(f"{index}/{GENERATION_COLUMN}={generation}", INDEX_SCHEMA, lambda rows: sinks.latest_per_key(rows, INDEX_KEY, INDEX_ORDER))
+
+
+def index_start(spark: SparkSession, index: str, generation: int) -> int:
+    """The batch of the stream that is the first in a generation's table."""
+    return spark.read.schema(INDEX_START).parquet(f"{index}_starts/{GENERATION_COLUMN}={generation}").first()[0] if generation else 0
+
+
+def open_generation(spark: SparkSession, index: str, messages: DataFrame) -> None:
+    """Starts the next generation of an index with all its ``messages``.
+
+    They take the place of two batches: the last one written, which the stream repeats
+    if it stopped before noting it as done, and the one before, which is never repeated.
+    """
+    generation = index_generation(spark, index)
+    start = index_start(spark, index, generation) + index_table(index, generation).batches(spark) - 2
+    table = index_table(index, generation + 1)
+    table.write(messages, 0)
+    table.write(messages.limit(0), 1)
+    spark.createDataFrame([(start,)], INDEX_START).write.mode("overwrite").parquet(f"{index}_starts/{GENERATION_COLUMN}={generation + 1}")
 
 
 def run_message_chain(
@@ -148,15 +175,15 @@ def run_message_chain(
     if weights is None and generation:
         weights = spark.read.parquet(generation_weights_path(paths["index"], generation))
     lk = lookups(spark, data_dir, weights)
-    index = generation_path(paths["index"], generation)
+    index, start = index_table(paths["index"], generation), index_start(spark, paths["index"], generation)
 
     def each(records: DataFrame, batch_id: int) -> None:
         now = st.utc_now()
         sinks.write_batch(tp.rejected_records(records), paths["rejects"], batch_id)
         messages = tp.decode_messages(records, require_text=True)
         processed = st.score_batch(st.prepare_batch(st.translate_batch(messages, lk, now), lk, now), lk, now)
-        sinks.write_batch(st.index_batch(processed), index, batch_id)
-        scored = sinks.read_one_batch(spark, index, batch_id)
+        index.write(processed, batch_id - start)
+        scored = index.batch(spark, batch_id - start)
         sinks.write_batch(scored.select(*st.PROCESSED_COLUMNS), paths["events"], batch_id, fmt="json")
 
     st.for_new_records(spark, source or raw_topic(data_dir), f"{run}/chain", each, **options)
@@ -164,8 +191,8 @@ def run_message_chain(
 
 
 def current_index(spark: SparkSession, path: str) -> DataFrame:
-    """One row per id, the last published copy of the newest generation, with its record columns."""
-    return sinks.latest_per_key(spark.read.parquet(path).drop(sinks.BATCH_COLUMN), INDEX_KEY, INDEX_ORDER)
+    """One row per id, the last published copy, with its record columns."""
+    return index_table(path, index_generation(spark, path)).current(spark)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

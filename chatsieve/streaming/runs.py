@@ -34,11 +34,15 @@ class RunTable:
     """
 
     path: str
-    schema: T.StructType
+    schema: T.StructType | str
     merge: Callable[[DataFrame], DataFrame]
     # Runs that this object wrote and has merged since, with the batch that merged them.
     _merged: dict[str, int] = field(default_factory=dict, compare=False)
 
+    @property
+    def columns(self) -> list[str]:
+        return (self.schema if isinstance(self.schema, T.StructType) else T.StructType.fromDDL(self.schema)).names
+
     def _run(self, first: int, size: int) -> str:
         return f"{self.path}/{first}-{first + size - 1}"
 
@@ -85,13 +89,13 @@ class RunTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Writes a batch, then merges the runs that it completes."""
         spark = rows.sparkSession
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self._run(batch, 1))
+        rows.select(self.columns).write.mode("overwrite").parquet(self._run(batch, 1))
         size = 1
         while (batch + 1) % (size * FAN) == 0:
             start = batch + 1 - size * FAN
             parts = [self._run(start + i * size, size) for i in range(FAN)]
             size *= FAN
-            self.merge(self._read(spark, parts)).select(self.schema.names).write.mode("overwrite").parquet(self._run(start, size))
+            self.merge(self._read(spark, parts)).select(self.columns).write.mode("overwrite").parquet(self._run(start, size))
             self._merged.update(dict.fromkeys(parts, batch))
 
     def drop_merged(self, spark: SparkSession, needed: int) -> int:

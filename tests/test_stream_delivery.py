@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatsieve.plans import rescore_jobs, stream_jobs
 from chatsieve.sources import topic as tp
@@ -143,6 +144,26 @@ def test_new_messages_after_rescoring_keep_the_latest_scores(spark, folder, grow
     assert scores.where("propaganda < 0.999").count() == 0
 
 
+def test_a_batch_repeated_after_rescoring_takes_its_own_place(spark, tmp_path):
+    index, fields = f"{tmp_path}/index", T.StructType.fromDDL(stream_jobs.INDEX_SCHEMA)
+
+    def message(id, offset, score):
+        values = {"id": id, "offset": offset, "partition": 0, "propaganda": score}
+        return spark.createDataFrame([tuple(values.get(f) for f in fields.names)], fields)
+
+    for batch in range(3):
+        stream_jobs.index_table(index, 0).write(message(f"m{batch}", batch, 0.1), batch)
+    for score in (0.2, 0.3):
+        stream_jobs.open_generation(spark, index, stream_jobs.current_index(spark, index).withColumn("propaganda", F.lit(score)))
+    generation = stream_jobs.index_generation(spark, index)
+    start = stream_jobs.index_start(spark, index, generation)
+    # The stream stopped before it noted batch 2 as done: it repeats that one, then goes on.
+    for batch in (2, 3):
+        stream_jobs.index_table(index, generation).write(message(f"m{batch}", batch, 0.3), batch - start)
+    found = sorted((r.id, r.propaganda) for r in stream_jobs.current_index(spark, index).collect())
+    assert found == [("m0", 0.3), ("m1", 0.3), ("m2", 0.3), ("m3", 0.3)]
+
+
 def test_word_lists_too_large_to_inline_give_the_same_languages(spark, folder, lookups):
     messages = tp.decode_messages(tp.read_records(spark, raw_topic(folder)), require_text=True)
     joined = st.Lookups(lookups.lexicon, None, lookups.memory, lookups.glossary, lookups.stop_words, lookups.weights)
