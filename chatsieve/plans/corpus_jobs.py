@@ -27,13 +27,11 @@ def line_documents(spark: SparkSession, data_dir: str, corpus: str | None = None
 def csv_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the CSV corpora.
 
-    The CSV lines are stored once before parsing and the records once after
-    it, so the line table is scanned once however often the parse and the
-    profiling jobs downstream read their input.
+    The raw records are stored once, so lines are put together once however
+    often the profiling jobs downstream read their input.
     """
     lines, corpora = _lines(spark, data_dir)
-    stored_lines = materialize(cs.csv_corpus_lines(lines, corpora), "csv_corpus", "lines")
-    return materialize(cs.parse_csv_lines(stored_lines), "csv_corpus", "records")
+    return cs.csv_column(materialize(cs.raw_csv_records(cs.csv_corpus_lines(lines, corpora)), "csv_corpus", "records"))
 
 
 def read_line_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

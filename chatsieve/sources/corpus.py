@@ -38,40 +38,30 @@ def corpora_of_format(corpora: DataFrame, fmt: str) -> DataFrame:
     return corpora.where(F.col("format") == fmt)
 
 
-def running_sum(df: DataFrame, group: str, order: str, value: str, out: str, *, inclusive: bool = True) -> DataFrame:
-    """Adds ``out``: the sum of ``value`` over earlier rows of the same group."""
-    return _running(df, group, order, value, out, inclusive, F.sum, lambda before, within: before + within)
+def running_sum(df: DataFrame, group: str, order: str, value: str, out: str) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` up to this row of its group, by the integer ``order`` column.
 
-
-def running_max(df: DataFrame, group: str, order: str, value: str, out: str, *, inclusive: bool = True) -> DataFrame:
-    """Adds ``out``: the greatest ``value`` (0 at least) among earlier rows of the same group."""
-    return _running(df, group, order, value, out, inclusive, F.max, F.greatest)
-
-
-def _running(df, group, order, value, out, inclusive, total, combine) -> DataFrame:
-    """Running totals of rows ordered by the integer ``order`` column.
-
-    Totals are taken within blocks of ``LINE_BLOCK`` consecutive positions and
+    Sums are taken within blocks of ``LINE_BLOCK`` consecutive positions and
     then combined with those of earlier blocks, so a group larger than one
     task's memory is still processed in parallel.
     """
-    blk = F.floor(F.col(order) / LINE_BLOCK)
-    with_blk = df.withColumn("_blk", blk)
-    totals = with_blk.groupBy(group, "_blk").agg(total(value).alias("_blk_total"))
-    w_blocks = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_blk_offset", F.coalesce(total("_blk_total").over(w_blocks), F.lit(0))).drop(
-        "_blk_total"
-    )
-    upper = Window.currentRow if inclusive else -1
-    w_rows = Window.partitionBy(group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
-    within = F.coalesce(total(value).over(w_rows), F.lit(0))
+    with_blk = df.withColumn("_blk", F.floor(F.col(order) / LINE_BLOCK))
+    totals = with_blk.groupBy(group, "_blk").agg(F.sum(value).alias("_blk_total"))
+    before = F.coalesce(F.sum("_blk_total").over(_earlier(group, order="_blk")), F.lit(0))
+    offsets = totals.select(group, "_blk", before.alias("_blk_offset"))
+    within = F.coalesce(F.sum(value).over(_earlier(group, "_blk", order=order, last=Window.currentRow)), F.lit(0))
     return (
         with_blk.join(offsets, [group, "_blk"], "inner")
-        .withColumn(out, combine(F.col("_blk_offset"), within))
+        .withColumn(out, F.col("_blk_offset") + within)
         .drop("_blk", "_blk_offset")
     )
 
 
+def _earlier(*group: str, order: str, last: int = -1):
+    """The rows of a group before this one (or up to ``last``)."""
+    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+
+
 def line_corpus(corpus_lines: DataFrame, corpora: DataFrame, corpus: str | None = None) -> DataFrame:
     """Documents of line corpora: one per line after the header, trimmed.
 
@@ -92,27 +82,55 @@ def csv_corpus_lines(corpus_lines: DataFrame, corpora: DataFrame) -> DataFrame:
     return join_small(corpus_lines, wanted, "corpus", "left_semi").select("file", "line_no", "line")
 
 
-def with_csv_state(lines: DataFrame) -> DataFrame:
-    """Adds whether each line starts and ends inside a quoted field: ``_inside``, ``_left_inside``.
+def _with_csv_states(rows: DataFrame, *group: str, order: str) -> DataFrame:
+    """Adds ``_if_out`` and ``_if_in``: whether a row starts inside a quoted field if its group starts outside or inside of one.
 
-    What a line does to that state depends on the line alone: it sets it,
-    keeps it or turns it over. The state before a line is therefore what the
-    last line that set it left, turned over once for every turning line since.
+    ``_out`` and ``_in`` say the same of the end of a row, given its start. So a
+    row sets the state, keeps it or turns it over; before a row stands what
+    the last setting row left, turned over once for every turning row since.
     """
-    from_outside = F.col("line").rlike(_LEFT_OPEN)
-    from_inside = F.concat(F.lit('"'), F.col("line")).rlike(_LEFT_OPEN)
-    lines = lines.withColumns({"_out": from_outside, "_in": from_inside})
-    lines = lines.withColumn("_turns", (F.col("_out") & ~F.col("_in")).cast("long"))
-    lines = running_sum(lines, "file", "line_no", "_turns", "_turned", inclusive=False)
-    # The position of a setting line, and in the last bit its state less the turns so far.
-    left = (F.col("_out").cast("long") + F.col("_turned")) % 2
-    lines = lines.withColumn("_sets", F.when(F.col("_out") == F.col("_in"), (F.col("line_no") + 1) * 2 + left))
-    lines = running_max(lines, "file", "line_no", "_sets", "_set", inclusive=False)
-    inside = (F.col("_set") + F.col("_turned")) % 2 == 1
-    return (
-        lines.withColumn("_inside", inside)
-        .withColumn("_left_inside", F.when(F.col("_inside"), F.col("_in")).otherwise(F.col("_out")))
-        .drop("_out", "_in", "_turns", "_turned", "_sets", "_set")
+    earlier = _earlier(*group, order=order)
+    turns = (F.col("_out") & ~F.col("_in")).cast("long")
+    rows = rows.withColumn("_turned", F.coalesce(F.sum(turns).over(earlier), F.lit(0)))
+    # A setting row's state, less the turns before it.
+    left = F.when(F.col("_out") == F.col("_in"), F.col("_out").cast("long") + F.col("_turned"))
+    rows = rows.withColumn("_set", F.last(left, ignorenulls=True).over(earlier))
+    states = {name: (F.coalesce("_set", F.lit(start)) + F.col("_turned")) % 2 == 1 for name, start in (("_if_out", 0), ("_if_in", 1))}
+    return rows.withColumns(states).drop("_turned", "_set")
+
+
+def with_csv_records(lines: DataFrame) -> DataFrame:
+    """Adds each line's record, counted from 0 in its file, and whether the line ends inside a quoted field: ``_record``, ``_open``.
+
+    Blocks of lines are read for both states that they may start in. One row
+    a block then tells the next blocks its end state and number of records.
+    """
+    lines = lines.withColumns(
+        {
+            "_blk": F.floor(F.col("line_no") / LINE_BLOCK),
+            "_out": F.col("line").rlike(_LEFT_OPEN),
+            "_in": F.concat(F.lit('"'), F.col("line")).rlike(_LEFT_OPEN),
+        }
+    )
+    lines = _with_csv_states(lines, "file", "_blk", order="line_no")
+    # A line that starts outside of a quoted field starts a record.
+    so_far = _earlier("file", "_blk", order="line_no", last=Window.currentRow)
+    kinds = ("_if_out", "_if_in")
+    lines = lines.withColumns({f"{k}_records": F.sum((~F.col(k)).cast("long")).over(so_far) for k in kinds})
+    lines = lines.withColumns({f"{k}_open": F.when(F.col(k), F.col("_in")).otherwise(F.col("_out")) for k in kinds})
+
+    ends = [F.max_by(f"{k}_open", "line_no").alias(end) for k, end in zip(kinds, ("_out", "_in"), strict=True)]
+    blocks = lines.groupBy("file", "_blk").agg(*ends, *(F.max(f"{k}_records").alias(f"{k}_total") for k in kinds))
+    blocks = _with_csv_states(blocks, "file", order="_blk").withColumnRenamed("_if_out", "_inside")
+    total = F.when(F.col("_inside"), F.col("_if_in_total")).otherwise(F.col("_if_out_total"))
+    before = F.coalesce(F.sum(total).over(_earlier("file", order="_blk")), F.lit(0))
+    blocks = blocks.select("file", "_blk", "_inside", before.alias("_before"))
+
+    def actual(suffix):
+        return F.when(F.col("_inside"), F.col(f"_if_in{suffix}")).otherwise(F.col(f"_if_out{suffix}"))
+
+    return lines.join(blocks, ["file", "_blk"]).select(
+        "file", "line_no", "line", (F.col("_before") + actual("_records") - 1).alias("_record"), actual("_open").alias("_open")
     )
 
 
@@ -123,35 +141,39 @@ def csv_field_text(field: F.Column) -> F.Column:
     return F.when(field.startswith('"'), F.concat(quoted, behind)).when(field != "", field)
 
 
-def parse_csv_lines(lines: DataFrame, field: str = "text") -> DataFrame:
-    """Records of CSV files given as ``(file, line_no, line)`` rows.
+def raw_csv_records(lines: DataFrame) -> DataFrame:
+    """``(file, record_no, raw)`` of CSV files given as ``(file, line_no, line)`` rows.
 
     A line continues the record before it when it starts inside a quoted
-    field. The first record of each file is the header; ``record_no`` counts
-    the data records from 1. ``text`` is the header's ``field`` column: null
-    for an unquoted empty field, otherwise exactly the field content. Lines
-    may end in a carriage return, which belongs to no field.
+    field. Record 0 of each file is its header. Lines may end in a carriage
+    return, which belongs to no field.
+    """
+    line = F.when(F.col("_open"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
+    pieces = F.array_sort(F.collect_list(F.struct("line_no", line.alias("line"))))
+    raw = F.array_join(F.transform(pieces, lambda s: s["line"]), "\n")
+    return with_csv_records(lines).groupBy("file", F.col("_record").alias("record_no")).agg(raw.alias("raw"))
+
 
-    ``lines`` is read several times (each running total takes block totals
-    first), so callers pass a stored table rather than a long plan.
+def csv_column(records: DataFrame, field: str = "text") -> DataFrame:
+    """``(file, record_no, text)``: the header's ``field`` column of raw CSV records.
+
+    ``text`` is null for an unquoted empty field, otherwise exactly the field
+    content. ``records`` is read once more for the headers, so callers pass a
+    stored table rather than a long plan.
     """
-    lines = with_csv_state(lines).withColumn("_starts", F.when(F.col("_inside"), 0).otherwise(1))
-    lines = running_sum(lines, "file", "line_no", "_starts", "_record", inclusive=True)
-    line = F.when(F.col("_left_inside"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
-    records = lines.groupBy("file", "_record").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", line.alias("line")))), lambda s: s["line"]), "\n"
-        ).alias("_raw")
-    )
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("_raw")), F.lit(f",({_FIELD})"), F.lit(1))
-    headers = records.where(F.col("_record") == 1).select(
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("raw")), F.lit(f",({_FIELD})"), F.lit(1))
+    headers = records.where(F.col("record_no") == 0).select(
         "file", F.array_position(F.transform(fields, csv_field_text), field).cast("int").alias("_pos")
     )
-    return join_small(records.where(F.col("_record") > 1), headers, "file", "inner").select(
-        "file",
-        (F.col("_record") - 1).cast("long").alias("record_no"),
-        csv_field_text(F.when(F.col("_pos") > 0, F.get(fields, F.col("_pos") - 1))).alias("text"),
+    found = join_small(records.where(F.col("record_no") > 0), headers, "file", "inner").select(
+        "file", "record_no", F.when(F.col("_pos") > 0, F.get(fields, F.col("_pos") - 1)).alias("_field")
     )
+    return found.select("file", "record_no", csv_field_text(F.col("_field")).alias("text"))
+
+
+def parse_csv_lines(lines: DataFrame, field: str = "text") -> DataFrame:
+    """The ``field`` column of CSV files given as ``(file, line_no, line)`` rows."""
+    return csv_column(raw_csv_records(lines), field)
 
 
 def csv_records(corpus_lines: DataFrame, corpora: DataFrame, field: str = "text") -> DataFrame:
