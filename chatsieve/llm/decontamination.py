@@ -4,7 +4,8 @@ An edit touches at most ``RUN`` of an item's runs of ``RUN`` words, so a copy wi
 few edits still holds many of these runs, nearly at their old distances. Every text
 is searched for the runs of all items; where enough of one item's runs lie together,
 an edit distance decides. No copy within the allowed edits is lost. Short items are
-searched for as a whole.
+searched for as a whole. Of runs that many items share, such as the opening of a
+question, each item leaves out as many as it can spare.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ EDITS = 0.2
 # Items are broadcast in blocks of this many, one block after the other.
 ITEM_BLOCK = 20_000
 TABLE_BITS = 22
+# Runs that more items share are left out where enough others remain.
+COMMON = 8
+# About this many shared runs are listed at a time.
+LISTED_RUNS = 1 << 20
 
 
 def closest_part(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -56,6 +61,8 @@ class BenchmarkItems:
         runs = np.where(short, self.sizes, RUN)
         # Runs that are left after the allowed edits.
         self.least = self.sizes - runs + 1 - runs * self.allowed
+        # The words from the first run of a copy to the end of its last.
+        self.reach = int((self.sizes + self.allowed).max(initial=0))
         self.tables = {size: self._table(np.flatnonzero(runs == size), size) for size in np.unique(runs).tolist()}
 
     def _table(self, chosen: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -64,14 +71,25 @@ class BenchmarkItems:
         items = np.repeat(chosen, [len(k) for k in keys])
         places = np.concatenate([np.arange(len(k)) for k in keys])
         joined = np.concatenate(keys)
+        _, kind, shared = np.unique(joined, return_inverse=True, return_counts=True)
+        shared = shared[kind]
+        # The most shared runs of each item come first; all but one of those that are sure to be left can go.
+        order = np.lexsort((-shared, items))
+        rank = np.arange(len(order)) - np.searchsorted(items, items[order])
+        dropped = np.zeros(len(order), bool)
+        dropped[order] = (shared[order] > COMMON) & (rank < self.least[items[order]] - 1)
+        np.subtract.at(self.least, items[dropped], 1)
+        joined, items, places = joined[~dropped], items[~dropped], places[~dropped]
         order = np.argsort(joined, kind="stable")
         seen = np.zeros(1 << TABLE_BITS, bool)
         seen[joined >> np.uint64(64 - TABLE_BITS)] = True
         return joined[order], items[order], places[order], seen
 
-    def shared_runs(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(text, item, start)`` of every run that a text shares with an item; the item would start at the word ``start``."""
-        found = []
+    def shared_runs(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``(text, item, start)`` of every run that a text shares with an item; the item would start at the word ``start``.
+
+        Comes in parts of bounded size. Each goes on for ``reach`` words into the next, so that one of them holds all runs of a copy.
+        """
         for size, (keys, items, places, seen) in self.tables.items():
             key = run_keys(words, size)
             at = np.flatnonzero(seen[key >> np.uint64(64 - TABLE_BITS)])
@@ -79,14 +97,23 @@ class BenchmarkItems:
             text = np.searchsorted(offsets, at, "right") - 1
             some = (last > first) & (at + size <= offsets[text + 1])
             at, text, first, count = at[some], text[some], first[some], (last - first)[some]
-            entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            found.append((np.repeat(text, count), items[entry], np.repeat(at, count) - places[entry]))
-        text, items, starts = (np.concatenate(x) for x in zip(*found, strict=True))
-        return text, items, starts
+            listed = np.cumsum(count)
+            begin = 0
+            while begin < len(at):
+                end = max(begin + 1, int(np.searchsorted(listed, listed[begin] - count[begin] + LISTED_RUNS, "right")))
+                part = slice(begin, int(np.searchsorted(at, at[end - 1] + self.reach, "right")))
+                n = count[part]
+                entry = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                yield np.repeat(text[part], n), items[entry], np.repeat(at[part], n) - places[entry]
+                begin = end if part.stop < len(at) else len(at)
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, low, high)``: the words of a text that hold every copy of an item within the allowed edits."""
-        text, items, starts = self.shared_runs(words, offsets)
+        for runs in self.shared_runs(words, offsets):
+            yield from self._close_runs(*runs, offsets)
+
+    def _close_runs(self, text: np.ndarray, items: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Where as many runs of one item as a copy must hold lie together."""
         order = np.lexsort((starts, items, text))
         text, items, starts = text[order], items[order], starts[order]
         # Edits move the runs of one copy apart by no more than their number.
