@@ -11,13 +11,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import WS, normalize_message_sql, normalize_message_text
+from chatsieve.operators.logistic import fit_logistic
 from chatsieve.operators.scoring import BIAS_TERM, score_keyed_rows
 
 L2_PENALTY = 0.01
@@ -62,6 +63,16 @@ def propaganda_pipeline() -> Pipeline:
     )
 
 
+def vocabulary_stage(input_col: str = "tokens", output_col: str = "features") -> CountVectorizer:
+    """Word counts over all terms of the training texts."""
+    return CountVectorizer(inputCol=input_col, outputCol=output_col, minDF=1.0, vocabSize=MAX_VOCABULARY)
+
+
+def fit_classifier(examples: DataFrame, vocabulary: list[str]) -> LogisticRegressionModel:
+    """L2-regularized logistic regression on raw counts (``features``); the intercept is not penalized."""
+    return fit_logistic(examples, len(vocabulary), L2_PENALTY)
+
+
 def with_label(docs: DataFrame) -> DataFrame:
     return docs.withColumn("label", F.col("target").cast("double"))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,9 +47,9 @@ def fit_weights(train_docs: DataFrame) -> DataFrame:
     # The name of the intercept is no term, also where a text holds it.
     words = F.array_remove(split_words(normalize_message_text("text")), BIAS_TERM)
     tokens = materialize(train_docs.select(words.alias("tokens"), F.col("target").cast("double").alias("label")), "fit_weights")
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=ml.MAX_VOCABULARY).fit(tokens)
-    lr = ml.classifier().fit(cv.transform(tokens))
-    return ml.weights_frame(spark, cv.vocabulary, lr)
+    cv = ml.vocabulary_stage().fit(tokens)
+    vocabulary = cv.vocabulary
+    return ml.weights_frame(spark, vocabulary, ml.fit_classifier(cv.transform(tokens), vocabulary))
 
 
 def fit_linear_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
