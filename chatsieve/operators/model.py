@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -37,32 +37,6 @@ def tokenizer_stage(input_col: str = "clean_text", output_col: str = "tokens") -
     return RegexTokenizer(inputCol=input_col, outputCol=output_col, pattern=WS + "+", gaps=True, toLowercase=False, minTokenLength=1)
 
 
-def classifier(features: str = "features", label: str = "label") -> LogisticRegression:
-    """L2-regularized logistic regression on raw counts; the intercept is not penalized."""
-    return LogisticRegression(
-        featuresCol=features,
-        labelCol=label,
-        regParam=L2_PENALTY,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=1000,
-        tol=1e-12,
-        family="binomial",
-    )
-
-
-def propaganda_pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            cleaning_stage(),
-            tokenizer_stage(),
-            CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=MAX_VOCABULARY),
-            classifier(),
-        ]
-    )
-
-
 def vocabulary_stage(input_col: str = "tokens", output_col: str = "features") -> CountVectorizer:
     """Word counts over all terms of the training texts."""
     return CountVectorizer(inputCol=input_col, outputCol=output_col, minDF=1.0, vocabSize=MAX_VOCABULARY)
@@ -79,7 +53,9 @@ def with_label(docs: DataFrame) -> DataFrame:
 
 def train(docs: DataFrame) -> PipelineModel:
     """Fits the pipeline on documents with ``text`` and ``target``."""
-    return propaganda_pipeline().fit(with_label(docs))
+    docs = with_label(docs)
+    counted = Pipeline(stages=[cleaning_stage(), tokenizer_stage(), vocabulary_stage()]).fit(docs)
+    return PipelineModel([*counted.stages, fit_classifier(counted.transform(docs), counted.stages[-1].vocabulary)])
 
 
 def predict(model: PipelineModel, docs: DataFrame) -> DataFrame:
