@@ -9,7 +9,9 @@ shared by chance. So:
    counted in hashed buckets, which gives the order;
 2. the first n-grams of each set are matched. Pairs must fit in length and in the
    positions of the shared n-gram, and the bitmaps, a lower bound on how much two
-   sets differ, must leave the similarity possible;
+   sets differ, must leave the similarity possible. The more texts there are, the
+   more of them share an n-gram by chance, so this holds for frequent n-grams too:
+   otherwise chance alone would connect most of a large table;
 3. what remains connected is compared exactly, set against set, in blocks of
    bounded size. Of the links in a block only a spanning forest leaves the task,
    so a large group of near copies never becomes all its pairs.
@@ -32,8 +34,8 @@ from chatsieve.llm.words import mixed, shingles, word_hashes
 # Buckets that n-grams are counted in, as a power of two.
 BUCKET_BITS = 20
 PARITY_BITS = 1024
-# Up to this many sets with an n-gram are paired; more become one group at once.
-PAIRED_SETS = 32
+# Up to this many sets with an n-gram are paired; the bitmaps of more are compared as a group, so many at a time.
+PAIRED_SETS, COMPARED_SETS = 32, 2048
 # Blocks of a group: aimed-at sets, blocks of a group for that, most sets, most n-grams.
 BLOCK_SETS, MOST_BLOCKS, LARGEST_BLOCK, BLOCK_SHINGLES = 128, 20, 2048, 500_000
 COLUMNS = 4096
@@ -115,8 +117,8 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> D
 
 
 def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
-    """``a, b, certain``: pairs of sets that share an early n-gram, or a set and an n-gram that many sets share."""
-    names = ["a", "b", "certain"]
+    """``a, b, frequent``: pairs of sets that share an early n-gram, or a set and an n-gram that many sets share."""
+    names = ["a", "b", "frequent"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for gram, own, n, place in _runs(batches):
@@ -136,12 +138,11 @@ def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
                 fits = (100 * small >= percent * large) & ((100 + percent) * overlap >= percent * (small + large)) & (own[at] != own[to])
                 a.append(own[at[fits]])
                 b.append(own[to[fits]])
-            certain = np.arange(sum(map(len, a))) < len(a[0])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b)), pa.array(certain)], names=names)
+            frequent = np.arange(sum(map(len, a))) < len(a[0])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b)), pa.array(frequent)], names=names)
 
     rare = prefixes.where(~F.col("common")).select("gram", "set", "n", "place")
-    paired = rare.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "a long, b long, certain boolean")
-    return paired
+    return rare.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "a long, b long, frequent boolean")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -176,17 +177,58 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
         has[owner[low:high], gram[low:high] - start] = 1
         common += has @ has.T
     common = common.astype(np.int64)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    return smallest_reached(100 * common >= percent * (sizes[:, None] + sizes - common))
+
+
+def smallest_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the smallest index that links lead to."""
     np.fill_diagonal(linked, True)
-    root = np.arange(len(sets))
+    root = np.arange(len(linked))
     while True:
-        new = np.where(linked, root, len(sets)).min(axis=1)
+        new = np.where(linked, root, len(linked)).min(axis=1)
         new = new[new]
         if (new == root).all():
             return root
         root = new
 
 
+def possible_links(n: np.ndarray, bits: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs that connect all sets whose sizes ``n`` (ascending) and bitmaps leave the similarity possible."""
+    for start in range(0, len(n), COMPARED_SETS):
+        for other in range(start, len(n), COMPARED_SETS):
+            if percent * n[other] > 100 * n[min(start + COMPARED_SETS, len(n)) - 1]:
+                break
+            at = np.unique(np.concatenate([np.arange(x, min(x + COMPARED_SETS, len(n))) for x in (start, other)]))
+            # Of vectors of 1 and -1, the product is the number of equal places less that of differing ones.
+            signs = np.unpackbits(bits[at].view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+            differing = (PARITY_BITS - signs @ signs.T) / 2
+            size = n[at]
+            fits = 100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)
+            root = smallest_reached(fits & ((100 + percent) * differing <= (100 - percent) * (size[:, None] + size)))
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            yield at[linked], at[root[linked]]
+
+
+def _frequent_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links that connect the sets with a frequent n-gram (``set, gram``) as far as sizes and bitmaps allow."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def key(batch: pa.RecordBatch) -> list:
+            return list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+
+        for _, rows in sorted_groups(batches, key):
+            own, n = rows.column("set").to_numpy(), rows.column("n").to_numpy()
+            bits = rows.column("bits").combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+            for a, b in possible_links(n, bits, percent):
+                yield pa.RecordBatch.from_arrays([pa.array(own[a]), pa.array(own[b])], names=["a", "b"])
+
+    # Sizes of similar sets lie in one class or in two neighbouring ones; each set goes to its own class and the next.
+    size_class = F.floor(F.log("n") / (1.001 * float(np.log(100 / percent)))) if percent < 100 else F.col("n")
+    classes = F.array(size_class, size_class + 1) if percent < 100 else F.array(size_class)
+    dealt = shared.join(sets.select("set", "n", "bits"), "set").select("gram", F.explode(classes).alias("class"), "n", "set", "bits")
+    return dealt.repartition("gram", "class").sortWithinPartitions("gram", "class", "n").mapInArrow(run, "a long, b long")
+
+
 def _exact_links(docs: DataFrame, members: DataFrame, size: int, percent: int, kind: str) -> DataFrame:
     """``a, b``: a spanning forest of the exact links within each block of each group."""
 
@@ -231,12 +273,13 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     prefixes = _prefixes(rows, counts, size, percent)
     sets = stored(classes, "similar_texts")
     pairs = stored(_candidates(prefixes, percent), "similar_texts")
-    common = prefixes.where("common").select(F.col("set").alias("a"), F.col("gram").alias("b"))
+    frequent = pairs.where("frequent").select(F.col("a").alias("set"), F.col("b").alias("gram"))
+    frequent = frequent.union(prefixes.where("common").select("set", "gram")).distinct()
     sides = [sets.select(F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab"]
-    likely = pairs.where("NOT certain").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    likely = pairs.where("NOT frequent").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     differing = F.expr("aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     likely = likely.join(sides[0], "a").join(sides[1], "b").where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-    candidates = likely.select("a", "b").union(pairs.where("certain").select("a", "b")).union(common)
+    candidates = likely.select("a", "b").union(_frequent_links(frequent, sets, percent))
     grouped = connected_components(candidates, "similar_texts")
     # The smallest node of a component stands for it and has no row of its own.
     grouped = grouped.union(grouped.select("component", "component").distinct())
