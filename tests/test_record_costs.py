@@ -1,7 +1,9 @@
 """The work for each record stays the same, however many fields or known offsets there are."""
 
+import datetime as dt
 import time
 
+from chatsieve.operators import language, scoring
 from chatsieve.sources import topic as tp
 from chatsieve.streaming.offsets import without_known
 
@@ -32,3 +34,32 @@ def test_json_is_parsed_once_for_all_fields(spark, capsys):
     # Once as an object and once as an element of a list.
     assert capsys.readouterr().out.count("from_json(") == 2
     assert [(r.id, r.text) for r in messages.collect()] == [("1", "a")]
+
+
+def test_scores_need_no_shuffle_with_a_small_weight_table(spark, capsys, monkeypatch):
+    weights = spark.createDataFrame([("<bias>", -1.0), ("a", 0.75), ("b", -0.5), ("ж", 2.0)], "term string, weight double")
+    texts = ["a b a", "", None, "a ж <bias>\x1cb", "A", "a" * 30, " a  a "]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    scored = scoring.score_keyed_rows(rows, weights, ["id"])
+    capsys.readouterr()
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    monkeypatch.setattr(scoring, "small_table", lambda table: None)
+    joined = scoring.score_keyed_rows(rows.where("text IS NOT NULL"), weights, ["id"])
+    found = {r.id: r for r in scored.collect()}
+    assert len(found) == len(texts) and found[2].propaganda == found[1].propaganda
+    assert {r.id: r for r in joined.collect()} == {i: r for i, r in found.items() if i != 2}
+
+
+def test_glossary_words_are_replaced_in_place(spark, monkeypatch):
+    schema = "language string, text string, translation string, translated_at timestamp"
+    memory = spark.createDataFrame([("uk", "в дім", "home", dt.datetime(2024, 1, 1)), ("uk", "в дім", "into the house", dt.datetime(2024, 1, 2))], schema)
+    glossary = spark.createDataFrame([("uk", "дім", "house"), ("de", "haus", "house"), ("de", "im", "")], "language string, word string, translation string")
+    pairs = [("uk", "в дім"), ("uk", "Дім  в"), ("uk", "в"), ("de", "Im HAUS"), ("de", "дім"), ("en", "дім  x"), ("und", "haus"), ("uk", ""), ("uk", "в дім")]
+    messages = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id int, language string, text string")
+    own = {r.id: r for r in language.translate_messages(messages, memory, glossary).collect()}
+    assert [(own[i].text, own[i].translation_status) for i in range(5)] == [("into the house", "memory"), ("house в", "glossary"), ("в", "none"), (" house", "glossary"), ("дім", "none")]
+    assert own[5].text == "дім  x" and own[5].translation_status == "english" and own[1].original_text == "Дім  в"
+    monkeypatch.setattr(language, "small_table", lambda table: None)
+    joined = language.translate_messages(messages, memory, glossary).select(*own[0].asDict())
+    assert {r.id: r for r in joined.collect()} == own
