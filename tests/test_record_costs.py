@@ -63,3 +63,12 @@ def test_glossary_words_are_replaced_in_place(spark, monkeypatch):
     monkeypatch.setattr(language, "small_table", lambda table: None)
     joined = language.translate_messages(messages, memory, glossary).select(*own[0].asDict())
     assert {r.id: r for r in joined.collect()} == own
+
+
+def test_records_between_stages_are_stored_compressed(spark, tmp_path):
+    # Made-up messages.
+    records = spark.range(2000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "'k' AS key", "repeat('some words ', 50) AS value", "timestamp_seconds(id) AS timestamp")
+    topic = tp.Topic(path=f"{tmp_path}/topic", fmt="json")
+    tp.write_record_batch(records, topic, 0)
+    assert sum(f.stat().st_size for f in tmp_path.glob("topic/*/part-*")) < 2000 * 550 / 4
+    assert tp.read_records(spark, tp.written_batches(topic)).exceptAll(records).isEmpty()
