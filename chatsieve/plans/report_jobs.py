@@ -20,7 +20,7 @@ CHAT = ["network_type", "chat_id"]
 
 
 def propaganda_rate_by_chat(spark: SparkSession, data_dir: str) -> DataFrame:
-    idx = index_rows(spark, data_dir)
+    idx = index_rows(spark, data_dir, columns=[*CHAT, "propaganda", "is_propaganda"])
     return idx.groupBy(*CHAT).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("is_propaganda"), 1)).alias("flagged"),
@@ -30,7 +30,7 @@ def propaganda_rate_by_chat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_flagged_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    idx = index_rows(spark, data_dir)
+    idx = index_rows(spark, data_dir, columns=["network_type", "created_at", "is_propaganda"])
     return idx.groupBy("network_type", utc_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("is_propaganda"), 1)).alias("flagged")
     )
@@ -42,14 +42,14 @@ def language_mix_by_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     The chat totals come from the per-language counts themselves (a window
     over at most a handful of languages per chat), not from a second pass.
     """
-    idx = index_rows(spark, data_dir)
+    idx = index_rows(spark, data_dir, columns=[*CHAT, "language"])
     counts = idx.groupBy(*CHAT, "language").agg(F.count(F.lit(1)).alias("messages"))
     total = F.sum("messages").over(Window.partitionBy(*CHAT))
     return counts.withColumn("share", F.col("messages") / total)
 
 
 def top_flagged_users(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    idx = index_rows(spark, data_dir).where(F.col("user_id").isNotNull())
+    idx = index_rows(spark, data_dir, columns=["network_type", "user_id", "is_propaganda"]).where(F.col("user_id").isNotNull())
     users = idx.groupBy("network_type", "user_id").agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("is_propaganda"), 1)).alias("flagged")
     )
@@ -61,7 +61,7 @@ def top_flagged_users(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 
 
 def top_flagged_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    idx = index_rows(spark, data_dir)
+    idx = index_rows(spark, data_dir, columns=["text", "is_propaganda"])
     return top_ngrams(idx.where(F.col("is_propaganda")), "text")
 
 
@@ -75,8 +75,7 @@ def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         message_identity("network_type", "chat_id", "id").alias("id")
     ).agg(F.min("timestamp").alias("first_arrival"))
     days = (
-        index_rows(spark, data_dir)
-        .select("id", "propaganda", "is_propaganda")
+        index_rows(spark, data_dir, columns=["id", "propaganda", "is_propaganda"])
         .join(arrivals, "id")
         .groupBy(utc_date("first_arrival").alias("day"))
         .agg(
@@ -92,7 +91,7 @@ def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_flagged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted terms of every flagged message, with what each added to or took from its score."""
-    flagged = index_rows(spark, data_dir).where("is_propaganda")
+    flagged = index_rows(spark, data_dir, columns=[*CHAT, "message_id", "text", "is_propaganda"]).where("is_propaganda")
     terms = (
         flagged.select(*CHAT, "message_id", F.explode(split_words("text")).alias("term"))
         .groupBy(*CHAT, "message_id", "term")
@@ -118,7 +117,7 @@ def evaluate_on_known_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("text", "target")
     )
     # Counted per text before the join, so that a text posted many times is one row of it.
-    texts = index_rows(spark, data_dir).groupBy("text", "language", "is_propaganda").agg(
+    texts = index_rows(spark, data_dir, columns=["text", "language", "propaganda", "is_propaganda"]).groupBy("text", "language", "is_propaganda").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("propaganda").alias("total")
     )
     return (
