@@ -71,4 +71,5 @@ def test_records_between_stages_are_stored_compressed(spark, tmp_path):
     topic = tp.Topic(path=f"{tmp_path}/topic", fmt="json")
     tp.write_record_batch(records, topic, 0)
     assert sum(f.stat().st_size for f in tmp_path.glob("topic/*/part-*")) < 2000 * 550 / 4
-    assert tp.read_records(spark, tp.written_batches(topic)).exceptAll(records).isEmpty()
+    read = tp.read_records(spark, tp.written_batches(topic)).select(records.columns)
+    assert sorted(map(tuple, read.collect())) == sorted(map(tuple, records.collect()))
