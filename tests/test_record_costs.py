@@ -4,6 +4,7 @@ import datetime as dt
 import time
 
 from chatsieve.operators import language, scoring
+from chatsieve.plans import stream_jobs
 from chatsieve.sources import topic as tp
 from chatsieve.streaming.offsets import without_known
 
@@ -73,3 +74,12 @@ def test_records_between_stages_are_stored_compressed(spark, tmp_path):
     assert sum(f.stat().st_size for f in tmp_path.glob("topic/*/part-*")) < 2000 * 550 / 4
     read = tp.read_records(spark, tp.written_batches(topic)).select(records.columns)
     assert sorted(map(tuple, read.collect())) == sorted(map(tuple, records.collect()))
+
+
+def test_content_words_are_left_out_where_no_report_reads_them(spark, data_root, capsys):
+    for columns, needed in ((["user_id", "is_propaganda"], False), (["user_id", "text_words"], True)):
+        rows = stream_jobs.index_rows(spark, f"{data_root}/sf0.001", columns=columns)
+        capsys.readouterr()
+        rows.explain()
+        assert ("translate(" in capsys.readouterr().out) == needed
+        assert rows.columns == columns
