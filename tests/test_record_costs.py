@@ -3,6 +3,7 @@
 import datetime as dt
 import time
 
+from chatsieve.functions import text as tx
 from chatsieve.operators import language, scoring
 from chatsieve.plans import stream_jobs
 from chatsieve.sources import topic as tp
@@ -83,3 +84,14 @@ def test_content_words_are_left_out_where_no_report_reads_them(spark, data_root,
         rows.explain()
         assert ("translate(" in capsys.readouterr().out) == needed
         assert rows.columns == columns
+
+
+def test_content_words_are_split_without_a_regular_expression(spark):
+    # Made-up texts: every kind of white space, punctuation inside and between words, stop words in capitals.
+    texts = [f"One{c}{c}two-three{c}THE" for c in tx.WS_CHARS] + ["", None, " . ", "A~b, \"c\" \\ the", "\u200bx\u2060 y"]
+    words = tx.content_words_sql("text", ["the", "a"])
+    assert tx.sql_str(tx.WS)[1:-1] not in words
+    found = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text", f"{words} AS words").collect()
+    drop = str.maketrans("", "", tx.CONTENT_PUNCTUATION)
+    for row in found:
+        assert row.words == (None if row.text is None else [w for w in row.text.translate(drop).lower().split() if w not in ("the", "a")])
